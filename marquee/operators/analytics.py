@@ -49,18 +49,32 @@ def directors_of_both_types(titles: DataFrame, directors: DataFrame) -> DataFram
 
 def genre_counts_by_country(titles: DataFrame, countries: DataFrame, genres: DataFrame,
                             first: str = "comedy", second: str = "action") -> DataFrame:
-    """Per country, movies in two genres (default Comedy and Action)."""
+    """Per country, movies in two genres (default Comedy and Action).
+
+    Counts come from the rows already narrowed to movies in the two genres;
+    the shown spelling of a country is the smallest over all of its rows
+    that join a title and a genre, computed in a separate aggregate.
+    """
+    ids = titles.select("show_id")
     g = genres.select("show_id", key("genre").alias("_gk")).filter(F.col("_gk").isin(first, second))
-    movies = _movies(titles).select("show_id")
-    joined = g.join(movies, "show_id").join(countries.select("show_id", "country"), "show_id")
-    return (
-        joined.groupBy(key("country").alias("_ck"))
+    c = countries.select("show_id", "country", key("country").alias("_ck"))
+    counts = (
+        g.join(_movies(titles).select("show_id"), "show_id")
+        .join(c, "show_id")
+        .groupBy("_ck")
         .agg(
-            F.min("country").alias("country"),
             F.count_if(F.col("_gk") == first).alias(f"{first}_movies"),
             F.count_if(F.col("_gk") == second).alias(f"{second}_movies"),
         )
         .filter((F.col(f"{first}_movies") + F.col(f"{second}_movies")) > 0)
+    )
+    spelling = (
+        c.join(ids, "show_id", "left_semi")
+        .join(genres.select("show_id"), "show_id", "left_semi")
+        .groupBy("_ck").agg(F.min("country").alias("country"))
+    )
+    return (
+        counts.join(spelling, "_ck")
         .select("country", f"{first}_movies", f"{second}_movies")
         .orderBy(F.desc(f"{first}_movies"), F.desc(f"{second}_movies"), "country")
     )
@@ -147,19 +161,30 @@ def approx_duration_quantiles_by_genre(titles: DataFrame, genres: DataFrame, acc
 
 def directors_of_both_genres(titles: DataFrame, genres: DataFrame, directors: DataFrame,
                              first: str = "horror", second: str = "comedy") -> DataFrame:
-    """Directors with at least one movie in each of two genres (default Horror, Comedy)."""
+    """Directors with at least one movie in each of two genres (default Horror, Comedy).
+
+    As for the per-country counts, the counting join is narrowed first and
+    the shown spelling comes from all of a director's joined rows.
+    """
     g = genres.select("show_id", key("genre").alias("_gk")).filter(F.col("_gk").isin(first, second))
-    joined = g.join(_movies(titles).select("show_id"), "show_id").join(
-        directors.select("show_id", "director_cleaned"), "show_id"
-    )
-    return (
-        joined.groupBy(key("director_cleaned").alias("_dk"))
+    d = directors.select("show_id", "director_cleaned", key("director_cleaned").alias("_dk"))
+    counts = (
+        g.join(_movies(titles).select("show_id"), "show_id")
+        .join(d, "show_id")
+        .groupBy("_dk")
         .agg(
-            F.min("director_cleaned").alias("director_cleaned"),
             F.count_if(F.col("_gk") == first).alias(f"{first}_movies"),
             F.count_if(F.col("_gk") == second).alias(f"{second}_movies"),
         )
         .filter((F.col(f"{first}_movies") > 0) & (F.col(f"{second}_movies") > 0))
+    )
+    spelling = (
+        d.join(titles.select("show_id"), "show_id", "left_semi")
+        .join(genres.select("show_id"), "show_id", "left_semi")
+        .groupBy("_dk").agg(F.min("director_cleaned").alias("director_cleaned"))
+    )
+    return (
+        counts.join(spelling, "_dk")
         .select("director_cleaned", f"{first}_movies", f"{second}_movies")
         .orderBy(F.desc(f"{first}_movies"), F.desc(f"{second}_movies"), "director_cleaned")
     )
