@@ -18,7 +18,11 @@ from marquee.functions.text import key
 from marquee.operators import analytics, audit, bridges, clean, views
 from marquee.operators.bronze import current_rows
 from marquee.plans.silver import StoredSilver, stored_silver
-from marquee.sources.tables import read_table
+from marquee.sources.csv_records import parse_records
+from marquee.plans import pipeline
+from marquee.plans.store import TableStore
+from marquee.session import work_dir
+from marquee.sources.tables import load_catalog, read_table
 
 
 def _model(spark: SparkSession, base_dir: str) -> StoredSilver:
@@ -109,6 +113,16 @@ def dated_titles_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.dated_titles_preview(_current(spark, base_dir))
 
 
+def csv_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded CSV records parsed into catalog rows (valid records only)."""
+    return parse_records(read_table(spark, base_dir, "csv_records")).valid
+
+
+def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded CSV records that fail parsing or validation, with the reason."""
+    return parse_records(read_table(spark, base_dir, "csv_records")).quarantine
+
+
 # -- silver tables -----------------------------------------------------------------------
 
 def silver_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,3 +324,42 @@ def country_genre_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_additions_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return analytics.monthly_additions_trend(m.titles, m.current)
+
+
+# -- jobs that write tables ----------------------------------------------------------
+
+def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
+    return TableStore(spark, work_dir(spark, job, base_dir, pipeline.inputs_tag(spark, base_dir)))
+
+
+def bronze_reload_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every delivered file into the stored bronze table; return its current rows."""
+    return pipeline.merge_deliveries(read_table(spark, base_dir, "title_feed"), _catalog_store(spark, base_dir, "bronze"))
+
+
+def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-07-01 00:00:00",
+                          t2: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Ids added or changed between the catalog as loaded at t1 and at t2."""
+    return pipeline.snapshot_diff(read_table(spark, base_dir, "title_feed"), t1, t2)
+
+
+def silver_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the six silver tables; return the titles table."""
+    store = _catalog_store(spark, base_dir, "catalog")
+    tag = pipeline.inputs_tag(spark, base_dir)
+    pipeline.publish_silver(stored_silver(spark, base_dir), store, tag)
+    return store.read("silver_titles")
+
+
+def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the wide and summary views over the stored silver tables."""
+    silver_build(spark, base_dir)
+    return pipeline.publish_gold(spark, _catalog_store(spark, base_dir, "catalog"))
+
+
+def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze, silver, gold and the twelve answers written as tables, with row counts."""
+    return pipeline.catalog_refresh(
+        spark, load_catalog(spark, base_dir), _catalog_store(spark, base_dir, "refresh"),
+        tag=pipeline.inputs_tag(spark, base_dir),
+    )

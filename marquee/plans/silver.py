@@ -108,14 +108,19 @@ def build_silver(inputs: CatalogInputs) -> SilverModel:
 
 
 class StoredSilver:
-    """A silver model whose tables are read from a `TableStore` when first used."""
+    """A silver model whose tables are read from a `TableStore` when first used.
 
-    def __init__(self, store: TableStore):
+    `names` maps model table names to other stored names, e.g. to read the
+    published silver tables.
+    """
+
+    def __init__(self, store: TableStore, names: dict[str, str] | None = None):
         self.store = store
+        self.names = names or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in MODEL_TABLES:
-            df = self.store.read(name)
+            df = self.store.read(self.names.get(name, name))
             self.__dict__[name] = df
             return df
         raise AttributeError(name)

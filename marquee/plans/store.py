@@ -84,16 +84,24 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(*self.current_paths(name))
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> str:
-        """Write `df` as a new version: a full replacement, or rows appended to it."""
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> str:
+        """Write `df` as a new version: a full replacement, or rows appended to it.
+
+        With a `tag`, the write is done once: if a committed version with the
+        same tag exists (a rerun after a stop), nothing is written again.
+        """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+        if tag is not None:
+            done = [v for v in self.committed_versions(name) if f"-{tag}-" in v]
+            if done:
+                return done[-1]
         kind = FULL if mode == "overwrite" or not self.has(name) else APPEND
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+        version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}-{kind}"
         df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/{version}")
         return version
 
-    def put(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    def put(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> DataFrame:
         """Write, then return the stored table (its lineage starts at the files)."""
-        self.write(df, name, mode)
+        self.write(df, name, mode, tag)
         return self.read(name)
