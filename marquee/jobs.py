@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
-from marquee.operators import analytics, audit, bridges, clean, views
+from marquee.operators import analytics, audit, bridges, clean, fuzzy, views
 from marquee.operators.bronze import current_rows
 from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import parse_records
+from marquee.streaming import ingest
 from marquee.plans import pipeline
 from marquee.plans.store import TableStore
-from marquee.session import work_dir
+from marquee.session import ensure_checkpoint_dir, work_dir
 from marquee.sources.tables import load_catalog, read_table
 
 
@@ -326,6 +327,18 @@ def monthly_additions_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.monthly_additions_trend(m.titles, m.current)
 
 
+def fuzzy_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of cleaned director names within two edits: candidate alias rules."""
+    return fuzzy.near_pairs(fuzzy.name_forms(_model(spark, base_dir).directors), 2)
+
+
+def director_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Director names linked transitively by one-edit differences."""
+    ensure_checkpoint_dir(spark)
+    pairs = fuzzy.near_pairs(fuzzy.name_forms(_model(spark, base_dir).directors), 2)
+    return fuzzy.name_clusters(pairs, 1)
+
+
 # -- jobs that write tables ----------------------------------------------------------
 
 def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
@@ -363,3 +376,30 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, load_catalog(spark, base_dir), _catalog_store(spark, base_dir, "refresh"),
         tag=pipeline.inputs_tag(spark, base_dir),
     )
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, base_dir: str) -> TableStore:
+    """Run the delivery stream over `title_feed` to the end; return its store."""
+    root = work_dir(spark, "stream", base_dir, pipeline.inputs_tag(spark, base_dir))
+    store = TableStore(spark, f"{root}/tables")
+    schema = read_table(spark, base_dir, "title_feed").schema
+    return ingest.ingest_available(
+        spark, base_dir, schema, store, f"{root}/checkpoint", files_per_batch=1, pattern="title_feed.parquet"
+    )
+
+
+def stream_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current bronze rows maintained by the checkpointed delivery stream."""
+    return _stream_store(spark, base_dir).read(ingest.BRONZE)
+
+
+def stream_genre_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current ids per genre and release year, maintained by the delivery stream."""
+    return _stream_store(spark, base_dir).read(ingest.GENRE_YEAR)
+
+
+def stream_rating_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current ids per rating label and type, maintained by the delivery stream."""
+    return _stream_store(spark, base_dir).read(ingest.RATING_TYPE)
