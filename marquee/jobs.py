@@ -378,6 +378,12 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def incremental_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver titles kept current file by file; equal to a build over all files."""
+    store = _catalog_store(spark, base_dir, "incremental")
+    return pipeline.incremental_refresh(spark, load_catalog(spark, base_dir), store).titles
+
+
 # -- streaming ------------------------------------------------------------------------------
 
 def _stream_store(spark: SparkSession, base_dir: str) -> TableStore:
