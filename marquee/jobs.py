@@ -322,6 +322,12 @@ def country_genre_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.country_genre_type_counts(m.titles, m.countries, m.genres)
 
 
+def rating_mix_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per known country and rating label, with the label's share of the country."""
+    m = _model(spark, base_dir)
+    return analytics.rating_mix_by_country(m.titles, m.countries)
+
+
 def monthly_additions_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return analytics.monthly_additions_trend(m.titles, m.current)
@@ -350,8 +356,8 @@ def bronze_reload_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.merge_deliveries(read_table(spark, base_dir, "title_feed"), _catalog_store(spark, base_dir, "bronze"))
 
 
-def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-07-01 00:00:00",
-                          t2: str = "2025-07-01 00:00:00") -> DataFrame:
+def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-01-01T00:00:00Z",
+                          t2: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Ids added or changed between the catalog as loaded at t1 and at t2."""
     return pipeline.snapshot_diff(read_table(spark, base_dir, "title_feed"), t1, t2)
 

@@ -479,3 +479,18 @@ def fill_missing_durations(titles: DataFrame, genres: DataFrame) -> DataFrame:
         F.when(F.col("_cnt") > 0, F.floor((F.col("_sum") * 2 + F.col("_cnt")) / (F.col("_cnt") * 2)))
         .cast("int").alias("filled_minutes"),
     )
+
+
+def rating_mix_by_country(titles: DataFrame, countries: DataFrame) -> DataFrame:
+    """Titles per known country and rating label, and the label's share of the country.
+
+    Two aggregates over the (country, title) rows: one per (country, label),
+    one per country; the second is joined back as the denominator.
+    """
+    c = countries.select("show_id", "country", key("country").alias("_ck")).filter(F.col("_ck") != UNKNOWN_KEY)
+    joined = c.join(titles.select("show_id", "rating_cleaned"), "show_id")
+    cells = joined.groupBy("_ck", "rating_cleaned").agg(F.count("*").alias("titles"))
+    totals = joined.groupBy("_ck").agg(F.min("country").alias("country"), F.count("*").alias("_total"))
+    return cells.join(totals, "_ck").select(
+        "country", "rating_cleaned", "titles", (F.col("titles") / F.col("_total")).alias("share")
+    )

@@ -53,12 +53,15 @@ def merge_deliveries(feed: DataFrame, store: TableStore) -> DataFrame:
 def snapshot_diff(feed: DataFrame, t1: str, t2: str) -> DataFrame:
     """Ids added or changed between the catalog as loaded at two times (t1 < t2).
 
+    Times are ISO texts; give a zone (e.g. a trailing Z for UTC) to make them
+    independent of the session time zone.
+
     Each state is the latest-wins merge of the records loaded up to that
     time, NULL ids left out. A changed id lists the catalog columns that
     differ (NULL equal to NULL), in table order.
     """
     def state(t: str) -> DataFrame:
-        rows = feed.filter(F.col("ingested_at") <= F.to_timestamp(F.lit(t)))
+        rows = feed.filter(F.col("ingested_at") <= F.lit(t).cast("timestamp"))
         return current_rows(rows).filter(F.col("show_id").isNotNull()).select(*CATALOG_COLUMNS)
 
     old = state(t1).select("show_id", *[F.col(c).alias(f"_o_{c}") for c in CATALOG_COLUMNS[1:]],

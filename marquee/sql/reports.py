@@ -294,7 +294,18 @@ SELECT show_id, coalesce(title, 'Not_available') AS title, coalesce(base_title,
 FROM silver_titles
 """
 
+RATING_MIX_BY_COUNTRY = f"""
+SELECT min(country) OVER (PARTITION BY ck) AS country, rating_cleaned, titles,
+       titles / sum(titles) OVER (PARTITION BY ck) AS share
+FROM (
+    SELECT {_k('c.country')} AS ck, min(c.country) AS country, t.rating_cleaned, count(*) AS titles
+    FROM countries c JOIN silver_titles t USING (show_id)
+    WHERE {_k('c.country')} <> 'unknown'
+    GROUP BY 1, 3)
+"""
+
 REPORTS = {
+    "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
     "id_crosswalk": ID_CROSSWALK,
     "alias_rules_validated": ALIAS_RULES_VALIDATED,
