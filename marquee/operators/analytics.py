@@ -295,25 +295,22 @@ def duration_bucket_share(titles: DataFrame) -> DataFrame:
     """Distinct movie base titles per duration bucket, as a percentage of all.
 
     Editions in different buckets count in each, so shares may exceed 100 in
-    total. The denominator is a one-row aggregate, attached as a broadcast
-    scalar.
+    total. One `rollup` aggregate yields the per-bucket distinct counts and
+    the overall distinct count together; the overall count is then spread
+    over the few bucket rows with a window, so no join is needed.
     """
     movies = _movies(titles).select("duration_bucket", key("base_title").alias("_bk"))
-    per_bucket = (
-        movies.filter(F.col("_bk").isNotNull())
-        .select("duration_bucket", "_bk").distinct()
-        .groupBy("duration_bucket").agg(F.count("*").alias("no_of_movies"))
+    counts = movies.rollup("duration_bucket").agg(
+        F.count_distinct("_bk").alias("no_of_movies"), F.grouping("duration_bucket").alias("_total_row")
     )
-    buckets = movies.select("duration_bucket", F.lit(1).alias("_one")).distinct()
-    total = movies.agg(F.count_distinct("_bk").alias("_total")).withColumn("_one", F.lit(1))
+    total = F.max(F.when(F.col("_total_row") == 1, F.col("no_of_movies"))).over(Window.partitionBy())
     return (
-        buckets.join(per_bucket, "duration_bucket", "left")
-        .join(F.broadcast(total), "_one")
+        counts.withColumn("_total", total)
+        .filter(F.col("_total_row") == 0)
         .select(
             "duration_bucket",
-            F.coalesce("no_of_movies", F.lit(0)).alias("no_of_movies"),
-            F.when(F.col("_total") > 0, rounded_ratio(F.coalesce("no_of_movies", F.lit(0)) * 100, "_total", 2))
-            .alias("percent_split"),
+            "no_of_movies",
+            F.when(F.col("_total") > 0, rounded_ratio(F.col("no_of_movies") * 100, "_total", 2)).alias("percent_split"),
         )
     )
 
