@@ -404,7 +404,7 @@ def _stream_store(spark: SparkSession, base_dir: str) -> TableStore:
 
 def stream_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bronze rows maintained by the checkpointed delivery stream."""
-    return _stream_store(spark, base_dir).read(ingest.BRONZE)
+    return ingest.current_bronze(_stream_store(spark, base_dir))
 
 
 def stream_genre_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,0 +1,59 @@
+"""The current bronze table kept as hash buckets of catalog ids.
+
+Each row lives in bucket `pmod(xxhash64(show_id), n)` (rows without an id
+hash their file and line). Merging a batch reads and rewrites only the
+buckets its ids fall in, as a new committed version of those buckets, so
+the cost of a merge follows the batch, not the whole table; every other
+bucket keeps its earlier version. Writes are tagged, so a replayed batch
+finds its buckets committed and writes nothing twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.operators.bronze import current_rows, merge_current
+from marquee.plans.store import BUCKET, TableStore
+from marquee.sources.tables import RECORD_COLUMNS
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(n: int) -> Column:
+    by_id = F.pmod(F.xxhash64("show_id"), F.lit(n))
+    by_record = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(n))
+    return F.when(F.col("show_id").isNotNull(), by_id).otherwise(by_record).cast("int")
+
+
+class BronzeState:
+    """Current rows of one catalog stored as versioned id buckets in a `TableStore`."""
+
+    def __init__(self, store: TableStore, name: str, buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.name = name
+        self.buckets = buckets
+
+    def exists(self) -> bool:
+        return bool(self.store.bucket_paths(self.name))
+
+    def read(self, buckets: set[int] | None = None, before_tag: str | None = None) -> DataFrame | None:
+        paths = self.store.bucket_paths(self.name, buckets, before_tag)
+        if not paths:
+            return None
+        return self.store.spark.read.parquet(*paths).select(*RECORD_COLUMNS)
+
+    def touched(self, batch: DataFrame) -> set[int]:
+        """Buckets a batch falls in: at most `buckets` small integers reach the driver."""
+        return {r[0] for r in batch.select(bucket_of(self.buckets)).distinct().collect()}
+
+    def merge(self, batch: DataFrame, tag: str) -> set[int]:
+        """Upsert a batch of delivered records; returns the buckets it rewrote."""
+        rows = batch.select(*RECORD_COLUMNS)
+        touched = self.touched(rows)
+        if not touched or self.store.has_tag(self.name, tag):
+            return touched
+        old = self.read(touched, before_tag=tag)
+        merged = merge_current(old, rows) if old is not None else current_rows(rows)
+        self.store.write_buckets(merged.withColumn(BUCKET, bucket_of(self.buckets)), self.name, tag)
+        return touched

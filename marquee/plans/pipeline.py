@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics, views
-from marquee.operators.bronze import current_rows, merge_current
+from marquee.operators.bronze import current_rows
+from marquee.plans.bronze_state import BronzeState
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
 from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
@@ -32,22 +33,26 @@ def _digest(*parts: str) -> str:
 def merge_deliveries(feed: DataFrame, store: TableStore) -> DataFrame:
     """Upsert delivered files not merged before into the bronze table, keyed on show_id.
 
-    The new bronze version is the latest-wins merge of the stored table and
-    the new files' records; the names of the merged files are recorded with
-    the same tag. Latest-wins merging is order-free and idempotent, so files
-    merged in any order or batches give the same table, and a restart after
-    a stop neither loses nor repeats a file. Only file names reach the driver.
+    Bronze is kept as hash buckets of ids (`BronzeState`): the new files'
+    records are merged only into the buckets they fall in, and the names of
+    the merged files are recorded with the same tag. Latest-wins merging is
+    order-free and idempotent, so files merged in any order or batches give
+    the same table, and a restart after a stop neither loses nor repeats a
+    file. Only file names and bucket numbers reach the driver.
     """
+    state = BronzeState(store, BRONZE)
     pending = feed
     if store.has(MERGED_FILES):
         pending = feed.join(store.read(MERGED_FILES), "source_file", "left_anti")
     files = sorted(r["source_file"] for r in pending.select("source_file").distinct().collect())
     if files:
         tag = _digest(*files)
-        merged = merge_current(store.read(BRONZE), pending) if store.has(BRONZE) else current_rows(pending)
-        store.write(merged.select(*RECORD_COLUMNS), BRONZE, "overwrite", tag)
+        state.merge(pending, tag)
         store.write(pending.select("source_file").distinct(), MERGED_FILES, "append", tag)
-    return store.read(BRONZE)
+    current = state.read()
+    if current is None:
+        raise ValueError("no delivered records to merge")
+    return current
 
 
 def snapshot_diff(feed: DataFrame, t1: str, t2: str) -> DataFrame:
@@ -175,7 +180,7 @@ def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStor
     for name, fn in ANSWERS.items():
         store.write(fn(model), name, mode, tag)
         written.append(name)
-    counts = [(name, store.read(name).count()) for name in written]
+    counts = [(BRONZE, bronze.count())] + [(name, store.read(name).count()) for name in written[1:]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

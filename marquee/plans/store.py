@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 FULL = "full"
 APPEND = "append"
+BUCKETS = "buckets"
+BUCKET = "_bucket"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -72,7 +74,10 @@ class TableStore:
         return [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
 
     def has(self, name: str) -> bool:
-        return any(v.endswith(FULL) for v in self.committed_versions(name))
+        return any(v.endswith(FULL) or v.endswith(BUCKETS) for v in self.committed_versions(name))
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        return any(f"-{tag}-" in v for v in self.committed_versions(name))
 
     def current_paths(self, name: str) -> list[str]:
         versions = self.committed_versions(name)
@@ -105,3 +110,35 @@ class TableStore:
         """Write, then return the stored table (its lineage starts at the files)."""
         self.write(df, name, mode, tag)
         return self.read(name)
+
+    # -- bucketed tables: a write replaces only the buckets it holds ------------
+
+    def write_buckets(self, df: DataFrame, name: str, tag: str | None = None) -> str:
+        """Write rows carrying a `_bucket` column as a new version of just those buckets.
+
+        Readers take, for every bucket, its newest committed version, so a
+        merge touching a few buckets rewrites those and nothing else.
+        """
+        if tag is not None:
+            done = [v for v in self.committed_versions(name) if f"-{tag}-" in v]
+            if done:
+                return done[-1]
+        version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}-{BUCKETS}"
+        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self._table_dir(name)}/{version}")
+        return version
+
+    def bucket_paths(self, name: str, buckets: set[int] | None = None, before_tag: str | None = None) -> list[str]:
+        """Folder of the newest committed version of each bucket.
+
+        With `before_tag`, versions from the one carrying that tag onwards
+        are ignored: the table as it was before that write.
+        """
+        newest: dict[str, str] = {}
+        base = self._table_dir(name)
+        for v in self.committed_versions(name):
+            if before_tag is not None and f"-{before_tag}-" in v:
+                break
+            for d in list_dirs(self.spark, f"{base}/{v}"):
+                if d.startswith(f"{BUCKET}=") and (buckets is None or int(d.split("=", 1)[1]) in buckets):
+                    newest[d] = f"{base}/{v}/{d}"
+        return [newest[k] for k in sorted(newest)]

@@ -6,6 +6,10 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of stored tables below the work folder; a library
+# that changes the layout gets fresh folders instead of misreading old ones.
+STORE_LAYOUT = 2
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
@@ -28,7 +32,7 @@ def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
     restart finds what the earlier run wrote.
     """
     tag = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12] if parts else "default"
-    return f"{work_root(spark)}/marquee/{job}/{tag}"
+    return f"{work_root(spark)}/marquee/layout{STORE_LAYOUT}/{job}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

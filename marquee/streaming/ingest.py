@@ -8,9 +8,11 @@ the batch id, so a batch replayed after a restart finds its writes
 committed and repeats none of them: exactly-once into bronze, with no row
 ever dropped as late, since recency is decided by the load time itself.
 
-After each batch the two running counts (ids per genre and year, ids per
-rating label and type) are refreshed from the new bronze version, so a
-corrected record moves its id from its old group to its new one.
+Bronze is kept as hash buckets of ids, and a batch rewrites only the
+buckets it falls in. The two running counts (ids per genre and year, ids per
+rating label and type) are updated by the batch's change: the contributions
+of its ids after the merge minus those before, so a corrected record moves
+its id from its old group to its new one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.functions.text import key, recode_rating
-from marquee.operators.bronze import current_rows, merge_current
+from marquee.plans.bronze_state import DEFAULT_BUCKETS, BronzeState
 from marquee.plans.store import TableStore
 from marquee.sources.tables import RECORD_COLUMNS
 
@@ -62,25 +64,58 @@ def rating_type_counts(current: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(store: TableStore):
-    """The `foreachBatch` function: merge one micro-batch into bronze, refresh the counts."""
+def _apply_delta(store: TableStore, name: str, keys: list[str], old: DataFrame | None, new: DataFrame,
+                 contributions, tag: str) -> None:
+    """Counts after a batch: stored counts, plus the new rows' contributions, minus the replaced rows'.
+
+    The counts table holds one row per group (genre and year, label and
+    type), so it is small whatever the catalog size; only the batch's ids
+    are recounted.
+    """
+    if store.has_tag(name, tag):
+        return
+    parts = [contributions(new).select(*keys, F.col("ids").alias("_d"))]
+    if old is not None:
+        parts.append(contributions(old).select(*keys, (-F.col("ids")).alias("_d")))
+    if store.has(name):
+        parts.append(store.read(name).select(*keys, F.col("ids").alias("_d")))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    counts = total.groupBy(*keys).agg(F.sum("_d").alias("ids")).filter(F.col("ids") > 0)
+    store.write(counts, name, "overwrite", tag)
+
+
+def upsert_batch(store: TableStore, buckets: int = DEFAULT_BUCKETS):
+    """The `foreachBatch` function: merge one micro-batch into bronze, update the counts.
+
+    Only the id buckets the batch falls in are read and rewritten. The rows
+    of the batch's ids before and after the merge give the change of the
+    running counts, so a corrected record moves its id between groups.
+    """
+    state = BronzeState(store, BRONZE, buckets)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id:012d}"
         rows = batch.select(*RECORD_COLUMNS)
-        if not any(f"-{tag}-" in v for v in store.committed_versions(BRONZE)):
-            merged = merge_current(store.read(BRONZE), rows) if store.has(BRONZE) else current_rows(rows)
-            store.write(merged, BRONZE, "overwrite", tag)
-        bronze = store.read(BRONZE)
-        store.write(genre_year_counts(bronze), GENRE_YEAR, "overwrite", tag)
-        store.write(rating_type_counts(bronze), RATING_TYPE, "overwrite", tag)
+        ids = rows.filter(F.col("show_id").isNotNull()).select("show_id").distinct()
+        touched = state.touched(rows)
+        if not touched:
+            return
+        before = state.read(touched, before_tag=tag)
+        old = before.join(ids, "show_id", "left_semi") if before is not None else None
+        state.merge(rows, tag)
+        new = state.read(touched).join(ids, "show_id", "left_semi")
+        _apply_delta(store, GENRE_YEAR, ["genre", "release_year"], old, new, genre_year_counts, tag)
+        _apply_delta(store, RATING_TYPE, ["rating_cleaned", "type"], old, new, rating_type_counts, tag)
 
     return run
 
 
-def start_ingest(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_ingest(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True,
+                 buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the ingest stream; with `available_now` it stops once every landed file is in."""
-    writer = stream.writeStream.foreachBatch(upsert_batch(store)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert_batch(store, buckets)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -91,3 +126,11 @@ def ingest_available(spark: SparkSession, folder: str, schema: StructType, store
     query = start_ingest(delivery_stream(spark, folder, schema, files_per_batch, pattern), store, checkpoint)
     query.awaitTermination()
     return store
+
+
+def current_bronze(store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The current rows the stream has built so far."""
+    current = BronzeState(store, BRONZE, buckets).read()
+    if current is None:
+        raise ValueError("the stream has not taken in any records yet")
+    return current

@@ -114,8 +114,7 @@ def test_bronze_merge_in_batches_equals_one_merge(spark, sf001, scratch):
     store = TableStore(spark, os.path.join(scratch, "bronze"))
     for f in reversed(files):
         pipeline.merge_deliveries(feed.filter(F.col("source_file") == f), store)
-    pipeline.merge_deliveries(feed, store)
-    batched = store.read(pipeline.BRONZE).select(*RECORD_COLUMNS)
+    batched = pipeline.merge_deliveries(feed, store).select(*RECORD_COLUMNS)
     whole = current_rows(feed)
     assert batched.exceptAll(whole).count() == 0 and whole.exceptAll(batched).count() == 0
 
@@ -130,11 +129,14 @@ def test_stream_survives_restart_without_double_counting(spark, sf001, scratch):
         feed.filter(F.col("source_file") == f).write.parquet(os.path.join(landing, f"part{i}"))
         ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, store, ckpt)
     ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, store, ckpt)
-    got = store.read(ingest.BRONZE).select(*RECORD_COLUMNS)
+    got = ingest.current_bronze(store)
     whole = current_rows(feed)
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
     counts = store.read(ingest.RATING_TYPE).agg(F.sum("ids")).first()[0]
     assert counts == whole.filter(F.col("show_id").isNotNull()).count()
+    expected = ingest.genre_year_counts(whole)
+    got_counts = store.read(ingest.GENRE_YEAR)
+    assert expected.exceptAll(got_counts).count() == 0 and got_counts.exceptAll(expected).count() == 0
 
 
 def test_snapshot_diff_lists_changed_columns(spark):
