@@ -20,7 +20,7 @@ from marquee.operators.bronze import current_rows
 from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import parse_records
 from marquee.streaming import ingest
-from marquee.plans import pipeline
+from marquee.plans import incremental, pipeline
 from marquee.plans.store import TableStore
 from marquee.session import ensure_checkpoint_dir, work_dir
 from marquee.sources.tables import load_catalog, read_table
@@ -387,7 +387,7 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver titles kept current file by file; equal to a build over all files."""
     store = _catalog_store(spark, base_dir, "incremental")
-    return pipeline.incremental_refresh(spark, load_catalog(spark, base_dir), store).titles
+    return incremental.refresh_files(load_catalog(spark, base_dir), store).titles
 
 
 # -- streaming ------------------------------------------------------------------------------

@@ -188,23 +188,3 @@ def inputs_tag(spark: SparkSession, base_dir: str) -> str:
     """A tag naming one version of the stored inputs in `base_dir`."""
     names = ["title_feed", "junk_directors", "director_aliases"]
     return input_fingerprint(spark, [table_path(base_dir, n) for n in names])
-
-
-def incremental_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStore) -> StoredSilver:
-    """Keep bronze and silver current as delivered files arrive, one file at a time.
-
-    Files are taken in name order (they arrive in that order). Each file is
-    merged into bronze (only its own records are read and shuffled against
-    the stored current rows), then the silver model is rebuilt from the new
-    bronze version under that file's tag. A restart resumes with the first
-    file not yet merged; any batching gives the same final tables, because
-    both steps depend only on the set of merged records.
-    """
-    files = sorted(r["source_file"] for r in inputs.feed.select("source_file").distinct().collect())
-    model = None
-    for name in files:
-        bronze = merge_deliveries(inputs.feed.filter(F.col("source_file") == name), store)
-        model = build_model(bronze, inputs, store, _digest("silver", name))
-    if model is None:
-        raise ValueError("no delivered files")
-    return model

@@ -111,16 +111,18 @@ class StoredSilver:
     """A silver model whose tables are read from a `TableStore` when first used.
 
     `names` maps model table names to other stored names, e.g. to read the
-    published silver tables.
+    published silver tables; with `before_tag` the tables are read as they
+    were before the writes carrying that tag.
     """
 
-    def __init__(self, store: TableStore, names: dict[str, str] | None = None):
+    def __init__(self, store: TableStore, names: dict[str, str] | None = None, before_tag: str | None = None):
         self.store = store
         self.names = names or {}
+        self.before_tag = before_tag
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in MODEL_TABLES:
-            df = self.store.read(self.names.get(name, name))
+            df = self.store.read(self.names.get(name, name), self.before_tag)
             self.__dict__[name] = df
             return df
         raise AttributeError(name)

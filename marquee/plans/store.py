@@ -69,25 +69,32 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed_versions(self, name: str) -> list[str]:
+    def committed_versions(self, name: str, before_tag: str | None = None) -> list[str]:
+        """Committed versions, oldest first; with `before_tag`, only those before that tag's write."""
         base = self._table_dir(name)
-        return [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
+        versions = [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
+        if before_tag is not None:
+            for i, v in enumerate(versions):
+                if f"-{before_tag}-" in v:
+                    return versions[:i]
+        return versions
 
-    def has(self, name: str) -> bool:
-        return any(v.endswith(FULL) or v.endswith(BUCKETS) for v in self.committed_versions(name))
+    def has(self, name: str, before_tag: str | None = None) -> bool:
+        return any(v.endswith(FULL) or v.endswith(BUCKETS) for v in self.committed_versions(name, before_tag))
 
     def has_tag(self, name: str, tag: str) -> bool:
         return any(f"-{tag}-" in v for v in self.committed_versions(name))
 
-    def current_paths(self, name: str) -> list[str]:
-        versions = self.committed_versions(name)
+    def current_paths(self, name: str, before_tag: str | None = None) -> list[str]:
+        versions = self.committed_versions(name, before_tag)
         fulls = [i for i, v in enumerate(versions) if v.endswith(FULL)]
         if not fulls:
             raise FileNotFoundError(f"no committed version of table {name!r} in {self.root}")
         return [f"{self._table_dir(name)}/{v}" for v in versions[fulls[-1]:]]
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self.current_paths(name))
+    def read(self, name: str, before_tag: str | None = None) -> DataFrame:
+        """The table as committed now, or as it was before the write tagged `before_tag`."""
+        return self.spark.read.parquet(*self.current_paths(name, before_tag))
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> str:
         """Write `df` as a new version: a full replacement, or rows appended to it.

@@ -153,3 +153,21 @@ def test_snapshot_diff_lists_changed_columns(spark):
     feed = spark.createDataFrame(rows, schema)
     got = sorted((r[0], r[1], list(r[2])) for r in pipeline.snapshot_diff(feed, "2024-06-01", "2025-06-01").collect())
     assert got == [("s1", "changed", ["rating"]), ("s2", "added", [])]
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_refresh_equals_full_build(spark, sf001, scratch):
+    from marquee.plans import incremental
+    from marquee.plans.silver import MODEL_TABLES, build_stored
+    from marquee.sources.tables import load_catalog
+
+    inputs = load_catalog(spark, sf001)
+    files = sorted(r[0] for r in inputs.feed.select("source_file").distinct().collect())
+    store = TableStore(spark, os.path.join(scratch, "incremental"))
+    got = incremental.refresh_files(inputs, store, list(reversed(files)))
+    full = build_stored(TableStore(spark, os.path.join(scratch, "full")), inputs)
+    for name in MODEL_TABLES[1:]:
+        assert _same(getattr(got, name), getattr(full, name)), name
