@@ -73,22 +73,27 @@ def raw_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
 
 
 def duplicate_show_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog ids (by key) delivered more than once, with row and file counts."""
     return audit.duplicate_ids(read_table(spark, base_dir, "title_feed"))
 
 
 def duplicate_title_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(title, type) combinations repeated among the current rows."""
     return audit.duplicate_keys(_current(spark, base_dir)).select("title", "type", "occurrences")
 
 
 def duplicate_title_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows of repeated (title, type) combinations, for review."""
     return audit.duplicate_rows(_current(spark, base_dir))
 
 
 def related_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows of any type whose title belongs to a repeated (title, type)."""
     return audit.related_duplicates(_current(spark, base_dir))
 
 
 def missing_country_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows with no country: candidates for country filling."""
     return audit.missing_rows(_current(spark, base_dir), "country")
 
 
@@ -99,18 +104,22 @@ def lookup_titles(spark: SparkSession, base_dir: str, column: str = "rating",
 
 def search_titles(spark: SparkSession, base_dir: str, column: str = "title", pattern: str = "the ",
                   mode: str = "prefix") -> DataFrame:
+    """Current rows whose column starts with or contains a plain-text pattern."""
     return audit.search_rows(_current(spark, base_dir), column, pattern, mode)
 
 
 def recode_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered titles and ratings beside their cleaned forms, before deduplication."""
     return clean.recode_preview(_current(spark, base_dir))
 
 
 def recode_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating label and parsed duration (minutes, bucket, seasons) per current row."""
     return clean.recode_titles(_current(spark, base_dir))
 
 
 def dated_titles_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First row per (title, type) with date_added parsed to a date."""
     return clean.dated_titles_preview(_current(spark, base_dir))
 
 
@@ -127,38 +136,47 @@ def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- silver tables -----------------------------------------------------------------------
 
 def silver_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One cleaned, recoded row per normalised (title, type)."""
     return _model(spark, base_dir).titles
 
 
 def id_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every eligible catalog id mapped to the id of its surviving title."""
     return _model(spark, base_dir).id_map
 
 
 def alias_rules_validated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated director alias rules, collapsed and checked for conflicts."""
     return bridges.validate_aliases(read_table(spark, base_dir, "director_aliases"))
 
 
 def director_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directors per title, with alias rules applied and compound credits expanded."""
     return _model(spark, base_dir).directors
 
 
 def country_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries per title as split, with Unknown for titles naming none."""
     return _model(spark, base_dir).countries_split
 
 
 def genre_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres per title, with the label broken by the comma split repaired."""
     return _model(spark, base_dir).genres
 
 
 def cast_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Performers per title, with quotes, '?' junk and blanks scrubbed."""
     return _model(spark, base_dir).cast
 
 
 def country_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The countries table: titles without a country get their directors' countries."""
     return _model(spark, base_dir).countries
 
 
 def director_country_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (director, country) pairs sharing a title."""
     m = _model(spark, base_dir)
     return bridges.director_country_pairs(m.directors, m.countries_split)
 
@@ -169,10 +187,12 @@ def titles_having_all_genres(spark: SparkSession, base_dir: str,
 
 
 def fill_remaining_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles with NULL text attributes replaced by a placeholder for reporting."""
     return clean.fill_remaining_nulls(_model(spark, base_dir).titles)
 
 
 def fill_missing_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated length of movies without one, from movies sharing a genre."""
     m = _model(spark, base_dir)
     return analytics.fill_missing_durations(m.titles, m.genres)
 
@@ -180,30 +200,37 @@ def fill_missing_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- audits over the model ----------------------------------------------------------
 
 def titles_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct titles per country (before imputation)."""
     return audit.entities_per_value(_model(spark, base_dir).countries_split, "country")
 
 
 def titles_per_performer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct titles per performer."""
     return audit.entities_per_value(_model(spark, base_dir).cast, "cast")
 
 
 def approx_titles_per_performer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct titles per performer (HyperLogLog, 1% error)."""
     return analytics.approx_titles_per_value(_model(spark, base_dir).cast, "cast")
 
 
 def director_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Director spellings with their cleaned name and title count, sorted for review."""
     return audit.directors_by_spelling(_model(spark, base_dir).directors)
 
 
 def director_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Director spellings that differ only in case, spacing or punctuation."""
     return audit.spelling_variants(_model(spark, base_dir).directors, "director")
 
 
 def unexpanded_compound_directors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned director names that still credit several people."""
     return audit.unexpanded_compounds(_model(spark, base_dir).directors)
 
 
 def multi_country_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows of surviving titles listed under several countries."""
     m = _model(spark, base_dir)
     return audit.multi_valued_ids(m.current, m.countries_split, "n_countries")
 
@@ -215,6 +242,7 @@ def suspicious_cast_trace(spark: SparkSession, base_dir: str,
 
 
 def model_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations per invariant of the silver and gold model (all 0 when correct)."""
     m = _model(spark, base_dir)
     summary = views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
     return views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary)
@@ -223,11 +251,13 @@ def model_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- gold views ---------------------------------------------------------------------------
 
 def gold_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each title crossed with its directors, performers, countries and genres."""
     m = _model(spark, base_dir)
     return views.wide_view(m.titles, m.directors, m.cast, m.countries, m.genres)
 
 
 def gold_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per title with its bridge values as sorted lists."""
     m = _model(spark, base_dir)
     return views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
 
@@ -235,89 +265,107 @@ def gold_summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- the twelve analytical answers and related reports ---------------------------
 
 def directors_of_both_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directors with both movies and TV shows, with counts of each."""
     m = _model(spark, base_dir)
     return analytics.directors_of_both_types(m.titles, m.directors)
 
 
 def genre_counts_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country, Comedy and Action movie counts."""
     m = _model(spark, base_dir)
     return analytics.genre_counts_by_country(m.titles, m.countries, m.genres)
 
 
 def top_director_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release year, the director(s) with most movies."""
     m = _model(spark, base_dir)
     return analytics.top_director_per_year(m.titles, m.directors)
 
 
 def avg_duration_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean movie length per genre."""
     m = _model(spark, base_dir)
     return analytics.avg_duration_by_genre(m.titles, m.genres)
 
 
 def directors_of_both_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directors with Horror and Comedy movies, with both counts."""
     m = _model(spark, base_dir)
     return analytics.directors_of_both_genres(m.titles, m.genres, m.directors)
 
 
 def top_performer_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The performer in most distinct titles, and their top three genres."""
     m = _model(spark, base_dir)
     return analytics.top_performer_genres(m.titles, m.cast, m.genres)
 
 
 def genre_yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per genre and year, against the previous year present."""
     m = _model(spark, base_dir)
     return analytics.genre_yearly_trend(m.titles, m.genres)
 
 
 def top_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten director-performer pairs with most titles together."""
     m = _model(spark, base_dir)
     return analytics.top_collaborations(m.directors, m.cast)
 
 
 def duration_stats_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest, mean and longest movie per genre."""
     m = _model(spark, base_dir)
     return analytics.duration_stats_by_genre(m.titles, m.genres)
 
 
 def long_series_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country, TV shows running more than three seasons."""
     m = _model(spark, base_dir)
     return analytics.long_series_by_country(m.titles, m.countries)
 
 
 def duration_bucket_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of distinct movies per duration bucket."""
     return analytics.duration_bucket_share(_model(spark, base_dir).titles)
 
 
 def rating_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies and TV shows per cleaned rating label."""
     return analytics.rating_by_type(_model(spark, base_dir).titles)
 
 
 def approx_duration_quantiles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile movie length per genre."""
     m = _model(spark, base_dir)
     return analytics.approx_duration_quantiles_by_genre(m.titles, m.genres)
 
 
 def collaboration_pairs(spark: SparkSession, base_dir: str, min_titles: int = 2) -> DataFrame:
+    """Every director-performer pair with at least two titles together."""
     m = _model(spark, base_dir)
     return analytics.collaboration_pairs(m.titles, m.directors, m.cast, min_titles)
 
 
 def top_directors_overall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten directors with most titles, with movie and TV show counts."""
     m = _model(spark, base_dir)
     return analytics.top_directors_overall(m.titles, m.directors)
 
 
 def director_catalog_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per director: titles, movies, TV shows, year range and countries."""
     m = _model(spark, base_dir)
     return analytics.director_catalog_profile(m.titles, m.directors, m.countries)
 
 
 def genre_rating_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles per genre, rating label and year, with their share."""
     m = _model(spark, base_dir)
     return analytics.genre_rating_by_year(m.titles, m.genres)
 
 
 def country_genre_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct titles per country, genre and type, and how many are imputed."""
     m = _model(spark, base_dir)
     return analytics.country_genre_type_counts(m.titles, m.countries, m.genres)
 
@@ -329,6 +377,7 @@ def rating_mix_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_additions_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles added per month and type, against the previous month present."""
     m = _model(spark, base_dir)
     return analytics.monthly_additions_trend(m.titles, m.current)
 
