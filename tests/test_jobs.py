@@ -171,3 +171,29 @@ def test_incremental_refresh_equals_full_build(spark, sf001, scratch):
     full = build_stored(TableStore(spark, os.path.join(scratch, "full")), inputs)
     for name in MODEL_TABLES[1:]:
         assert _same(getattr(got, name), getattr(full, name)), name
+
+
+def test_refresh_twice_writes_nothing_new(spark, data_dir, scratch):
+    from marquee.plans.silver import MODEL_TABLES
+    from marquee.sources.tables import load_catalog
+
+    inputs = load_catalog(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, os.path.join(scratch, "refresh"))
+    first = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
+    versions = {n: store.committed_versions(n) for n in ["silver_titles", "rating_by_type", *MODEL_TABLES[1:]]}
+    second = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
+    assert first == second and len(first) == 21
+    assert versions == {n: store.committed_versions(n) for n in versions}
+    counts = dict(first)
+    assert counts["silver_titles"] == counts["gold_summary_view"]
+
+
+def test_gold_views_published_by_name(spark, data_dir, scratch):
+    from marquee.plans.silver import stored_silver
+
+    base = os.path.join(data_dir, "sf0.001")
+    store = TableStore(spark, os.path.join(scratch, "gold"))
+    pipeline.publish_silver(stored_silver(spark, base), store, "t")
+    counts = dict(tuple(r) for r in pipeline.publish_gold(spark, store).collect())
+    assert counts["summary"] == store.read("silver_titles").count()
+    assert spark.table("wide").count() == counts["wide"]
