@@ -18,7 +18,7 @@ from marquee.operators.bronze import current_rows
 from marquee.plans.bronze_state import BronzeState
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
-from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
+from marquee.sources.tables import CATALOG_COLUMNS, CatalogInputs, table_path
 
 BRONZE = "bronze_reload_merge"
 MERGED_FILES = "merged_files"
