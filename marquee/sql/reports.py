@@ -304,6 +304,118 @@ FROM (
     GROUP BY 1, 3)
 """
 
+_ALL_FEED_COLUMNS = ["show_id", "type", "title", "director", "cast", "country", "date_added", "release_year",
+                     "rating", "duration", "listed_in", "description", "source_file", "line_no", "ingested_at"]
+
+NULL_PROFILE = "SELECT column_name, null_count, (SELECT count(*) FROM title_feed) AS row_count FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count FROM title_feed"
+    for c in _ALL_FEED_COLUMNS
+) + ")"
+
+VALUE_FREQUENCIES = f"""
+SELECT 'rating' AS column_name, min(rating) AS value, count(*) AS row_count FROM title_feed GROUP BY {_k('rating')}
+UNION ALL
+SELECT 'duration', min(duration), count(*) FROM title_feed GROUP BY {_k('duration')}
+UNION ALL
+SELECT 'release_year', min(CAST(release_year AS VARCHAR)), count(*) FROM title_feed
+GROUP BY {_k('CAST(release_year AS VARCHAR)')}
+UNION ALL
+SELECT 'genre', min(genre), count(*) FROM genre_bridge GROUP BY {_k('genre')}
+"""
+
+DIRECTOR_DOMAIN = """
+SELECT director, director_cleaned, count(DISTINCT show_id) AS n_titles
+FROM director_bridge GROUP BY director, director_cleaned
+"""
+
+DUPLICATE_TITLE_ROWS = f"""
+SELECT c.* FROM current_rows c
+JOIN (SELECT {_k('title')} AS tk, {_k('type')} AS yk FROM current_rows
+      GROUP BY 1, 2 HAVING count(*) > 1) d
+  ON {_k('c.title')} IS NOT DISTINCT FROM d.tk AND {_k('c.type')} IS NOT DISTINCT FROM d.yk
+"""
+
+RELATED_DUPLICATES = f"""
+SELECT * FROM current_rows
+WHERE {_k('title')} IN (SELECT {_k('title')} FROM current_rows WHERE title IS NOT NULL
+                         GROUP BY {_k('title')}, {_k('type')} HAVING count(*) > 1)
+"""
+
+MULTI_COUNTRY_TITLES = """
+SELECT c.*, m.n AS n_countries FROM current_rows c
+JOIN (SELECT show_id, count(*) AS n FROM country_bridge GROUP BY show_id HAVING count(*) > 1) m USING (show_id)
+"""
+
+SUSPICIOUS_CAST_TRACE = f"""
+SELECT b.show_id, min(b."cast") AS token,
+       (SELECT count(*) FROM mapped m WHERE m.canonical_show_id = b.show_id) AS n_rows
+FROM cast_bridge b
+WHERE {_k('b."cast"')} IN ('1', '2', '3', 'a')
+GROUP BY b.show_id, {_k('b."cast"')}
+"""
+
+DIRECTOR_SPELLING_VARIANTS = """
+SELECT name_key, count(*) AS row_count, string_agg(DISTINCT director, ',' ORDER BY director) AS variants,
+       count(DISTINCT director) AS n_variants
+FROM (SELECT director, regexp_replace(lower(director), '[^\\p{L}\\p{N}]', '', 'g') AS name_key FROM director_bridge)
+GROUP BY name_key
+"""
+
+LOOKUP_TITLES = f"SELECT * FROM current_rows WHERE {_k('rating')} IN ('tv-ma', 'r', 'nc-17')"
+
+SEARCH_TITLES = "SELECT * FROM current_rows WHERE starts_with(lower(title), 'the ')"
+
+RECODE_PREVIEW = f"""
+SELECT source_file, line_no, show_id, type, title, rating,
+       trim(split_part(title, '(', 1), ' ') AS base_title,
+       CASE
+           WHEN rating IS NULL THEN 'Not Rated'
+           WHEN {_k('rating')} IN ('all', 'g', 'all_ages', 'tv-y', 'tv-g') THEN 'All Ages'
+           WHEN {_k('rating')} IN ('7+', 'tv-y7') THEN 'Kids 7+'
+           WHEN {_k('rating')} IN ('pg-13', 'tv-pg', 'tv-14', '13+') THEN 'Teens 13+'
+           WHEN {_k('rating')} IN ('16+', '16', 'ages_16_') THEN 'Teens 16+'
+           WHEN {_k('rating')} IN ('r', 'tv-ma', '18+', 'ages_18_', 'nc-17') THEN 'Adults 18+'
+           WHEN {_k('rating')} IN ('pg') THEN 'Parental Guide'
+           WHEN {_k('rating')} IN ('nr', 'tv-nr', 'unrated', 'not_rate') THEN 'Not Rated'
+       END AS new_rating
+FROM current_rows
+"""
+
+UNEXPANDED_COMPOUND_DIRECTORS = """
+SELECT director_cleaned, count(DISTINCT show_id) AS n_titles FROM director_bridge
+WHERE contains(lower(director_cleaned), ' and ') OR contains(lower(director_cleaned), ' & ')
+GROUP BY director_cleaned
+"""
+
+FILL_MISSING_DURATIONS = f"""
+SELECT t.show_id,
+       CAST(floor((2 * s.total + s.n) / (2 * s.n)) AS INTEGER) AS filled_minutes
+FROM silver_titles t
+LEFT JOIN (
+    SELECT show_id, sum(m) AS total, count(*) AS n FROM (
+        SELECT r.show_id, d.show_id AS donor, any_value(d.duration_minutes) AS m
+        FROM (SELECT t1.show_id, {_k('g1.genre')} AS gk FROM silver_titles t1 JOIN genre_bridge g1 USING (show_id)
+              WHERE {_k('t1.type')} = 'movie' AND t1.duration_minutes IS NULL) r
+        JOIN (SELECT t2.show_id, t2.duration_minutes, {_k('g2.genre')} AS gk
+              FROM silver_titles t2 JOIN genre_bridge g2 USING (show_id)
+              WHERE {_k('t2.type')} = 'movie' AND t2.duration_minutes IS NOT NULL) d
+          ON r.gk = d.gk
+        GROUP BY r.show_id, d.show_id)
+    GROUP BY show_id) s USING (show_id)
+WHERE {_k('t.type')} = 'movie' AND t.duration_minutes IS NULL
+"""
+
+GOLD_WIDE_VIEW = """
+SELECT t.show_id, t.title, t.base_title, t.type, t.release_year, t.rating_cleaned AS show_rating,
+       t.duration_minutes, t.duration_bucket, t.duration_seasons, t.description,
+       d.director_cleaned AS director, c."cast", co.country, g.genre
+FROM silver_titles t
+LEFT JOIN director_bridge d USING (show_id)
+LEFT JOIN cast_bridge c USING (show_id)
+LEFT JOIN countries co USING (show_id)
+LEFT JOIN genre_bridge g USING (show_id)
+"""
+
 REPORTS = {
     "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
@@ -342,6 +454,20 @@ REPORTS = {
     "missing_country_rows": MISSING_COUNTRY_ROWS,
     "gold_summary_view": GOLD_SUMMARY_VIEW,
     "fill_remaining_nulls": FILL_REMAINING_NULLS,
+    "null_profile": NULL_PROFILE,
+    "value_frequencies": VALUE_FREQUENCIES,
+    "director_domain": DIRECTOR_DOMAIN,
+    "duplicate_title_rows": DUPLICATE_TITLE_ROWS,
+    "related_duplicates": RELATED_DUPLICATES,
+    "multi_country_titles": MULTI_COUNTRY_TITLES,
+    "suspicious_cast_trace": SUSPICIOUS_CAST_TRACE,
+    "director_spelling_variants": DIRECTOR_SPELLING_VARIANTS,
+    "lookup_titles": LOOKUP_TITLES,
+    "search_titles": SEARCH_TITLES,
+    "recode_preview": RECODE_PREVIEW,
+    "unexpanded_compound_directors": UNEXPANDED_COMPOUND_DIRECTORS,
+    "fill_missing_durations": FILL_MISSING_DURATIONS,
+    "gold_wide_view": GOLD_WIDE_VIEW,
 }
 
 

@@ -197,3 +197,36 @@ def test_gold_views_published_by_name(spark, data_dir, scratch):
     counts = dict(tuple(r) for r in pipeline.publish_gold(spark, store).collect())
     assert counts["summary"] == store.read("silver_titles").count()
     assert spark.table("wide").count() == counts["wide"]
+
+
+def test_approx_titles_within_five_percent(spark, sf001):
+    from marquee import jobs
+
+    exact = {r["cast"]: r["titles"] for r in jobs.titles_per_performer(spark, sf001).collect()}
+    approx = {r["cast"]: r["est_titles"] for r in jobs.approx_titles_per_performer(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, sf001):
+    import math
+
+    from marquee import jobs
+    from marquee.functions.text import key
+
+    m = jobs._model(spark, sf001)
+    rows = (
+        m.titles.filter(key("type") == "movie").filter(F.col("duration_minutes").isNotNull())
+        .join(m.genres, "show_id").groupBy(key("genre").alias("k"))
+        .agg(F.sort_array(F.collect_list("duration_minutes")).alias("v"), F.min("genre").alias("genre"))
+        .collect()
+    )
+    values = {r["genre"]: r["v"] for r in rows}
+    for r in jobs.approx_duration_quantiles_by_genre(spark, sf001).collect():
+        v = values[r["genre"]]
+        n = len(v)
+        assert r["n_movies"] == n
+        for q, got in ((0.5, r["median_mins"]), (0.9, r["p90_mins"])):
+            target, slack = math.ceil(q * n), max(1, 0.01 * n)
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(ranks) - slack <= target <= max(ranks) + slack
