@@ -332,16 +332,28 @@ def titles_per_value(bridge: DataFrame, value: str, out: str = "titles") -> Data
     )
 
 
-def approx_titles_per_value(bridge: DataFrame, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct titles per bridge value.
-
-    Each group keeps a fixed-size sketch, merged map-side, so the memory per
-    value does not grow with its number of titles.
+def approx_titles_per_value(bridge: DataFrame, value: str, rsd: float = 0.01,
+                            exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct titles per bridge value, within a few percent.
+
+    Every value gets a HyperLogLog++ sketch (fixed size, merged map-side),
+    so a value with billions of titles costs no more memory than a small
+    one. Below `exact_below` the sketch's absolute error of one or two
+    titles would be a large relative error, so those values are counted
+    exactly, from the distinct (value, title) pairs of the small values only.
     """
-    return (
-        bridge.groupBy(key(value).alias("_k"))
-        .agg(F.min(value).alias(value), F.approx_count_distinct("show_id", rsd).cast("double").alias("est_titles"))
-        .select(value, "est_titles")
+    k = key(value).alias("_k")
+    pairs = bridge.select(k, value, "show_id")
+    est = pairs.groupBy("_k").agg(
+        F.min(value).alias(value), F.approx_count_distinct("show_id", rsd).alias("_est")
+    )
+    small = est.filter(F.col("_est") < exact_below).select("_k")
+    exact = (
+        pairs.join(small, "_k", "left_semi").select("_k", "show_id").distinct()
+        .groupBy("_k").agg(F.count("*").alias("_exact"))
+    )
+    return est.join(exact, "_k", "left").select(
+        value, F.coalesce("_exact", "_est").cast("double").alias("est_titles")
     )
 
 
