@@ -230,3 +230,26 @@ def test_approx_quantiles_rank_within_one_percent(spark, sf001):
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(ranks) - slack <= target <= max(ranks) + slack
+
+
+def test_csv_files_read_like_parsed_records(spark, scratch):
+    from marquee.sources.csv_files import read_catalog_csv
+
+    # made-up catalog records, written as one CSV file
+    records = [
+        HEADER,
+        's1,Movie,"Quoted, title",Ann Lee,"A ""nick"" B",,"March 1, 2023",2020,PG,90 min,"Drama, Comedy",x',
+        's2,Movie,Title,,NA,null,,2021,R,1 Season,Kids,"line one\nline two"',
+        "s3,TV Show, padded ,,,,,,,,,",
+    ]
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "upload.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(records) + "\n")
+    got = sorted(tuple(r) for r in read_catalog_csv(spark, folder).collect())
+    df = spark.createDataFrame([("f", i + 1, r) for i, r in enumerate(records)],
+                               "file_name string, record_no bigint, record string")
+    want = sorted(tuple(r)[2:] for r in parse_records(df).valid.collect())
+    assert got == want
+    with_nulls = read_catalog_csv(spark, folder, null_tokens=("NA", "null")).filter("show_id = 's2'").first()
+    assert with_nulls["cast"] is None and with_nulls["country"] is None
