@@ -1,4 +1,4 @@
-"""Reference statements of the catalog reports in DuckDB SQL.
+"""Statements of the catalog reports in DuckDB SQL, stating what each report returns.
 
 Each constant is the final SELECT of one report over the common table
 expressions of `silver_model.sql`; `statement(name)` joins the two into one

@@ -1,4 +1,4 @@
-"""Compare a Spark job with its DuckDB reference statement over the same tables."""
+"""Compare a Spark job with its DuckDB statement over the same tables."""
 
 from __future__ import annotations
 

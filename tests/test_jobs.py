@@ -1,4 +1,4 @@
-"""Jobs without a reference statement: checked by brute force, round trips and laws.
+"""Jobs without a SQL statement: checked by brute force, round trips and laws.
 
 Records and names built here are made up for the tests.
 """

@@ -1,4 +1,4 @@
-"""Every report with a reference statement equals it on the stored test tables."""
+"""Every report with a SQL statement equals it on the stored test tables."""
 
 from __future__ import annotations
 
