@@ -93,7 +93,14 @@ class TableStore:
         return [f"{self._table_dir(name)}/{v}" for v in versions[fulls[-1]:]]
 
     def read(self, name: str, before_tag: str | None = None) -> DataFrame:
-        """The table as committed now, or as it was before the write tagged `before_tag`."""
+        """The table as committed now, or as it was before the write tagged `before_tag`.
+
+        A bucketed table (written with `write_buckets`) is read as the newest
+        version of each of its buckets.
+        """
+        versions = self.committed_versions(name, before_tag)
+        if versions and versions[-1].endswith(BUCKETS):
+            return self.spark.read.parquet(*self.bucket_paths(name, None, before_tag))
         return self.spark.read.parquet(*self.current_paths(name, before_tag))
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> str:
