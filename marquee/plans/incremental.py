@@ -64,7 +64,8 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     before = state.read(touched, before_tag=tag)
     state.merge(rows, tag)
     bronze = state.read()
-    if all(store.has_tag(n, tag) for n in MODEL_TABLES[1:]):
+    if store.has_tag(MODEL_TABLES[-1], tag):
+        # the last table of this batch is committed: the batch is done
         return StoredSilver(store)
     if not all(store.has(n, before_tag=tag) for n in MODEL_TABLES[1:]):
         model = SilverModel(current=bronze, junk=inputs.junk, aliases=inputs.aliases)
@@ -98,7 +99,7 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     mapped_g = _only(mapped, affected, "canonical_show_id")
 
     # bridges of the affected titles, each written and read back
-    rules = store.put(old.alias_rules, "alias_rules", "overwrite", tag)
+    rules = old.alias_rules  # the rules do not change between deliveries; kept as stored
     directors = store.put(
         _without(old.directors, affected).unionByName(bridges.director_bridge(mapped_g, rules)),
         "directors", "overwrite", tag,
