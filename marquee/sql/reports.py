@@ -416,6 +416,31 @@ LEFT JOIN countries co USING (show_id)
 LEFT JOIN genre_bridge g USING (show_id)
 """
 
+_PARSED_DATE = "coalesce(try_strptime(trim(date_added, ' '), '%B %-d, %Y'), try_strptime(trim(date_added, ' '), '%Y-%m-%d'))"
+
+DATED_TITLES_PREVIEW = f"""
+SELECT show_id, type, title, CAST({_PARSED_DATE} AS DATE) AS date_added, release_year, rating, duration, description
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY {_k('title')}, {_k('type')}
+        ORDER BY show_id NULLS LAST, source_file, line_no) AS rn
+    FROM current_rows)
+WHERE rn = 1
+"""
+
+MONTHLY_ADDITIONS_TREND = f"""
+SELECT month, type, titles_added,
+       lag(titles_added) OVER w AS previous_month_count,
+       titles_added - lag(titles_added) OVER w AS change_from_prev
+FROM (
+    SELECT CAST(date_trunc('month', d) AS DATE) AS month, type, count(*) AS titles_added
+    FROM (SELECT t.type, CAST({_PARSED_DATE.replace('date_added', 'c.date_added')} AS DATE) AS d
+          FROM silver_titles t JOIN current_rows c USING (show_id))
+    WHERE d IS NOT NULL
+    GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY type ORDER BY month)
+"""
+
 REPORTS = {
     "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
@@ -468,6 +493,8 @@ REPORTS = {
     "unexpanded_compound_directors": UNEXPANDED_COMPOUND_DIRECTORS,
     "fill_missing_durations": FILL_MISSING_DURATIONS,
     "gold_wide_view": GOLD_WIDE_VIEW,
+    "dated_titles_preview": DATED_TITLES_PREVIEW,
+    "monthly_additions_trend": MONTHLY_ADDITIONS_TREND,
 }
 
 
