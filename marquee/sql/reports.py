@@ -441,6 +441,31 @@ FROM (
 WINDOW w AS (PARTITION BY type ORDER BY month)
 """
 
+BRONZE_RELOAD_MERGE = "SELECT * FROM current_rows"
+
+STREAM_GENRE_YEAR_COUNTS = f"""
+SELECT {_k("trim(p, ' ')")} AS genre, release_year, count(DISTINCT show_id) AS ids
+FROM (SELECT show_id, release_year, unnest(string_split(coalesce(listed_in, 'Unknown'), ',')) AS p
+      FROM current_rows WHERE show_id IS NOT NULL AND release_year IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+STREAM_RATING_BY_TYPE = f"""
+SELECT rating_cleaned, {_k('type')} AS type, count(*) AS ids FROM (
+    SELECT type, CASE
+               WHEN rating IS NULL THEN 'Not Rated'
+               WHEN {_k('rating')} IN ('all', 'g', 'all_ages', 'tv-y', 'tv-g') THEN 'All Ages'
+               WHEN {_k('rating')} IN ('7+', 'tv-y7') THEN 'Kids 7+'
+               WHEN {_k('rating')} IN ('pg-13', 'tv-pg', 'tv-14', '13+') THEN 'Teens 13+'
+               WHEN {_k('rating')} IN ('16+', '16', 'ages_16_') THEN 'Teens 16+'
+               WHEN {_k('rating')} IN ('r', 'tv-ma', '18+', 'ages_18_', 'nc-17') THEN 'Adults 18+'
+               WHEN {_k('rating')} IN ('pg') THEN 'Parental Guide'
+               WHEN {_k('rating')} IN ('nr', 'tv-nr', 'unrated', 'not_rate') THEN 'Not Rated'
+           END AS rating_cleaned
+    FROM current_rows WHERE show_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 REPORTS = {
     "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
@@ -495,6 +520,10 @@ REPORTS = {
     "gold_wide_view": GOLD_WIDE_VIEW,
     "dated_titles_preview": DATED_TITLES_PREVIEW,
     "monthly_additions_trend": MONTHLY_ADDITIONS_TREND,
+    "bronze_reload_merge": BRONZE_RELOAD_MERGE,
+    "stream_bronze_ingest": BRONZE_RELOAD_MERGE,
+    "stream_genre_year_counts": STREAM_GENRE_YEAR_COUNTS,
+    "stream_rating_by_type": STREAM_RATING_BY_TYPE,
 }
 
 
