@@ -466,6 +466,31 @@ SELECT rating_cleaned, {_k('type')} AS type, count(*) AS ids FROM (
 GROUP BY 1, 2
 """
 
+_CATALOG_COLUMNS = _ALL_FEED_COLUMNS[:12]
+
+
+def _state_at(t: str) -> str:
+    return f"""(SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY show_id
+                                     ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+        FROM title_feed WHERE show_id IS NOT NULL AND ingested_at <= TIMESTAMPTZ '{t}') WHERE rn = 1)"""
+
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN n.\"{c}\" IS DISTINCT FROM o.\"{c}\" THEN '{c}' END" for c in _CATALOG_COLUMNS[1:]
+)
+
+CATALOG_SNAPSHOT_DIFF = f"""
+SELECT show_id, change, changed_columns FROM (
+    SELECT n.show_id,
+           CASE WHEN o.show_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+           CASE WHEN o.show_id IS NULL THEN CAST([] AS VARCHAR[])
+                ELSE [x FOR x IN [{_DIFFERING}] IF x IS NOT NULL] END AS changed_columns
+    FROM {_state_at('2025-01-01 00:00:00+00')} n
+    LEFT JOIN {_state_at('2024-01-01 00:00:00+00')} o USING (show_id))
+WHERE change = 'added' OR len(changed_columns) > 0
+"""
+
 REPORTS = {
     "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
@@ -524,6 +549,7 @@ REPORTS = {
     "stream_bronze_ingest": BRONZE_RELOAD_MERGE,
     "stream_genre_year_counts": STREAM_GENRE_YEAR_COUNTS,
     "stream_rating_by_type": STREAM_RATING_BY_TYPE,
+    "catalog_snapshot_diff": CATALOG_SNAPSHOT_DIFF,
 }
 
 
