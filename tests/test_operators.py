@@ -166,3 +166,14 @@ def test_country_imputation(spark):
         ("t4", "Unknown", False),
         ("t5", "Peru", False), ("t5", "Unknown", False),
     ]
+
+
+def test_alias_rules_with_empty_required_column_fail(spark):
+    import pytest
+
+    aliases = spark.createDataFrame(
+        [(1, None, "Ann Lee", False, None)],
+        "mapping_id int, alias_raw string, director_cleaned string, is_compound_name boolean, canonical_position int",
+    )
+    with pytest.raises(Exception, match="empty required column"):
+        bridges.validate_aliases(aliases).collect()
