@@ -173,8 +173,13 @@ def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStor
     tag = tag or _digest("refresh", mode)
     bronze = merge_deliveries(inputs.feed, store)
     model = build_model(bronze, inputs, store, tag)
+    # stop before publishing anything built on a model that breaks an invariant
+    gold = gold_views(model)
+    views.assert_integrity(views.integrity_checks(
+        model.titles, model.directors, model.countries, model.genres, model.cast, gold["summary"]
+    ))
     written = [BRONZE, *publish_silver(model, store, tag, mode)]
-    for name, df in gold_views(model).items():
+    for name, df in gold.items():
         store.write(df, f"gold_{name}_view", mode, tag)
         written.append(f"gold_{name}_view")
     for name, fn in ANSWERS.items():

@@ -177,3 +177,24 @@ def test_alias_rules_with_empty_required_column_fail(spark):
     )
     with pytest.raises(Exception, match="empty required column"):
         bridges.validate_aliases(aliases).collect()
+
+
+def test_integrity_checks_catch_orphans(spark):
+    import pytest
+
+    from marquee.operators import views
+
+    titles = spark.createDataFrame([("s1", "A", "A", "MOVIE", 2000, None, 90, "Medium", None, "d")],
+                                   "show_id string, title string, base_title string, type string, release_year bigint, "
+                                   "rating_cleaned string, duration_minutes int, duration_bucket string, "
+                                   "duration_seasons int, description string")
+    directors = spark.createDataFrame([("s1", "Ann", "Ann"), ("s9", "Bo", "Bo")],
+                                      "show_id string, director string, director_cleaned string")
+    countries = spark.createDataFrame([("s1", "Peru", False)], "show_id string, country string, is_imputed boolean")
+    genres = spark.createDataFrame([("s1", "Drama")], "show_id string, genre string")
+    cast = spark.createDataFrame([("s1", "Cy")], "show_id string, cast string")
+    summary = views.summary_view(titles, directors, cast, countries, genres)
+    checks = dict(tuple(r) for r in views.integrity_checks(titles, directors, countries, genres, cast, summary).collect())
+    assert checks["orphan_directors"] == 1 and sum(checks.values()) == 1 and len(checks) == 8
+    with pytest.raises(AssertionError, match="orphan_directors"):
+        views.assert_integrity(views.integrity_checks(titles, directors, countries, genres, cast, summary))
