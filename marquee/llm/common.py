@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,16 @@ def texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
+def worker_memory() -> dict[object, object]:
+    """What the tasks of one Python worker share, one after the other.
+
+    Functions travel to tasks by value, and their module's own globals end with
+    the task.
+    """
+    name = "marquee_worker_memory"
+    return sys.modules.setdefault(name, ModuleType(name)).__dict__
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to the shared work folder and read it back.
 

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import run_starts, stored, whole_runs
+from marquee.llm.common import run_starts, stored, whole_runs, worker_memory
 
 BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 4096
 NO_KEY = -(1 << 63)
-REMEMBERED = 400_000
-# Byte-level BPE never joins text across these borders.
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+REMEMBERED = 1_000_000
+# Byte-level BPE never joins text across these borders: before a word's space, around
+# white space, and where a stop or comma follows a letter.
+CHUNK = re.compile(r" ?[^\s.,]*[^\W\d_](?=[.,])|[.,]\S*| ?\S+|\s+(?!\S)|\s+")
 # White space to Python but not to the tokenizer.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -69,7 +71,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Raw ids of each text with the end id."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            # what came first is common, the latest chunks are mostly rare
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         chunked = [None if ODD_SPACE.search(t) else CHUNK.findall(t) for t in texts]
         self.learn(list(set().union(*filter(None, chunked)).difference(self.known)))
         get = self.known.__getitem__
@@ -199,7 +202,8 @@ def write_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode all texts and store their raw ids in ascending doc_id order."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end_id)
+        memory, name = worker_memory(), (tokenizer, end_id)
+        encoder = memory.get(name) or memory.setdefault(name, Encoder(tokenizer, end_id))
         shard, block, width = TaskContext.get().partitionId(), 0, encoder.type.itemsize
         keys: list[int] = []
         ids: list[bytes] = []
