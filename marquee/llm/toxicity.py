@@ -54,10 +54,15 @@ class Sample:
 
     @staticmethod
     def of(features: list[np.ndarray]) -> Sample:
-        rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-        names, columns = np.unique(np.concatenate([np.zeros(0, np.uint64), *features]), return_inverse=True)
-        pairs, counts = np.unique(rows * max(len(names), 1) + columns, return_counts=True)
-        return Sample(pairs // max(len(names), 1), pairs % max(len(names), 1), counts, names, len(features))
+        rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
+        names, columns, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *features]), return_inverse=True, return_counts=True)
+        # most features are too rare to tell anything
+        common = seen >= LEAST_DOCUMENTS
+        place = np.cumsum(common) - 1
+        rows, columns = rows[common[columns]], place[columns[common[columns]]]
+        width = max(int(common.sum()), 1)
+        pairs, counts = np.unique(rows * np.int64(width) + columns, return_counts=True)
+        return Sample(pairs // width, pairs % width, counts, names[common], len(features))
 
     def telling(self, y: np.ndarray, used: np.ndarray) -> np.ndarray:
         """Features whose share of positive documents is far from the average among the used documents."""
@@ -154,7 +159,7 @@ def best_threshold(chance: np.ndarray, y: np.ndarray) -> float:
     return float(good[np.argmin(np.abs(good - 0.5))])
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 10_000, seed: int = 7) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 6_000, seed: int = 7) -> Chain:
     """Fit a chain on at most `most_labelled` labelled documents, drawn by a hash of their id.
 
     `labels` has doc_id and one 0/1 column per category, in chain order. Rows
@@ -180,7 +185,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_
     features = [np.asarray(x.values).view(np.uint64) for x in table["features"]]
     found = np.stack([table[n].to_numpy() for n in names], axis=1)
     folds = np.array([xxhash.xxh32_intdigest(str(i), seed) % FOLDS for i in table["doc_id"].to_pylist()])
-    return fit_chain(Sample.of(features), found, folds, categories)
+    sample = Sample.of(features)
+    del table, features
+    return fit_chain(sample, found, folds, categories)
 
 
 def chances(chain: Chain) -> Callable[[list[bytes | None]], np.ndarray]:
