@@ -110,7 +110,8 @@ def host_rates(rows: DataFrame) -> DataFrame:
     between = min(max(between, 0.0), chance)
     if not between:
         return hosts.select("host", "host_documents", F.lit(float(mean)).alias("host_failure_rate"))
-    strength = chance / between - 1
+    # even where hosts are all good or all bad, the prior weighs as much as one document
+    strength = max(chance / between - 1, 1.0)
     rate = (bad + F.lit(mean * strength)) / (n + F.lit(strength))
     return hosts.select("host", "host_documents", rate.alias("host_failure_rate"))
 

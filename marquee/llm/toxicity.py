@@ -159,7 +159,7 @@ def best_threshold(chance: np.ndarray, y: np.ndarray) -> float:
     return float(good[np.argmin(np.abs(good - 0.5))])
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 6_000, seed: int = 7) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 5_000, seed: int = 7) -> Chain:
     """Fit a chain on at most `most_labelled` labelled documents, drawn by a hash of their id.
 
     `labels` has doc_id and one 0/1 column per category, in chain order. Rows
@@ -181,10 +181,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_
     table = rows.mapInArrow(run, f"doc_id long, {', '.join(f'{n} int' for n in names)}, features array<long>").toArrow()
     if not table.num_rows:
         return Chain(categories, [Link({}, np.zeros(k), 0.0) for k in range(len(categories))], 0.9)
-    table = table.sort_by("doc_id")
+    ids = table["doc_id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
     features = [np.asarray(x.values).view(np.uint64) for x in table["features"]]
-    found = np.stack([table[n].to_numpy() for n in names], axis=1)
-    folds = np.array([xxhash.xxh32_intdigest(str(i), seed) % FOLDS for i in table["doc_id"].to_pylist()])
+    features = [features[i] for i in order]
+    found = np.stack([table[n].to_numpy() for n in names], axis=1)[order]
+    folds = np.array([xxhash.xxh32_intdigest(str(i), seed) % FOLDS for i in ids[order]])
     sample = Sample.of(features)
     del table, features
     return fit_chain(sample, found, folds, categories)
