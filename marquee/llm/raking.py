@@ -37,7 +37,7 @@ def tempered_targets(cells: DataFrame, dimension: str, temperature: float) -> Da
     return sums.select("value", (F.col("raw") / F.lit(total)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 30) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, rounds: int = 10) -> DataFrame:
     """Add `weight` to the cells so that each dimension's sums meet its target shares.
 
     `cells` has the dimensions and tokens; each target has (value, share). Ends
