@@ -242,10 +242,12 @@ def suspicious_cast_trace(spark: SparkSession, base_dir: str,
 
 
 def model_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violations per invariant of the silver and gold model (all 0 when correct)."""
+    """Violations per invariant of the silver and gold model, all 0; fails if one is violated."""
     m = _model(spark, base_dir)
     summary = views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
-    return views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary)
+    checks = views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary)
+    views.assert_integrity(checks)
+    return checks
 
 
 # -- gold views ---------------------------------------------------------------------------
@@ -425,11 +427,14 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.publish_gold(spark, _catalog_store(spark, base_dir, "catalog"))
 
 
-def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bronze, silver, gold and the twelve answers written as tables, with row counts."""
+def catalog_refresh(spark: SparkSession, base_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Bronze, silver, gold and the twelve answers written as tables, with row counts.
+
+    `mode` "append" adds the silver, gold and answer rows to what is stored.
+    """
     return pipeline.catalog_refresh(
         spark, load_catalog(spark, base_dir), _catalog_store(spark, base_dir, "refresh"),
-        tag=pipeline.inputs_tag(spark, base_dir),
+        mode=mode, tag=f"{pipeline.inputs_tag(spark, base_dir)}{mode}",
     )
 
 
@@ -447,7 +452,8 @@ def _stream_store(spark: SparkSession, base_dir: str) -> TableStore:
     store = TableStore(spark, f"{root}/tables")
     schema = read_table(spark, base_dir, "title_feed").schema
     return ingest.ingest_available(
-        spark, base_dir, schema, store, f"{root}/checkpoint", files_per_batch=1, pattern="title_feed.parquet"
+        # the pattern matches a single file as well as a folder of part files
+        spark, f"{base_dir}/title_feed.parque[t]", schema, store, f"{root}/checkpoint", files_per_batch=1
     )
 
 

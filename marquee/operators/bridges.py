@@ -60,7 +60,10 @@ def validate_aliases(aliases: DataFrame) -> DataFrame:
         .otherwise(match_key("alias_raw"))
         .alias("alias_key"),
         "director_cleaned",
-        "is_compound_name",
+        # checked here too: rules are split by this column before their alias is looked at
+        F.when(missing, F.raise_error(F.lit("director alias rule with an empty required column")).cast("boolean"))
+        .otherwise(F.col("is_compound_name"))
+        .alias("is_compound_name"),
         F.col("canonical_position").cast("int").alias("canonical_position"),
     )
     compound = (

@@ -55,7 +55,7 @@ class BronzeState:
             return touched
         old = self.read(touched, before_tag=tag)
         merged = merge_current(old, rows) if old is not None else current_rows(rows)
-        # cluster rows by bucket first, so each bucket of the version is written as one file
-        out = merged.withColumn(BUCKET, bucket_of(self.buckets)).repartition(BUCKET)
+        # cluster rows by bucket, so that small buckets are one file each and large ones are split over tasks
+        out = merged.withColumn(BUCKET, bucket_of(self.buckets)).hint("rebalance", BUCKET)
         self.store.write_buckets(out, self.name, tag)
         return touched

@@ -18,37 +18,52 @@ from marquee.operators.bronze import current_rows
 from marquee.plans.bronze_state import BronzeState
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
-from marquee.sources.tables import CATALOG_COLUMNS, CatalogInputs, table_path
+from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
 
 BRONZE = "bronze_reload_merge"
-MERGED_FILES = "merged_files"
+MERGED_FILES = "merged_file_states"
 
 
 def _digest(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
 
 
+def file_states(feed: DataFrame) -> DataFrame:
+    """Rows (source_file, rows, checksum): what each delivered file holds, whatever the order of its rows."""
+    checksum = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(38,0)")).cast("string")
+    return feed.groupBy("source_file").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+
+
+def content_tag(*frames: DataFrame) -> str:
+    """A tag of what the tables hold."""
+    parts = []
+    for df in frames:
+        total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string")
+        parts += [str(x) for x in df.agg(F.count("*"), total).first()]
+    return _digest(*parts)
+
+
 # -- bronze ------------------------------------------------------------------------------
 
 def merge_deliveries(feed: DataFrame, store: TableStore) -> DataFrame:
-    """Upsert delivered files not merged before into the bronze table, keyed on show_id.
-
-    Bronze is kept as hash buckets of ids (`BronzeState`): the new files'
-    records are merged only into the buckets they fall in, and the names of
-    the merged files are recorded with the same tag. Latest-wins merging is
-    order-free and idempotent, so files merged in any order or batches give
-    the same table, and a restart after a stop neither loses nor repeats a
-    file. Only file names and bucket numbers reach the driver.
+    """Upsert delivered records into the bronze table, keyed on show_id.
+
+    Bronze is kept as hash buckets of ids (`BronzeState`): records are merged
+    only into the buckets they fall in. Row count and checksum of each merged
+    file are recorded with the same tag, and only a file that holds exactly
+    what was merged before is passed over; one that arrives in parts is merged
+    part by part. Latest-wins merging is order-free and idempotent, so any
+    order or batches give the same table, and a restart after a stop neither
+    loses nor repeats a record.
     """
     state = BronzeState(store, BRONZE)
-    pending = feed
+    files = file_states(feed)
     if store.has(MERGED_FILES):
-        pending = feed.join(store.read(MERGED_FILES), "source_file", "left_anti")
-    files = sorted(r["source_file"] for r in pending.select("source_file").distinct().collect())
-    if files:
-        tag = _digest(*files)
-        state.merge(pending, tag)
-        store.write(pending.select("source_file").distinct(), MERGED_FILES, "append", tag)
+        files = files.join(store.read(MERGED_FILES), ["source_file", "rows", "checksum"], "left_anti")
+    if not files.isEmpty():
+        tag = content_tag(files)
+        state.merge(feed.join(files.select("source_file"), "source_file", "left_semi"), tag)
+        store.write(files, MERGED_FILES, "append", tag)
     current = state.read()
     if current is None:
         raise ValueError("no delivered records to merge")
@@ -170,7 +185,7 @@ def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStor
     every written table's name and row count. With the same inputs a rerun,
     or a restart after a stop at any point, writes nothing twice.
     """
-    tag = tag or _digest("refresh", mode)
+    tag = tag or _digest("refresh", mode, content_tag(inputs.feed, inputs.junk, inputs.aliases))
     bronze = merge_deliveries(inputs.feed, store)
     model = build_model(bronze, inputs, store, tag)
     # stop before publishing anything built on a model that breaks an invariant

@@ -17,6 +17,8 @@ its id from its old group to its new one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,17 +88,20 @@ def _apply_delta(store: TableStore, name: str, keys: list[str], old: DataFrame |
     store.write(counts, name, "overwrite", tag)
 
 
-def upsert_batch(store: TableStore, buckets: int = DEFAULT_BUCKETS):
+def upsert_batch(store: TableStore, buckets: int = DEFAULT_BUCKETS, stream: str = ""):
     """The `foreachBatch` function: merge one micro-batch into bronze, update the counts.
 
     Only the id buckets the batch falls in are read and rewritten. The rows
     of the batch's ids before and after the merge give the change of the
     running counts, so a corrected record moves its id between groups.
+    `stream` names the stream, so that batches of two streams into the same
+    store are told apart.
     """
+    name = hashlib.sha1(stream.encode()).hexdigest()[:8]
     state = BronzeState(store, BRONZE, buckets)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch{batch_id:012d}"
+        tag = f"{name}batch{batch_id:012d}"
         rows = batch.select(*RECORD_COLUMNS)
         ids = rows.filter(F.col("show_id").isNotNull()).select("show_id").distinct()
         touched = state.touched(rows)
@@ -115,7 +120,7 @@ def upsert_batch(store: TableStore, buckets: int = DEFAULT_BUCKETS):
 def start_ingest(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True,
                  buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the ingest stream; with `available_now` it stops once every landed file is in."""
-    writer = stream.writeStream.foreachBatch(upsert_batch(store, buckets)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert_batch(store, buckets, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
