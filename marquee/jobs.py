@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
-from marquee.operators import analytics, audit, bridges, clean, fuzzy, views
-from marquee.operators.bronze import current_rows
+from marquee.operators import analytics, audit, bridges, clean, deliveries, fuzzy, views
 from marquee.plans.silver import StoredSilver, stored_silver
-from marquee.sources.csv_records import parse_records
+from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
 from marquee.plans import incremental, pipeline
+from marquee.plans.bronze_state import DEFAULT_BUCKETS
 from marquee.plans.store import TableStore
+from marquee.plans.uploads import load_uploads
 from marquee.session import ensure_checkpoint_dir, work_dir
 from marquee.sources.tables import load_catalog, read_table
 
@@ -36,11 +37,6 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- bronze and profiling ------------------------------------------------------------
 
-def bronze_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current rows: one per catalog id, latest delivery wins (computed, not stored)."""
-    return current_rows(read_table(spark, base_dir, "title_feed"))
-
-
 def raw_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered rows per file and in total, to reconcile loads."""
     return audit.row_counts_by_file(read_table(spark, base_dir, "title_feed"))
@@ -123,14 +119,37 @@ def dated_titles_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.dated_titles_preview(_current(spark, base_dir))
 
 
+def _uploads(spark: SparkSession, base_dir: str) -> ParsedRecords:
+    store = TableStore(spark, work_dir(spark, "uploads", base_dir))
+    return load_uploads(read_table(spark, base_dir, "csv_records"), store)
+
+
 def csv_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Uploaded CSV records parsed into catalog rows (valid records only)."""
-    return parse_records(read_table(spark, base_dir, "csv_records")).valid
+    """Load uploaded CSV files that are new into bronze; return the uploads' catalog rows."""
+    return _uploads(spark, base_dir).valid
 
 
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Uploaded CSV records that fail parsing or validation, with the reason."""
-    return parse_records(read_table(spark, base_dir, "csv_records")).quarantine
+    """Load uploaded CSV files that are new; return the records that can't be used, with the reason."""
+    return _uploads(spark, base_dir).quarantine
+
+
+def catalog_growth_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles added, changed and left unchanged by each delivered file."""
+    return deliveries.growth_by_file(read_table(spark, base_dir, "title_feed"))
+
+
+def delivery_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file, the records that the cleaning rules can't use fully."""
+    return deliveries.quality_by_file(read_table(spark, base_dir, "title_feed"), read_table(spark, base_dir, "junk_directors"))
+
+
+def delivery_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered record with its fate: title, merged, superseded or dropped."""
+    m = _model(spark, base_dir)
+    return deliveries.record_fates(
+        read_table(spark, base_dir, "title_feed"), m.current, read_table(spark, base_dir, "junk_directors"), m.titles, m.id_map
+    )
 
 
 # -- silver tables -----------------------------------------------------------------------
@@ -210,8 +229,9 @@ def titles_per_performer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_titles_per_performer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct titles per performer (HyperLogLog, 1% error)."""
-    return analytics.approx_titles_per_value(_model(spark, base_dir).cast, "cast")
+    """Distinct titles per performer as a decimal number; the counts are exact."""
+    titles = analytics.titles_per_value(_model(spark, base_dir).cast, "cast")
+    return titles.select("cast", F.col("titles").cast("double").alias("est_titles"))
 
 
 def director_domain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -348,6 +368,13 @@ def collaboration_pairs(spark: SparkSession, base_dir: str, min_titles: int = 2)
     return analytics.collaboration_pairs(m.titles, m.directors, m.cast, min_titles)
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title counts at every level of country, genre, rating label and year, stored as a table."""
+    m = _model(spark, base_dir)
+    cube = analytics.title_cube(m.titles, m.countries, m.genres)
+    return _catalog_store(spark, base_dir, "catalog").put(cube, "dashboard_cube", tag=pipeline.inputs_tag(spark, base_dir))
+
+
 def top_directors_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten directors with most titles, with movie and TV show counts."""
     m = _model(spark, base_dir)
@@ -392,7 +419,7 @@ def fuzzy_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def director_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Director names linked transitively by one-edit differences."""
     ensure_checkpoint_dir(spark)
-    pairs = fuzzy.near_pairs(fuzzy.name_forms(_model(spark, base_dir).directors), 2)
+    pairs = fuzzy.near_pairs(fuzzy.name_forms(_model(spark, base_dir).directors), 1)
     return fuzzy.name_clusters(pairs, 1)
 
 
@@ -402,9 +429,10 @@ def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
     return TableStore(spark, work_dir(spark, job, base_dir, pipeline.inputs_tag(spark, base_dir)))
 
 
-def bronze_reload_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every delivered file into the stored bronze table; return its current rows."""
-    return pipeline.merge_deliveries(read_table(spark, base_dir, "title_feed"), _catalog_store(spark, base_dir, "bronze"))
+def bronze_reload_merge(spark: SparkSession, base_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge delivered files that are new into the stored bronze table; return its current rows."""
+    store = TableStore(spark, work_dir(spark, "bronze", base_dir))
+    return pipeline.follow_deliveries(read_table(spark, base_dir, "title_feed"), store, buckets)
 
 
 def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-01-01T00:00:00Z",

@@ -199,18 +199,19 @@ def top_performer_genres(titles: DataFrame, cast: DataFrame, genres: DataFrame,
     per_title = cast.select("show_id", "cast", key("cast").alias("_ck")).filter(F.col("_ck") != UNKNOWN_KEY).join(
         titles.select("show_id", key("base_title").alias("_bk")), "show_id"
     )
-    # distinct (performer, base title) first: a partial, skew-tolerant aggregate
-    pairs = per_title.filter(F.col("_bk").isNotNull()).select("_ck", "_bk").distinct()
-    top = pairs.groupBy("_ck").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "_ck").limit(1).select("_ck")
-    names = per_title.join(F.broadcast(top), "_ck").groupBy("_ck").agg(F.min("cast").alias("cast"))
-    mine = per_title.join(F.broadcast(top), "_ck").select("_ck", "show_id", "_bk")
-    g = mine.join(genres.select("show_id", "genre"), "show_id")
-    per_genre = g.groupBy("_ck", key("genre").alias("_gk")).agg(
+    # one row per performer and base title first: a partial, skew-tolerant aggregate
+    pairs = per_title.groupBy("_ck", "_bk").agg(F.min("cast").alias("cast"))
+    top = (
+        pairs.groupBy("_ck").agg(F.count("_bk").alias("_n"), F.min("cast").alias("cast"))
+        .filter(F.col("_n") > 0).orderBy(F.desc("_n"), "_ck").limit(1).select("_ck", "cast")
+    )
+    mine = per_title.drop("cast").join(F.broadcast(top), "_ck")
+    per_genre = mine.join(genres.select("show_id", "genre"), "show_id").groupBy("cast", key("genre").alias("_gk")).agg(
         F.min("genre").alias("genre"), F.count_distinct("_bk").alias("no_of_movies")
     )
     # the ranking is over one performer's genres only: a bounded, small window
-    ranked = per_genre.withColumn("_r", F.dense_rank().over(Window.partitionBy("_ck").orderBy(F.desc("no_of_movies"))))
-    return ranked.filter(F.col("_r") <= k).join(names, "_ck").select("cast", "genre", "no_of_movies")
+    ranked = per_genre.withColumn("_r", F.dense_rank().over(Window.partitionBy("cast").orderBy(F.desc("no_of_movies"))))
+    return ranked.filter(F.col("_r") <= k).select("cast", "genre", "no_of_movies")
 
 
 def genre_yearly_trend(titles: DataFrame, genres: DataFrame) -> DataFrame:
@@ -323,38 +324,51 @@ def rating_by_type(titles: DataFrame) -> DataFrame:
     )
 
 
-def titles_per_value(bridge: DataFrame, value: str, out: str = "titles") -> DataFrame:
-    """Distinct titles per key of a bridge value, 'Unknown' included."""
-    return (
-        bridge.groupBy(key(value).alias("_k"))
-        .agg(F.min(value).alias(value), F.count_distinct("show_id").alias(out))
-        .select(value, out)
-    )
+def titles_per_value(bridge: DataFrame, value: str) -> DataFrame:
+    """Titles per key of a bridge value, 'Unknown' included.
+
+    A bridge holds a title and key once, so rows are counted, which combines
+    map-side and needs no sketch or distinct ids.
+    """
+    counts = bridge.groupBy(key(value).alias("_k")).agg(F.min(value).alias(value), F.count("*").alias("titles"))
+    return counts.select(value, "titles")
 
 
-def approx_titles_per_value(bridge: DataFrame, value: str, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct titles per bridge value, within a few percent.
+def title_cube(titles: DataFrame, countries: DataFrame, genres: DataFrame) -> DataFrame:
+    """Titles, movies and series at every level of country, genre, rating label and release year.
 
-    Every value gets a HyperLogLog++ sketch (fixed size, merged map-side),
-    so a value with billions of titles costs no more memory than a small
-    one. Below `exact_below` the sketch's absolute error of one or two
-    titles would be a large relative error, so those values are counted
-    exactly, from the distinct (value, title) pairs of the small values only.
+    Counts of titles can't be summed over countries or genres, as a title has
+    several. Each of the four choices of these two gets its own join, in which
+    a title occurs once per group; so rows are counted, never distinct ids.
     """
-    k = key(value).alias("_k")
-    pairs = bridge.select(k, value, "show_id")
-    est = pairs.groupBy("_k").agg(
-        F.min(value).alias(value), F.approx_count_distinct("show_id", rsd).alias("_est")
-    )
-    small = est.filter(F.col("_est") < exact_below).select("_k")
-    exact = (
-        pairs.join(small, "_k", "left_semi").select("_k", "show_id").distinct()
-        .groupBy("_k").agg(F.count("*").alias("_exact"))
-    )
-    return est.join(exact, "_k", "left").select(
-        value, F.coalesce("_exact", "_est").cast("double").alias("est_titles")
-    )
+    base = titles.select("show_id", "rating_cleaned", "release_year", key("type").alias("_type"))
+    values = {"country": countries, "genre": genres}
+    keys = {c: df.select("show_id", key(c).alias(c)) for c, df in values.items()}
+    out = None
+    for lists in ([], ["country"], ["genre"], ["country", "genre"]):
+        rows = base
+        for c in lists:
+            rows = rows.join(keys[c], "show_id", "left")
+        for c in values.keys() - set(lists):
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
+        # the two lists are always grouped by; the cube adds every choice of the other two
+        plain = ["rating_cleaned", "release_year"]
+        counts = rows.groupingSets(
+            [[F.col(x) for x in ["country", "genre", *some]] for some in ([], plain[:1], plain[1:], plain)],
+            "country", "genre", *plain,
+        ).agg(
+            F.concat_ws(",", F.lit(",".join(lists)) if lists else F.lit(None).cast("string"),
+                        *[F.when(F.grouping(c) == 0, F.lit(c)) for c in plain]).alias("level"),
+            F.count("*").alias("titles"),
+            F.count_if(F.col("_type") == MOVIE).alias("movies"),
+            F.count_if(F.col("_type") == TV_SHOW).alias("tv_shows"),
+        )
+        out = counts if out is None else out.unionByName(counts)
+    for c, df in values.items():
+        spelling = df.groupBy(key(c).alias(c)).agg(F.min(c).alias(f"_{c}"))
+        out = out.join(spelling, c, "left")
+    return out.select("level", F.col("_country").alias("country"), F.col("_genre").alias("genre"),
+                      "rating_cleaned", "release_year", "titles", "movies", "tv_shows")
 
 
 def top_directors_overall(titles: DataFrame, directors: DataFrame, k: int = 10) -> DataFrame:

@@ -14,39 +14,34 @@ def name_forms(directors: DataFrame, min_length: int = 6, column: str = "directo
     return forms.filter((F.col("name") != "unknown") & (F.length("name") >= min_length))
 
 
-def deletion_variants(name: str = "name") -> F.Column:
-    """The name itself and every string left after deleting one or two of its characters.
+def deletion_variants(name: str, deletions: int) -> F.Column:
+    """The name itself and every string left after deleting up to `deletions` (1 or 2) of its characters.
 
-    Two names within edit distance 2 always share such a variant: an
+    Two names within that edit distance always share such a variant: an
     optimal alignment deletes from each side its substituted characters plus
-    the characters the other side lacks, at most two per side, and leaves
-    equal strings. Built with SQL higher-order functions, so it runs in the
-    JVM.
+    the characters the other side lacks, and leaves equal strings. Built with
+    SQL higher-order functions, so it runs in the JVM.
     """
-    return F.expr(
-        f"""array_distinct(concat(
-              array({name}),
-              transform(sequence(1, length({name})),
-                        i -> concat(substring({name}, 1, i - 1), substring({name}, i + 1))),
-              flatten(transform(sequence(1, length({name}) - 1),
-                        i -> transform(sequence(i + 1, length({name})),
-                             j -> concat(substring({name}, 1, i - 1),
-                                         substring({name}, i + 1, j - i - 1),
-                                         substring({name}, j + 1)))))))"""
-    )
+    one = f"transform(sequence(1, length({name})), i -> concat(substring({name}, 1, i - 1), substring({name}, i + 1)))"
+    two = f"""flatten(transform(sequence(1, length({name}) - 1),
+                 i -> transform(sequence(i + 1, length({name})),
+                      j -> concat(substring({name}, 1, i - 1),
+                                  substring({name}, i + 1, j - i - 1),
+                                  substring({name}, j + 1)))))"""
+    return F.expr(f"array_distinct(concat(array({name}), {one if deletions == 1 else f'{one}, {two}'}))")
 
 
 def near_pairs(names: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Every unordered pair of names within `max_distance` edits (at most 2), exactly.
+    """Every unordered pair of names within `max_distance` edits (1 or 2), exactly.
 
-    Candidates come from an equi-join on shared deletion variants, never
-    from comparing all pairs; each candidate is then checked with Spark's
-    bounded `levenshtein`. A variant is shared only by names within four
-    edits of each other, so candidate groups stay near the true matches.
+    Candidates come from an equi-join on 64-bit hashes of shared deletion
+    variants, never from comparing all pairs; each candidate is then checked
+    with Spark's bounded `levenshtein`, which also removes hash collisions.
     """
-    if max_distance > 2:
-        raise ValueError("deletion variants cover edit distances up to 2")
-    keyed = names.select("name", F.explode(deletion_variants("name")).alias("variant"))
+    if max_distance not in (1, 2):
+        raise ValueError("deletion variants cover edit distances 1 and 2")
+    hashes = F.transform(deletion_variants("name", max_distance), lambda v: F.xxhash64(v))
+    keyed = names.select("name", F.explode(hashes).alias("variant"))
     a = keyed.select(F.col("name").alias("name_a"), "variant")
     b = keyed.select(F.col("name").alias("name_b"), "variant")
     pairs = a.join(b, "variant").filter(F.col("name_a") < F.col("name_b")).select("name_a", "name_b").distinct()
@@ -56,7 +51,7 @@ def near_pairs(names: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
     `edges` has columns (src, dst). Each round takes, for every node, the
@@ -70,7 +65,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     both = both.distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         around = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("_nl").alias("_nl"))
@@ -87,7 +82,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def name_clusters(pairs: DataFrame, max_distance: int = 1) -> DataFrame:

@@ -38,6 +38,9 @@ class BronzeState:
         return bool(self.store.bucket_paths(self.name))
 
     def read(self, buckets: set[int] | None = None, before_tag: str | None = None) -> DataFrame | None:
+        """The current rows of some buckets, or of all where the stored table has another bucket count."""
+        if self.store.bucket_count(self.name, before_tag) != self.buckets:
+            buckets = None
         paths = self.store.bucket_paths(self.name, buckets, before_tag)
         if not paths:
             return None
@@ -47,15 +50,24 @@ class BronzeState:
         """Buckets a batch falls in: at most `buckets` small integers reach the driver."""
         return {r[0] for r in batch.select(bucket_of(self.buckets)).distinct().collect()}
 
-    def merge(self, batch: DataFrame, tag: str) -> set[int]:
-        """Upsert a batch of delivered records; returns the buckets it rewrote."""
+    def merge(self, batch: DataFrame, tag: str) -> None:
+        """Upsert a batch of delivered records.
+
+        Where the stored table has another bucket count, all of it is dealt anew.
+        """
         rows = batch.select(*RECORD_COLUMNS)
         touched = self.touched(rows)
         if not touched or self.store.has_tag(self.name, tag):
-            return touched
-        old = self.read(touched, before_tag=tag)
-        merged = merge_current(old, rows) if old is not None else current_rows(rows)
+            return
+        old = self.read(touched)
+        whole = self.store.bucket_count(self.name) != self.buckets
+        self._write(merge_current(old, rows) if old is not None else current_rows(rows), whole, tag)
+
+    def replace(self, feed: DataFrame, tag: str) -> None:
+        """Put the current rows of `feed` in place of the whole table."""
+        self._write(current_rows(feed), True, tag)
+
+    def _write(self, current: DataFrame, whole: bool, tag: str) -> None:
         # cluster rows by bucket, so that small buckets are one file each and large ones are split over tasks
-        out = merged.withColumn(BUCKET, bucket_of(self.buckets)).hint("rebalance", BUCKET)
-        self.store.write_buckets(out, self.name, tag)
-        return touched
+        out = current.withColumn(BUCKET, bucket_of(self.buckets)).hint("rebalance", BUCKET)
+        self.store.write_buckets(out, self.name, self.buckets, whole, tag)

@@ -9,13 +9,14 @@ for that tag and writes only the rest. Running twice gives the same tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics, views
 from marquee.operators.bronze import current_rows
-from marquee.plans.bronze_state import BronzeState
+from marquee.plans.bronze_state import DEFAULT_BUCKETS, BronzeState
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
 from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
@@ -28,10 +29,10 @@ def _digest(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
 
 
-def file_states(feed: DataFrame) -> DataFrame:
-    """Rows (source_file, rows, checksum): what each delivered file holds, whatever the order of its rows."""
-    checksum = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(38,0)")).cast("string")
-    return feed.groupBy("source_file").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+def file_states(rows: DataFrame, name: str = "source_file") -> DataFrame:
+    """Rows (file name, rows, checksum): what each file holds, whatever the order of its rows."""
+    checksum = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")).cast("string")
+    return rows.groupBy(name).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
 def content_tag(*frames: DataFrame) -> str:
@@ -45,31 +46,44 @@ def content_tag(*frames: DataFrame) -> str:
 
 # -- bronze ------------------------------------------------------------------------------
 
-def merge_deliveries(feed: DataFrame, store: TableStore) -> DataFrame:
+def merge_deliveries(feed: DataFrame, store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert delivered records into the bronze table, keyed on show_id.
 
     Bronze is kept as hash buckets of ids (`BronzeState`): records are merged
     only into the buckets they fall in. Row count and checksum of each merged
-    file are recorded with the same tag, and only a file that holds exactly
-    what was merged before is passed over; one that arrives in parts is merged
-    part by part. Latest-wins merging is order-free and idempotent, so any
-    order or batches give the same table, and a restart after a stop neither
-    loses nor repeats a record.
+    file are recorded afterwards, and only a file that holds exactly what was
+    merged before is passed over; one that arrives in parts is merged part by
+    part. Latest-wins merging is order-free and idempotent, so any order or
+    batches give the same table, and what a stop left unrecorded is merged
+    again without harm.
     """
-    state = BronzeState(store, BRONZE)
-    files = file_states(feed)
+    state = BronzeState(store, BRONZE, buckets)
+    files = file_states(feed.select(*RECORD_COLUMNS))
     if store.has(MERGED_FILES):
         files = files.join(store.read(MERGED_FILES), ["source_file", "rows", "checksum"], "left_anti")
     if not files.isEmpty():
-        tag = content_tag(files)
-        state.merge(feed.join(files.select("source_file"), "source_file", "left_semi"), tag)
-        store.write(files, MERGED_FILES, "append", tag)
+        state.merge(feed.join(files.select("source_file"), "source_file", "left_semi"), uuid.uuid4().hex)
+        store.write(files, MERGED_FILES, "append")
     current = state.read()
     if current is None:
         raise ValueError("no delivered records to merge")
     return current
 
 
+def follow_deliveries(feed: DataFrame, store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Keep the bronze table equal to all of `feed`, merging only the files that are new.
+
+    Where a file merged earlier has changed or gone, the table is built anew.
+    """
+    files = file_states(feed.select(*RECORD_COLUMNS))
+    if store.has(MERGED_FILES):
+        merged = store.read(MERGED_FILES)
+        if not merged.join(files, ["source_file", "rows", "checksum"], "left_anti").isEmpty():
+            BronzeState(store, BRONZE, buckets).replace(feed, uuid.uuid4().hex)
+            store.write(files, MERGED_FILES, "overwrite")
+    return merge_deliveries(feed, store, buckets)
+
+
 def snapshot_diff(feed: DataFrame, t1: str, t2: str) -> DataFrame:
     """Ids added or changed between the catalog as loaded at two times (t1 < t2).
 
@@ -165,14 +179,16 @@ def gold_views(model: StoredSilver) -> dict[str, DataFrame]:
 def publish_gold(spark: SparkSession, silver: TableStore) -> DataFrame:
     """Publish the wide and summary views by name over the stored silver tables.
 
-    The views are replaced by name (`createOrReplaceTempView`), read the
-    stored tables, and stay lazy: a dashboard query over them runs against
-    the current silver tables. Returns one row per view with its row count.
+    The views are replaced by name, read the stored tables, and stay lazy: a
+    dashboard query over them runs against the current silver tables. Other
+    sessions of the application read them as `global_temp.wide` and
+    `global_temp.summary`. Returns one row per view with its row count.
     """
     model = StoredSilver(silver, PUBLISHED_AS_MODEL)
     counts = []
     for name, df in gold_views(model).items():
         df.createOrReplaceTempView(name)
+        df.createOrReplaceGlobalTempView(name)
         counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 

@@ -45,10 +45,6 @@ class SilverModel:
     junk: DataFrame
     aliases: DataFrame
 
-    @classmethod
-    def from_inputs(cls, inputs: CatalogInputs) -> "SilverModel":
-        return cls(current=current_rows(inputs.feed), junk=inputs.junk, aliases=inputs.aliases)
-
     @cached_property
     def eligible(self) -> DataFrame:
         return clean.eligible_rows(self.current, self.junk)
@@ -103,10 +99,6 @@ class SilverModel:
 
 
 
-def build_silver(inputs: CatalogInputs) -> SilverModel:
-    return SilverModel.from_inputs(inputs)
-
-
 class StoredSilver:
     """A silver model whose tables are read from a `TableStore` when first used.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 FULL = "full"
 APPEND = "append"
 BUCKETS = "buckets"
+WHOLE = "whole"
 BUCKET = "_bucket"
 
 
@@ -127,19 +128,22 @@ class TableStore:
 
     # -- bucketed tables: a write replaces only the buckets it holds ------------
 
-    def write_buckets(self, df: DataFrame, name: str, tag: str | None = None) -> str:
+    def write_buckets(self, df: DataFrame, name: str, count: int, whole: bool, tag: str) -> None:
         """Write rows carrying a `_bucket` column as a new version of just those buckets.
 
-        Readers take, for every bucket, its newest committed version, so a
-        merge touching a few buckets rewrites those and nothing else.
+        `count` is the number of buckets that ids are dealt to; it is stored
+        with the version. A `whole` write replaces the entire table; any other
+        only the buckets it holds. A tag that is committed isn't written again.
         """
-        if tag is not None:
-            done = [v for v in self.committed_versions(name) if f"-{tag}-" in v]
-            if done:
-                return done[-1]
-        version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}-{BUCKETS}"
+        if self.has_tag(name, tag):
+            return
+        version = f"{time.time_ns():020d}-{tag}-{count}{WHOLE if whole else ''}{BUCKETS}"
         df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self._table_dir(name)}/{version}")
-        return version
+
+    def bucket_count(self, name: str, before_tag: str | None = None) -> int | None:
+        """The number of buckets the stored table is dealt to; None if there is no table."""
+        versions = self.committed_versions(name, before_tag)
+        return int(versions[-1].rsplit("-", 1)[1].removesuffix(BUCKETS).removesuffix(WHOLE)) if versions else None
 
     def bucket_paths(self, name: str, buckets: set[int] | None = None, before_tag: str | None = None) -> list[str]:
         """Folder of the newest committed version of each bucket.
@@ -149,9 +153,9 @@ class TableStore:
         """
         newest: dict[str, str] = {}
         base = self._table_dir(name)
-        for v in self.committed_versions(name):
-            if before_tag is not None and f"-{before_tag}-" in v:
-                break
+        for v in self.committed_versions(name, before_tag):
+            if v.endswith(WHOLE + BUCKETS):
+                newest.clear()
             for d in list_dirs(self.spark, f"{base}/{v}"):
                 if d.startswith(f"{BUCKET}=") and (buckets is None or int(d.split("=", 1)[1]) in buckets):
                     newest[d] = f"{base}/{v}/{d}"

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from marquee.sources.tables import CATALOG_COLUMNS
+
 SILVER_MODEL = (Path(__file__).with_name("silver_model.sql")).read_text()
 
 
@@ -491,7 +493,71 @@ SELECT show_id, change, changed_columns FROM (
 WHERE change = 'added' OR len(changed_columns) > 0
 """
 
+_RECORDS = "(SELECT DISTINCT * FROM title_feed)"
+
+CATALOG_GROWTH_BY_FILE = f"""
+SELECT f.source_file,
+       count(s.show_id) FILTER (WHERE before IS NULL) AS titles_added,
+       count(s.show_id) FILTER (WHERE before IS NOT NULL AND record <> before) AS titles_changed,
+       count(s.show_id) FILTER (WHERE before IS NOT NULL AND record = before) AS titles_unchanged
+FROM (SELECT DISTINCT source_file FROM title_feed) f
+LEFT JOIN (
+    SELECT *, lag(record) OVER (PARTITION BY show_id ORDER BY ingested_at, source_file, line_no) AS before
+    FROM (SELECT show_id, source_file, line_no, ingested_at,
+                 to_json([{', '.join(f'CAST("{c}" AS VARCHAR)' for c in CATALOG_COLUMNS)}])::VARCHAR AS record
+          FROM {_RECORDS} WHERE show_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY show_id, source_file ORDER BY ingested_at DESC, line_no DESC) = 1)
+) s USING (source_file)
+GROUP BY f.source_file
+"""
+
+DELIVERY_QUALITY_REPORT = f"""
+SELECT source_file, count(*) AS records,
+       count(*) FILTER (WHERE show_id IS NULL OR title IS NULL OR type IS NULL) AS missing_keys,
+       count(*) FILTER (WHERE {_k('director')} IN (SELECT {_k('director_value')} FROM junk_directors)) AS junk_directors,
+       count(*) FILTER (WHERE rating IS NOT NULL AND {_k('rating')} NOT IN (
+           'all', 'g', 'all_ages', 'tv-y', 'tv-g', '7+', 'tv-y7', 'pg-13', 'tv-pg', 'tv-14', '13+', '16+', '16', 'ages_16_',
+           'r', 'tv-ma', '18+', 'ages_18_', 'nc-17', 'pg', 'nr', 'tv-nr', 'unrated', 'not_rate')) AS unknown_ratings,
+       count(*) FILTER (WHERE duration IS NOT NULL AND NOT contains(lower(duration), 'season')
+                          AND NOT regexp_full_match(split_part(duration, ' ', 1), '[0-9]+')) AS unread_durations,
+       count(*) FILTER (WHERE date_added IS NOT NULL AND try_strptime(trim(date_added), ['%B %d, %Y', '%Y-%m-%d']) IS NULL)
+           AS unread_dates
+FROM {_RECORDS}
+GROUP BY source_file
+"""
+
+DELIVERY_LINEAGE = f"""
+SELECT r.source_file, r.line_no, r.show_id, r.copies, fate,
+       CASE WHEN fate IN ('title', 'merged') THEN m.canonical_show_id END AS canonical_show_id
+FROM (SELECT *, CASE
+          WHEN (source_file, line_no) NOT IN (SELECT (source_file, line_no) FROM current_rows) THEN 'superseded'
+          WHEN show_id IS NULL THEN 'no_id'
+          WHEN director IS NOT NULL AND {_k('director')} IN (SELECT {_k('director_value')} FROM junk_directors) THEN 'junk'
+          WHEN show_id IN (SELECT show_id FROM silver_titles) THEN 'title' ELSE 'merged' END AS fate
+      FROM (SELECT source_file, line_no, any_value(show_id) AS show_id, any_value(director) AS director, count(*) AS copies
+            FROM title_feed GROUP BY ALL)) r
+LEFT JOIN mapped m ON r.show_id = m.original_show_id
+"""
+
+DASHBOARD_CUBE = f"""
+SELECT concat_ws(',', CASE WHEN grouping(ck) = 0 THEN 'country' END, CASE WHEN grouping(gk) = 0 THEN 'genre' END,
+                 CASE WHEN grouping(rating_cleaned) = 0 THEN 'rating_cleaned' END,
+                 CASE WHEN grouping(release_year) = 0 THEN 'release_year' END) AS level,
+       (SELECT min(country) FROM countries x WHERE {_k('x.country')} = ck) AS country,
+       (SELECT min(genre) FROM genre_bridge x WHERE {_k('x.genre')} = gk) AS genre,
+       rating_cleaned, release_year, count(DISTINCT show_id) AS titles,
+       count(DISTINCT show_id) FILTER (WHERE tk = 'movie') AS movies,
+       count(DISTINCT show_id) FILTER (WHERE tk = 'tv show') AS tv_shows
+FROM (SELECT t.show_id, {_k('t.type')} AS tk, t.rating_cleaned, t.release_year, {_k('c.country')} AS ck, {_k('g.genre')} AS gk
+      FROM silver_titles t LEFT JOIN countries c USING (show_id) LEFT JOIN genre_bridge g USING (show_id))
+GROUP BY CUBE (ck, gk, rating_cleaned, release_year)
+"""
+
 REPORTS = {
+    "catalog_growth_by_file": CATALOG_GROWTH_BY_FILE,
+    "delivery_quality_report": DELIVERY_QUALITY_REPORT,
+    "delivery_lineage": DELIVERY_LINEAGE,
+    "dashboard_cube": DASHBOARD_CUBE,
     "rating_mix_by_country": RATING_MIX_BY_COUNTRY,
     "silver_titles": SILVER_TITLES,
     "id_crosswalk": ID_CROSSWALK,

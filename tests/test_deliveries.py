@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.bridges import validate_aliases
-from marquee.plans import pipeline
+from marquee.operators.bronze import current_rows
+from marquee.plans import pipeline, uploads
 from marquee.plans.store import TableStore
 from marquee.sources.csv_records import parse_records
 from marquee.sources.tables import read_table
@@ -43,3 +44,42 @@ def test_stream_reads_a_folder_of_part_files(spark, data_dir, scratch):
         read_table(spark, f"{data_dir}/sf0.001", name).write.parquet(f"{scratch}/{name}.parquet")
     expected = pipeline.merge_deliveries(feed, TableStore(spark, f"{scratch}/store"))
     assert jobs.stream_bronze_ingest(spark, scratch).count() == expected.count()
+
+
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_another_bucket_count_keeps_every_row_once(spark, data_dir, scratch):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
+    store = TableStore(spark, scratch)
+    pipeline.merge_deliveries(feed.where("line_no > 1"), store, buckets=6)
+    for buckets in (4, 8):
+        merged = pipeline.merge_deliveries(feed.where(f"line_no <= {buckets}"), store, buckets=buckets)
+        assert _same(merged, current_rows(feed))
+
+
+def test_bronze_follows_new_changed_and_removed_files(spark, data_dir, scratch):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
+    names = sorted(r[0] for r in feed.select("source_file").distinct().collect())
+    store = TableStore(spark, scratch)
+    first, rest = feed.where(F.col("source_file") == names[0]), feed.where(F.col("source_file") != names[0])
+    for state in (first, feed, rest, feed, first.withColumn("rating", F.lit("R"))):
+        assert _same(pipeline.follow_deliveries(state, store, buckets=4), current_rows(state))
+
+
+def test_uploads_after_a_stop_load_each_row_once(spark, scratch):
+    # made-up uploads; the first load stops before it records its file
+    schema = "file_name string, record_no long, record string"
+    a, b = ("a", 1, "s1,Movie,T,,,,,2020,,,,"), ("b", 1, "s2,Movie,T,,,,,2020,,,,")
+    store = TableStore(spark, scratch)
+    store.write(parse_records(spark.createDataFrame([a], schema)).valid, uploads.BRONZE)
+    loaded = uploads.load_uploads(spark.createDataFrame([a, b], schema), store)
+    assert sorted(r.show_id for r in loaded.valid.collect()) == ["s1", "s2"]
+    changed = uploads.load_uploads(spark.createDataFrame([("a", 1, "s1,too,few"), b], schema), store)
+    assert [r.show_id for r in changed.valid.collect()] == ["s2"] and changed.quarantine.count() == 1
+
+
+def test_gold_views_are_read_by_other_sessions(spark, data_dir):
+    counts = dict(tuple(r) for r in jobs.gold_publish(spark, f"{data_dir}/sf0.001").collect())
+    assert spark.newSession().table("global_temp.summary").count() == counts["summary"]
