@@ -21,10 +21,11 @@ from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
 from marquee.plans import incremental, pipeline
 from marquee.plans.bronze_state import DEFAULT_BUCKETS
-from marquee.plans.store import TableStore
+from marquee.plans.arrivals import lasting_root
+from marquee.plans.store import TableStore, input_fingerprint
 from marquee.plans.uploads import load_uploads
 from marquee.session import ensure_checkpoint_dir, work_dir
-from marquee.sources.tables import load_catalog, read_table
+from marquee.sources.tables import load_catalog, read_table, table_path
 
 
 def _model(spark: SparkSession, base_dir: str) -> StoredSilver:
@@ -426,7 +427,21 @@ def director_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- jobs that write tables ----------------------------------------------------------
 
 def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
-    return TableStore(spark, work_dir(spark, job, base_dir, pipeline.inputs_tag(spark, base_dir)))
+    return TableStore(spark, work_dir(spark, job, base_dir))
+
+
+def _arrivals(spark: SparkSession, base_dir: str, job: str, files_per_batch: int | None,
+              *lookups: str) -> tuple[DataFrame, TableStore, str]:
+    """The delivered files as a stream, with the job's tables and checkpoint, which outlive new deliveries.
+
+    Another version of the lookup tables gets tables of its own.
+    """
+    feed = read_table(spark, base_dir, "title_feed")
+    rules = [input_fingerprint(spark, [table_path(base_dir, n) for n in lookups])] if lookups else []
+    root = lasting_root(spark, work_dir(spark, job, base_dir, *rules), table_path(base_dir, "title_feed"))
+    # the pattern matches a single file as well as a folder of part files
+    stream = ingest.delivery_stream(spark, f"{base_dir}/title_feed.parque[t]", feed.schema, files_per_batch)
+    return stream, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
 
 
 def bronze_reload_merge(spark: SparkSession, base_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -467,22 +482,18 @@ def catalog_refresh(spark: SparkSession, base_dir: str, mode: str = "overwrite")
 
 
 def incremental_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver titles kept current file by file; equal to a build over all files."""
-    store = _catalog_store(spark, base_dir, "incremental")
-    return incremental.refresh_files(load_catalog(spark, base_dir), store).titles
+    """Silver titles kept current as files arrive; equal to a build over all files."""
+    stream, store, checkpoint = _arrivals(spark, base_dir, "incremental", None, "junk_directors", "director_aliases")
+    return incremental.refresh(stream, load_catalog(spark, base_dir), store, checkpoint).titles
 
 
 # -- streaming ------------------------------------------------------------------------------
 
-def _stream_store(spark: SparkSession, base_dir: str) -> TableStore:
-    """Run the delivery stream over `title_feed` to the end; return its store."""
-    root = work_dir(spark, "stream", base_dir, pipeline.inputs_tag(spark, base_dir))
-    store = TableStore(spark, f"{root}/tables")
-    schema = read_table(spark, base_dir, "title_feed").schema
-    return ingest.ingest_available(
-        # the pattern matches a single file as well as a folder of part files
-        spark, f"{base_dir}/title_feed.parque[t]", schema, store, f"{root}/checkpoint", files_per_batch=1
-    )
+def _stream_store(spark: SparkSession, base_dir: str, files_per_batch: int = 500) -> TableStore:
+    """Run the delivery stream over the part files of `title_feed` that are new; return its store."""
+    stream, store, checkpoint = _arrivals(spark, base_dir, "stream", files_per_batch)
+    ingest.start_ingest(stream, store, checkpoint).awaitTermination()
+    return store
 
 
 def stream_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,0 +1,35 @@
+"""State of jobs that take in deliveries as they arrive, and go on from there the next time."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from marquee.plans.store import TableStore
+
+TAKEN = "taken_files"
+
+
+def lasting_root(spark: SparkSession, root: str, path: str) -> str:
+    """The folder below `root` for the state of a job that reads the part files at `path`.
+
+    It stays the same while part files are only added, so that the job takes in
+    just these. Once a part file seen before has changed or gone, what was made
+    of it can't be taken back, and a fresh folder lets the job start again. Only
+    file names, sizes and times are read, as a table of one row per file.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    ledger = TableStore(spark, root)
+    if ledger.has(TAKEN):
+        taken = ledger.read(TAKEN)
+        if taken.join(files, files.columns, "left_anti").isEmpty():
+            state = taken.select("state").first()[0]
+            new = files.join(taken, files.columns, "left_anti")
+            if not new.isEmpty():
+                ledger.write(new.withColumn("state", F.lit(state)), TAKEN, "append")
+            return f"{root}/{state}"
+    state = uuid.uuid4().hex[:12]
+    ledger.write(files.withColumn("state", F.lit(state)), TAKEN)
+    return f"{root}/{state}"

@@ -20,15 +20,13 @@ restart resumes with the first batch not yet committed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
 from marquee.operators import bridges, clean
 from marquee.plans.bronze_state import BronzeState
-from marquee.plans.silver import LIST_COLUMNS, MODEL_TABLES, SilverModel, StoredSilver
+from marquee.plans.silver import DERIVED_TABLES, LIST_COLUMNS, SilverModel, StoredSilver
 from marquee.plans.store import TableStore
 from marquee.sources.tables import RECORD_COLUMNS, CatalogInputs
 
@@ -64,12 +62,12 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     before = state.read(touched, before_tag=tag)
     state.merge(rows, tag)
     bronze = state.read()
-    if store.has_tag(MODEL_TABLES[-1], tag):
+    if store.has_tag(DERIVED_TABLES[-1], tag):
         # the last table of this batch is committed: the batch is done
         return StoredSilver(store)
-    if not all(store.has(n, before_tag=tag) for n in MODEL_TABLES[1:]):
+    if not all(store.has(n, before_tag=tag) for n in DERIVED_TABLES):
         model = SilverModel(current=bronze, junk=inputs.junk, aliases=inputs.aliases)
-        for name in MODEL_TABLES[1:]:
+        for name in DERIVED_TABLES:
             model.__dict__[name] = store.put(getattr(model, name), name, "overwrite", tag)
         return StoredSilver(store)
     old = StoredSilver(store, before_tag=tag)
@@ -135,14 +133,17 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     return StoredSilver(store)
 
 
-def refresh_files(inputs: CatalogInputs, store: TableStore, files: list[str] | None = None) -> StoredSilver:
-    """Apply the delivered files one batch each, in name order (their arrival order)."""
-    feed = inputs.feed
-    names = files or sorted(r["source_file"] for r in feed.select("source_file").distinct().collect())
-    model = None
-    for name in names:
-        tag = hashlib.sha1(f"file\x00{name}".encode()).hexdigest()[:16]
-        model = apply_batch(feed.filter(F.col("source_file") == name), inputs, store, tag)
-    if model is None:
-        raise ValueError("no delivered files")
-    return model
+def refresh(stream: DataFrame, inputs: CatalogInputs, store: TableStore, checkpoint: str) -> StoredSilver:
+    """Apply the delivered files that are new to `stream` and return the model.
+
+    The checkpoint records which files went into which batch. After a stop the
+    same batch is applied again under the same tag, and its committed tables
+    are kept.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, inputs, store, f"batch{batch_id:012d}")
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return StoredSilver(store)

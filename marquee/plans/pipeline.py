@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.operators import analytics, views
 from marquee.operators.bronze import current_rows
 from marquee.plans.bronze_state import DEFAULT_BUCKETS, BronzeState
-from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
+from marquee.plans.silver import DERIVED_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
 from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
 
@@ -158,7 +158,7 @@ ANSWERS = {
 def build_model(current: DataFrame, inputs: CatalogInputs, store: TableStore, tag: str) -> StoredSilver:
     """Write the silver model's tables from stored current rows, each once per tag."""
     model = SilverModel(current=current, junk=inputs.junk, aliases=inputs.aliases)
-    for name in MODEL_TABLES[1:]:
+    for name in DERIVED_TABLES:
         model.__dict__[name] = store.put(getattr(model, name), name, "overwrite", tag)
     stored = StoredSilver(store)
     stored.__dict__["current"] = current
@@ -185,11 +185,11 @@ def publish_gold(spark: SparkSession, silver: TableStore) -> DataFrame:
     `global_temp.summary`. Returns one row per view with its row count.
     """
     model = StoredSilver(silver, PUBLISHED_AS_MODEL)
-    counts = []
     for name, df in gold_views(model).items():
         df.createOrReplaceTempView(name)
         df.createOrReplaceGlobalTempView(name)
-        counts.append((name, spark.table(name).count()))
+    wide = views.wide_row_count(model.titles, model.directors, model.cast, model.countries, model.genres)
+    counts = [("wide", wide.first()[0]), ("summary", model.titles.count())]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
@@ -202,7 +202,7 @@ def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStor
     or a restart after a stop at any point, writes nothing twice.
     """
     tag = tag or _digest("refresh", mode, content_tag(inputs.feed, inputs.junk, inputs.aliases))
-    bronze = merge_deliveries(inputs.feed, store)
+    bronze = follow_deliveries(inputs.feed, store)
     model = build_model(bronze, inputs, store, tag)
     # stop before publishing anything built on a model that breaks an invariant
     gold = gold_views(model)

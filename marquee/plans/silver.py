@@ -22,11 +22,11 @@ from marquee.sources.tables import CatalogInputs, load_catalog, table_path
 
 LIST_COLUMNS = ["director", "cast", "country", "listed_in"]
 
-# Stored tables of the model, in the order they are built.
+# Stored tables of the model, in the order they are built; faulty alias rules stop a build before it writes anything.
 MODEL_TABLES = [
+    "alias_rules",
     "current",
     "survivors",
-    "alias_rules",
     "mapped",
     "directors",
     "countries_split",
@@ -35,6 +35,8 @@ MODEL_TABLES = [
     "cast",
     "countries",
 ]
+# Those made from the current rows.
+DERIVED_TABLES = [name for name in MODEL_TABLES if name != "current"]
 
 
 @dataclass
@@ -147,12 +149,8 @@ def build_stored(store: TableStore, inputs: CatalogInputs) -> StoredSilver:
     stopped part-way is finished by the next call without redoing its
     committed tables.
     """
-    model = SilverModel(
-        current=store.read("current") if store.has("current") else store.put(current_rows(inputs.feed), "current"),
-        junk=inputs.junk,
-        aliases=inputs.aliases,
-    )
-    for name in MODEL_TABLES[1:]:
+    model = SilverModel(current=current_rows(inputs.feed), junk=inputs.junk, aliases=inputs.aliases)
+    for name in MODEL_TABLES:
         model.__dict__[name] = store.read(name) if store.has(name) else store.put(getattr(model, name), name)
     return StoredSilver(store)
 

@@ -107,13 +107,15 @@ class TableStore:
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> str:
         """Write `df` as a new version: a full replacement, or rows appended to it.
 
-        With a `tag`, the write is done once: if a committed version with the
-        same tag exists (a rerun after a stop), nothing is written again.
+        With a `tag`, the write is done once: nothing is written again where the
+        newest version has the same tag (a rerun after a stop), or where rows
+        with this tag have been appended before.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
         if tag is not None:
-            done = [v for v in self.committed_versions(name) if f"-{tag}-" in v]
+            versions = self.committed_versions(name)
+            done = [v for v in (versions if mode == "append" else versions[-1:]) if f"-{tag}-" in v]
             if done:
                 return done[-1]
         kind = FULL if mode == "overwrite" or not self.has(name) else APPEND

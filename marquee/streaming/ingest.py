@@ -34,10 +34,13 @@ GENRE_YEAR = "stream_genre_year_counts"
 RATING_TYPE = "stream_rating_by_type"
 
 
-def delivery_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1,
+def delivery_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1,
                     pattern: str | None = None) -> DataFrame:
-    """Delivered record files in `folder` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Delivered record files in `folder` as a stream, oldest files first; without a limit, all new files are one batch."""
+    # by default, files over a week older than the newest one are passed over
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)

@@ -9,9 +9,11 @@ from marquee import jobs
 from marquee.operators.bridges import validate_aliases
 from marquee.operators.bronze import current_rows
 from marquee.plans import pipeline, uploads
+from marquee.plans.silver import SilverModel
 from marquee.plans.store import TableStore
 from marquee.sources.csv_records import parse_records
 from marquee.sources.tables import read_table
+from marquee.streaming import ingest
 
 
 def test_a_file_in_two_parts_is_merged_whole(spark, data_dir, scratch):
@@ -83,3 +85,22 @@ def test_uploads_after_a_stop_load_each_row_once(spark, scratch):
 def test_gold_views_are_read_by_other_sessions(spark, data_dir):
     counts = dict(tuple(r) for r in jobs.gold_publish(spark, f"{data_dir}/sf0.001").collect())
     assert spark.newSession().table("global_temp.summary").count() == counts["summary"]
+
+
+def test_new_part_files_continue_earlier_work_and_changed_ones_restart_it(spark, data_dir, scratch):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
+    for name in ("director_aliases", "junk_directors"):
+        read_table(spark, f"{data_dir}/sf0.001", name).write.parquet(f"{scratch}/{name}.parquet")
+
+    def deliver(rows, mode):
+        rows.coalesce(1).write.mode(mode).parquet(f"{scratch}/title_feed.parquet")
+        current = current_rows(rows if mode == "overwrite" else feed)
+        assert _same(jobs.stream_bronze_ingest(spark, scratch), current)
+        model = SilverModel(current, *[read_table(spark, scratch, n) for n in ("junk_directors", "director_aliases")])
+        assert _same(jobs.incremental_silver_refresh(spark, scratch), model.titles)
+        assert _same(jobs.stream_rating_by_type(spark, scratch), ingest.rating_type_counts(current))
+        return jobs._arrivals(spark, scratch, "stream", 1)[2]
+
+    first = deliver(feed.where("line_no % 3 > 0"), "overwrite")
+    assert deliver(feed.where("line_no % 3 = 0"), "append") == first
+    assert deliver(feed.where("line_no % 2 = 0"), "overwrite") != first

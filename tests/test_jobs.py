@@ -161,26 +161,27 @@ def _same(a, b):
 
 def test_incremental_refresh_equals_full_build(spark, sf001, scratch):
     from marquee.plans import incremental
-    from marquee.plans.silver import MODEL_TABLES, build_stored
+    from marquee.plans.silver import DERIVED_TABLES, build_stored
     from marquee.sources.tables import load_catalog
 
     inputs = load_catalog(spark, sf001)
     files = sorted(r[0] for r in inputs.feed.select("source_file").distinct().collect())
     store = TableStore(spark, os.path.join(scratch, "incremental"))
-    got = incremental.refresh_files(inputs, store, list(reversed(files)))
+    for name in reversed(files):
+        got = incremental.apply_batch(inputs.feed.where(F.col("source_file") == name), inputs, store, f"of{files.index(name)}")
     full = build_stored(TableStore(spark, os.path.join(scratch, "full")), inputs)
-    for name in MODEL_TABLES[1:]:
+    for name in DERIVED_TABLES:
         assert _same(getattr(got, name), getattr(full, name)), name
 
 
 def test_refresh_twice_writes_nothing_new(spark, data_dir, scratch):
-    from marquee.plans.silver import MODEL_TABLES
+    from marquee.plans.silver import DERIVED_TABLES
     from marquee.sources.tables import load_catalog
 
     inputs = load_catalog(spark, os.path.join(data_dir, "sf0.001"))
     store = TableStore(spark, os.path.join(scratch, "refresh"))
     first = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
-    versions = {n: store.committed_versions(n) for n in ["silver_titles", "rating_by_type", *MODEL_TABLES[1:]]}
+    versions = {n: store.committed_versions(n) for n in ["silver_titles", "rating_by_type", *DERIVED_TABLES]}
     second = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
     assert first == second and len(first) == 21
     assert versions == {n: store.committed_versions(n) for n in versions}
