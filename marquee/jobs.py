@@ -19,7 +19,7 @@ from marquee.operators import analytics, audit, bridges, clean, deliveries, fuzz
 from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
-from marquee.plans import incremental, pipeline
+from marquee.plans import incremental, pipeline, star
 from marquee.plans.bronze_state import DEFAULT_BUCKETS
 from marquee.plans.arrivals import lasting_root
 from marquee.plans.store import TableStore, input_fingerprint
@@ -417,6 +417,11 @@ def fuzzy_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuzzy.near_pairs(fuzzy.name_forms(_model(spark, base_dir).directors), 2)
 
 
+def director_alias_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alias rules proposed from near director names, with title counts, for curators to accept or reject."""
+    return fuzzy.alias_suggestions(_model(spark, base_dir).directors, fuzzy_alias_candidates(spark, base_dir))
+
+
 def director_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Director names linked transitively by one-edit differences."""
     ensure_checkpoint_dir(spark)
@@ -456,6 +461,26 @@ def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-01
     return pipeline.snapshot_diff(read_table(spark, base_dir, "title_feed"), t1, t2)
 
 
+def title_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each catalog id with its period of validity, stored as a table."""
+    versions = deliveries.title_versions(read_table(spark, base_dir, "title_feed"))
+    return _catalog_store(spark, base_dir, "catalog").put(versions, "title_history", tag=pipeline.inputs_tag(spark, base_dir))
+
+
+def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write dimensions with lasting ids and their links to titles; return all links with names."""
+    store = _catalog_store(spark, base_dir, "star")
+    return star.build_star(_model(spark, base_dir), store, pipeline.inputs_tag(spark, base_dir))
+
+
+def upload_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load uploaded files that are new, rebuild silver with them and publish the summary of all titles."""
+    tag = pipeline.inputs_tag(spark, base_dir, "csv_records")
+    uploads = csv_bronze_load(spark, base_dir)
+    store = _catalog_store(spark, base_dir, "catalog_with_uploads")
+    return pipeline.refresh_with_uploads(_current(spark, base_dir), uploads, load_catalog(spark, base_dir), store, tag)
+
+
 def silver_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the six silver tables; return the titles table."""
     store = _catalog_store(spark, base_dir, "catalog")

@@ -36,6 +36,26 @@ def growth_by_file(feed: DataFrame) -> DataFrame:
     )
 
 
+def title_versions(feed: DataFrame) -> DataFrame:
+    """Every version of each catalog id with the period it was valid.
+
+    A record that changes none of the catalog columns is no new version, and so
+    is a copy of a record; a value that comes back after a change is one. Late
+    deliveries take their place by load time.
+    """
+    by_time = Window.partitionBy("show_id").orderBy("ingested_at", "source_file", "line_no")
+    record = F.struct(*CATALOG_COLUMNS)
+    records = feed.where(F.col("show_id").isNotNull()).withColumn("changed", ~record.eqNullSafe(F.lag(record).over(by_time)))
+    following = F.lead("ingested_at").over(by_time)
+    return records.where("changed").select(
+        *CATALOG_COLUMNS,
+        F.row_number().over(by_time).cast("long").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        following.alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 def _with_junk_mark(rows: DataFrame, junk: DataFrame) -> DataFrame:
     deny = junk.select(key("director_value").alias("_deny")).distinct()
     return rows.join(deny, key(rows["director"]) == deny["_deny"], "left").withColumn("is_junk", F.col("_deny").isNotNull())

@@ -94,3 +94,35 @@ def name_clusters(pairs: DataFrame, max_distance: int = 1) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("name"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def alias_suggestions(directors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Proposed alias rules from pairs of near names: the name with fewer titles becomes an alias of the other.
+
+    Of equally frequent names the smaller is the target. There is one rule per
+    lower-cased spelling of the alias; the target is given in its commonest
+    exact spelling.
+    """
+    named = directors.select("show_id", collapse_spaces_lower("director_cleaned").alias("name"), "director_cleaned")
+    spellings = named.groupBy("name", "director_cleaned").agg(F.count_distinct("show_id").alias("n"))
+    shown = spellings.groupBy("name").agg(
+        F.min(F.struct(-F.col("n"), "director_cleaned")).getField("director_cleaned").alias("shown"),
+        F.collect_set(F.lower("director_cleaned")).alias("spellings"),
+    )
+    names = named.groupBy("name").agg(F.count_distinct("show_id").alias("titles")).join(shown, "name")
+    a, b = (names.select(F.col("name").alias(f"name_{s}"), F.struct("titles", "shown", "spellings").alias(s)) for s in "ab")
+    both = pairs.join(a, "name_a").join(b, "name_b")
+    # name_a is the smaller name of a pair
+    a_is_target = F.col("a.titles") >= F.col("b.titles")
+    ruled = both.select(
+        F.when(a_is_target, F.col("b")).otherwise(F.col("a")).alias("alias"),
+        F.when(a_is_target, F.col("a")).otherwise(F.col("b")).alias("target"),
+        "distance",
+    )
+    return ruled.select(
+        F.explode("alias.spellings").alias("alias_raw"),
+        F.col("target.shown").alias("director_cleaned"),
+        F.col("alias.titles").alias("alias_titles"),
+        F.col("target.titles").alias("target_titles"),
+        "distance",
+    )

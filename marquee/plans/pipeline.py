@@ -220,7 +220,31 @@ def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStor
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def inputs_tag(spark: SparkSession, base_dir: str) -> str:
-    """A tag naming one version of the stored inputs in `base_dir`."""
-    names = ["title_feed", "junk_directors", "director_aliases"]
+def with_uploads(current: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Current rows plus uploaded ones; of an id that was delivered as well, the delivered row stays.
+
+    Of an id uploaded several times, the row of the last file, then the last record stays.
+    """
+    rows = uploads.withColumnsRenamed({"file_name": "source_file", "record_no": "line_no"})
+    latest = current_rows(rows.withColumn("ingested_at", F.lit(None).cast("timestamp")))
+    ids = current.select("show_id").distinct()
+    return current.select(*RECORD_COLUMNS).unionByName(latest.join(ids, "show_id", "left_anti").select(*RECORD_COLUMNS))
+
+
+def refresh_with_uploads(current: DataFrame, uploads: DataFrame, inputs: CatalogInputs, store: TableStore, tag: str) -> DataFrame:
+    """Rebuild silver from current and uploaded rows and publish the summary; return it.
+
+    Other sessions of the application read the summary as `global_temp.catalog_summary`.
+    """
+    bronze = store.put(with_uploads(current, uploads), "bronze_with_uploads", tag=tag)
+    model = build_model(bronze, inputs, store, tag)
+    publish_silver(model, store, tag)
+    summary = store.put(gold_views(model)["summary"], "gold_summary_view", tag=tag)
+    summary.createOrReplaceGlobalTempView("catalog_summary")
+    return summary
+
+
+def inputs_tag(spark: SparkSession, base_dir: str, *more: str) -> str:
+    """A tag naming one version of the stored inputs in `base_dir`; `more` names further tables."""
+    names = ["title_feed", "junk_directors", "director_aliases", *more]
     return input_fingerprint(spark, [table_path(base_dir, n) for n in names])

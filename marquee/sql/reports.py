@@ -553,7 +553,20 @@ FROM (SELECT t.show_id, {_k('t.type')} AS tk, t.rating_cleaned, t.release_year,
 GROUP BY CUBE (ck, gk, rating_cleaned, release_year)
 """
 
+TITLE_HISTORY = """
+SELECT show_id, type, title, director, "cast", country, date_added, release_year, rating, duration, listed_in, description,
+       row_number() OVER w AS version, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to,
+       lead(ingested_at) OVER w IS NULL AS is_current
+FROM (SELECT *, lag(h) OVER (PARTITION BY show_id ORDER BY ingested_at, source_file, line_no) AS before
+      FROM (SELECT DISTINCT *, md5(to_json([type, title, director, "cast", country, date_added, release_year::VARCHAR, rating,
+                                            duration, listed_in, description])::VARCHAR) AS h
+            FROM title_feed WHERE show_id IS NOT NULL))
+WHERE before IS DISTINCT FROM h
+WINDOW w AS (PARTITION BY show_id ORDER BY ingested_at, source_file, line_no)
+"""
+
 REPORTS = {
+    "title_history": TITLE_HISTORY,
     "catalog_growth_by_file": CATALOG_GROWTH_BY_FILE,
     "delivery_quality_report": DELIVERY_QUALITY_REPORT,
     "delivery_lineage": DELIVERY_LINEAGE,

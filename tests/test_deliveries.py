@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.bridges import validate_aliases
 from marquee.operators.bronze import current_rows
-from marquee.plans import pipeline, uploads
-from marquee.plans.silver import SilverModel
+from marquee.plans import pipeline, star, uploads
+from marquee.plans.silver import SilverModel, stored_silver
 from marquee.plans.store import TableStore
 from marquee.sources.csv_records import parse_records
-from marquee.sources.tables import read_table
+from marquee.sources.tables import CATALOG_COLUMNS, read_table
 from marquee.streaming import ingest
 
 
@@ -87,6 +89,29 @@ def test_gold_views_are_read_by_other_sessions(spark, data_dir):
     assert spark.newSession().table("global_temp.summary").count() == counts["summary"]
 
 
+def test_uploads_add_titles_but_never_replace_delivered_ones(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    current = current_rows(read_table(spark, base, "title_feed"))
+    delivered = current.where("show_id IS NOT NULL").first().show_id
+    # made-up uploads: one id that was delivered, one new id twice
+    rows = [("a", 1, delivered, "x"), ("a", 2, "new", "old text"), ("b", 1, "new", "text")]
+    uploads_ = spark.createDataFrame(rows, "file_name string, record_no long, show_id string, title string")
+    uploads_ = uploads_.select("*", *[F.lit(None).cast("long" if c == "release_year" else "string").alias(c) for c in CATALOG_COLUMNS if c not in uploads_.columns])
+    added = pipeline.with_uploads(current, uploads_).exceptAll(current).collect()
+    assert [(r.show_id, r.title) for r in added] == [("new", "text")]
+    assert jobs.upload_catalog_refresh(spark, base).count() >= jobs.silver_titles(spark, base).count()
+
+
+def test_star_members_keep_their_ids(spark, data_dir, scratch):
+    model, store = stored_silver(spark, f"{data_dir}/sf0.001"), TableStore(spark, scratch)
+    small = SimpleNamespace(titles=model.titles, **{t: getattr(model, t).where("show_id < 's3'") for _, t, _ in star.DIMENSIONS})
+    first = star.build_star(small, store, "first").select("dimension", F.lower(F.rtrim("member")).alias("m"), "member_id").distinct()
+    links = star.build_star(model, store, "second")
+    second = links.select("dimension", F.lower(F.rtrim("member")).alias("m"), "member_id").distinct()
+    assert first.exceptAll(second).isEmpty() and first.count() < second.count() == second.select("member_id").distinct().count()
+    assert links.count() == sum(getattr(model, t).count() for _, t, _ in star.DIMENSIONS)
+
+
 def test_new_part_files_continue_earlier_work_and_changed_ones_restart_it(spark, data_dir, scratch):
     feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
     for name in ("director_aliases", "junk_directors"):

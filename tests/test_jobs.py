@@ -86,6 +86,15 @@ def test_near_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_alias_rules_point_to_the_name_with_more_titles(spark):
+    rows = [("s1", "Marta Lopez"), ("s2", "Marta Lopez"), ("s3", "marta  lopez"), ("s4", "Marta López"), ("s5", "MARTA LÓPEZ"),
+            ("s6", "Jon Smithe"), ("s7", "Jon Smith"), ("s8", "Unknown")]
+    directors = spark.createDataFrame(rows, "show_id string, director_cleaned string")
+    pairs = fuzzy.near_pairs(fuzzy.name_forms(directors))
+    got = sorted(tuple(r) for r in fuzzy.alias_suggestions(directors, pairs).collect())
+    assert got == [("jon smithe", "Jon Smith", 1, 1, 1), ("marta lópez", "Marta Lopez", 2, 3, 1)]
+
+
 def test_components_follow_chains(spark):
     pairs = spark.createDataFrame(
         [("a1", "a2", 1), ("a2", "a3", 1), ("a3", "a4", 1), ("a4", "a5", 1), ("b1", "b2", 1), ("c1", "c2", 2)],
