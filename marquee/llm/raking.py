@@ -3,7 +3,8 @@
 Tokens are summed by cell (a combination of source, language and topic). The
 cells' weights are scaled to the target share of each source, then of each
 language, then of each topic, again and again until all hold. Documents are
-then sampled with a probability in proportion to their cell's weight per token.
+then sampled in proportion to their cell's weight per token, those of scarce
+cells more than once, so that the mix has the tokens asked for.
 """
 
 from __future__ import annotations
@@ -80,44 +81,54 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *[c.alias(n) for n, c in cell_columns(docs).items()], words.alias("n_tokens"))
 
 
-def sampling_chances(counts: DataFrame, temperature: float) -> DataFrame:
-    """Rows (source, lang, topic, probability): the largest probabilities, none above 1, that meet the tempered targets."""
+def expected_copies(counts: DataFrame, temperature: float, budget: float | None) -> DataFrame:
+    """Rows (source, lang, topic, expected): how often the mix holds a document of the cell on average.
+
+    The whole mix has `budget` tokens, by default as many as the corpus. A cell
+    with fewer tokens than its part of the mix has documents more than once, so
+    that a scarce cell takes nothing from the others.
+    """
     cells = stored(counts.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "cell-tokens")
     fitted = rake(cells, {d: stored(tempered_targets(cells, d, temperature), "targets") for d in DIMENSIONS})
-    ratios = fitted.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("ratio"))
-    most = ratios.agg(F.max("ratio")).first()[0] or 1.0
-    return ratios.select(*DIMENSIONS, (F.col("ratio") / F.lit(most)).alias("probability"))
+    sums = fitted.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
+    scale = (sums.tokens if budget is None else budget) / sums.weight if sums.weight else 1.0
+    return fitted.select(*DIMENSIONS, (F.col("weight") * F.lit(float(scale)) / F.col("tokens")).alias("expected"))
 
 
-def drawn(doc_id: Column, probability: Column, seed: int) -> Column:
-    """Whether a document is sampled: its id's hash, as a number from 0 to 1, lies below the probability."""
-    return F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52)) < probability
+def drawn_copies(doc_id: Column, expected: Column, seed: int) -> Column:
+    """How often a document is taken: the whole part of `expected`, and once more if its id's hash, from 0 to 1, is below the rest."""
+    hashed = F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
+    return (F.floor(expected) + (hashed < expected - F.floor(expected)).cast("int")).cast("int")
 
 
-def mix_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
+def mix_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, budget: float | None = None) -> DataFrame:
     """Sample documents so that sources, languages and topics reach tempered token shares.
 
     `docs` has doc_id, text, source and lang, and may have topic; without it
-    `text_topic` makes one. Returns one row per document: doc_id, source, lang,
-    topic, n_tokens (words), probability and sampled. The draw hashes doc_id,
-    so a rerun samples the same documents and repeated rows share their fate.
-    Documents without a word have no tokens to weigh and take the probability
-    of their cell, or 1 if all of the cell's texts are blank.
+    `text_topic` makes one. The mix has `budget` tokens, by default as many as
+    the corpus. Returns one row per document: doc_id, source, lang, topic,
+    n_tokens (words), probability (of being in the mix), sampled and copies (how
+    often the mix holds it). The draw hashes doc_id, so a rerun samples the same
+    documents and repeated rows share their fate. Documents without a word have
+    no tokens to weigh and are taken like others of their cell, or once if all
+    of the cell's texts are blank.
     """
     counts = stored(token_counts(docs), "token-counts")
-    chances = sampling_chances(counts, temperature)
+    cells = expected_copies(counts, temperature, budget)
     return (
-        counts.join(chances, list(DIMENSIONS), "left")
-        .withColumn("probability", F.coalesce("probability", F.lit(1.0)))
-        .select("doc_id", *DIMENSIONS, "n_tokens", "probability", drawn(F.col("doc_id"), F.col("probability"), seed).alias("sampled"))
+        counts.join(cells, list(DIMENSIONS), "left")
+        .withColumn("expected", F.coalesce("expected", F.lit(1.0)))
+        .withColumn("copies", drawn_copies(F.col("doc_id"), F.col("expected"), seed))
+        .select("doc_id", *DIMENSIONS, "n_tokens", F.least("expected", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("sampled"), "copies")
     )
 
 
-def sampled_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
-    """The documents that `mix_documents` samples, with their own columns."""
-    chances = stored(sampling_chances(token_counts(docs), temperature), "chances")
-    chances = chances.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("probability").alias("_probability"))
+def sampled_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, budget: float | None = None) -> DataFrame:
+    """The documents that `mix_documents` samples, with their own columns, each as often as the mix holds it."""
+    chances = stored(expected_copies(token_counts(docs), temperature, budget), "chances")
+    chances = chances.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("expected").alias("_expected"))
     cells = docs.select("*", *[c.alias(f"_of_{n}") for n, c in cell_columns(docs).items()])
     same = [cells[f"_of_{d}"] == chances[f"_{d}"] for d in DIMENSIONS]
-    found = cells.join(chances, same, "left").where(drawn(F.col("doc_id"), F.coalesce("_probability", F.lit(1.0)), seed))
+    copies = drawn_copies(F.col("doc_id"), F.coalesce("_expected", F.lit(1.0)), seed)
+    found = cells.join(chances, same, "left").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
     return found.select(*docs.columns)

@@ -153,6 +153,18 @@ def test_raked_cells_meet_all_targets(spark, docs, empty):
     assert raking.mix_documents(empty).count() == 0 and raking.sampled_documents(docs).columns == docs.columns
 
 
+def test_a_scarce_source_leaves_the_rest_of_the_mix_whole(spark):
+    rows = [(i, "word " * 20, "en", "ab"[i % 2]) for i in range(1000)] + [(1000, "one text of five words", "en", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = {r.doc_id: r for r in raking.mix_documents(docs).collect()}
+    assert sum(r.n_tokens * r.copies for r in mixed.values()) == pytest.approx(20_005, rel=0.02)
+    assert mixed[1000].copies > 1 and all(r.sampled == (r.copies > 0) for r in mixed.values())
+    got = Counter(r.doc_id for r in raking.sampled_documents(docs).collect())
+    assert got == Counter({i: r.copies for i, r in mixed.items() if r.copies})
+    half = raking.mix_documents(docs, budget=10_000).agg(F.sum(F.col("n_tokens") * F.col("copies"))).first()[0]
+    assert half == pytest.approx(10_000, rel=0.1)
+
+
 def test_tokens_read_back_by_key(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
