@@ -153,6 +153,20 @@ def test_raked_cells_meet_all_targets(spark, docs, empty):
     assert raking.mix_documents(empty).count() == 0 and raking.sampled_documents(docs).columns == docs.columns
 
 
+def test_raking_goes_on_until_sparse_cells_meet_their_targets(spark):
+    kind = "source string, lang string, tokens long"
+    cells = spark.createDataFrame([("a", "en", 1000), ("a", "fr", 1), ("b", "fr", 1000), ("b", "de", 1), ("c", "de", 1000)], kind)
+    targets = {"source": {"a": 0.5, "b": 0.3, "c": 0.2}, "lang": {"en": 0.3, "fr": 0.4, "de": 0.3}}
+    frames = {d: spark.createDataFrame(list(t.items()), "value string, share double") for d, t in targets.items()}
+    got = raking.rake(cells, frames).collect()
+    for d, shares in targets.items():
+        for value, share in shares.items():
+            assert sum(r.weight for r in got if r[d] == value) == pytest.approx(share, rel=1e-5)
+    # b has French only and French has b only, but their targets differ
+    apart = raking.rake(spark.createDataFrame([("a", "en", 5), ("c", "de", 5), ("b", "fr", 5)], kind), frames).collect()
+    assert max(r.missed for r in apart) > 0.1 > 1e-5 > max(r.missed for r in got)
+
+
 def test_a_scarce_source_leaves_the_rest_of_the_mix_whole(spark):
     rows = [(i, "word " * 20, "en", "ab"[i % 2]) for i in range(1000)] + [(1000, "one text of five words", "en", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
