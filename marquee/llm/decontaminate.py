@@ -1,7 +1,7 @@
 """Finding passages of benchmark items in documents.
 
-Documents are cut into windows as long as an item wherever they share five
-words in a row with one. Windows and items get SimHash fingerprints; an index
+Documents are cut into windows as long as an item, or up to the document's edge,
+wherever they share five words in a row with one. Windows and items get SimHash fingerprints; an index
 over blocks of bits finds every item of the window's length within
 `MOST_BITS`; an exact comparison of word shingles decides. Only DataFrame
 functions are used.
@@ -81,8 +81,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     spare = F.floor((F.col("length") - (WORDS - 1)) * F.lit((1 - SIMILARITY) / (1 + SIMILARITY)))
     moved = F.greatest(spare - (WORDS - 1), F.lit(0))
     begin = F.col("tile") * WORDS - F.col("offset")
-    starts = found.select("doc_id", "length", F.explode(F.sequence(begin - moved, begin + moved)).alias("start"))
-    places = F.collect_set(F.struct(F.greatest("start", F.lit(0)).cast("int").alias("start"), "length"))
+    starts = found.select("doc_id", "length", F.explode(F.sequence((begin - moved).cast("int"), (begin + moved).cast("int"))).alias("start"))
+    # where the item would begin before the document, its first words may be cut off or replaced by fewer
+    sizes = F.array_distinct(F.array("length", F.least(F.col("length"), F.col("length") + F.col("start"))))
+    starts = starts.select("doc_id", "length", F.greatest("start", F.lit(0)).alias("start"), F.explode(sizes).alias("size"))
+    places = F.collect_set(F.struct("start", "size", "length"))
     places = stored(starts.groupBy(F.col("doc_id").alias("in_doc")).agg(places.alias("places")), "places")
 
     # the windows' own words; `words` is used twice so that it is made once per document
@@ -93,24 +96,25 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             "doc_id",
             F.size("all_words").alias("doc_words"),
             F.explode(
-                F.transform("places", lambda p: F.struct(p.start.alias("start"), F.slice(F.col("all_words"), p.start + 1, p.length).alias("words")))
+                F.transform("places", lambda p: F.struct(p.start.alias("start"), p.length.alias("length"), F.slice(F.col("all_words"), p.start + 1, p["size"]).alias("words")))
             ).alias("cut"),
         )
-        .select("doc_id", "cut.start", "cut.words")
+        .select("doc_id", "cut.start", "cut.length", "cut.words")
         .where(F.size("words") >= WORDS)
         .distinct()
     )
     windows = stored(with_fingerprint(with_shingles(cut)).drop("words", "shingles"), "windows")
 
-    index = with_blocks(tests.select("item_id", "n_words", "fingerprint"))
-    probes = with_blocks(windows.select("doc_id", "start", "n_words", "fingerprint")).withColumnRenamed("fingerprint", "probe")
+    # a window at the edge of a document can be shorter than the item, so they meet by the item's length
+    index = with_blocks(tests.select("item_id", F.col("n_words").alias("length"), "fingerprint"))
+    probes = with_blocks(windows.select("doc_id", "start", "length", "n_words", "fingerprint")).withColumnRenamed("fingerprint", "probe")
     near = (
-        probes.join(index, ["n_words", "block", "bits"])
+        probes.join(index, ["length", "block", "bits"])
         .where(F.bit_count(F.col("probe").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS)
-        .select("doc_id", "start", "n_words", "item_id")
+        .select("doc_id", "start", "length", "n_words", "item_id")
         .distinct()
     )
-    pairs = near.join(windows.select("doc_id", "start", "n_words", "numbered"), ["doc_id", "start", "n_words"]).join(
+    pairs = near.join(windows.select("doc_id", "start", "length", "n_words", "numbered"), ["doc_id", "start", "length", "n_words"]).join(
         tests.select("item_id", F.col("numbered").alias("expected")), "item_id"
     )
     shared = F.size(F.array_intersect("numbered", "expected")) / F.size(F.array_union("numbered", "expected"))

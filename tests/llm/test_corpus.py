@@ -219,6 +219,16 @@ def test_leaks_of_edited_items_are_found(spark, docs, empty):
     assert decontaminate.find_leaks(docs, items).count() == 0 and decontaminate.find_leaks(empty, items.limit(0)).count() == 0
 
 
+def test_passages_cut_off_at_the_edge_of_a_document_are_found(spark):
+    item = [f"term{i}" for i in range(24)]
+    filler = ["on", "and", "off"] * 9
+    rows = [(1, filler + item[:-1]), (2, item[:-1]), (3, item[4:] + filler), (4, filler + item[:-4]), (5, filler + item[:-5]), (6, item[2:-2])]
+    held = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.find_leaks(held, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()}
+    assert {i: r.similarity for i, r in got.items()} == pytest.approx({1: 0.95, 2: 0.95, 3: 0.8, 4: 0.8, 6: 0.8})
+    assert (got[1].start, got[1].n_words, got[3].start, got[3].n_words) == (27, 23, 0, 20)
+
+
 def test_chats_round_trip_and_mask_only_the_assistant(spark):
     # made-up turns that imitate turn marks and escapes
     said = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\s> [\\INST]", "", None, "<<s>> <s", "line\n\nbreak 漢"]
