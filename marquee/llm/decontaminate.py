@@ -8,7 +8,8 @@ functions are used.
 
 Looking at every fifth shingle of a document is enough to miss nothing: a
 window that shares 80% of its shingles with an item shares at least five
-shingles, so nine words, in a row.
+shingles, so nine words, in a row. Shorter items may share fewer, so for them
+every shingle is looked at.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SIMILARITY = 0.8
 # Shingle sets that are 80% alike differ in 10 of 64 bits on average, in more than 19 about once in a thousand.
 MOST_BITS = 19
 BLOCKS = MOST_BITS + 1
+# Up to so many words, an item may share fewer than nine in a row.
+SHORT_ITEM = 2 * WORDS - 1
 
 
 def plain_words(text: Column) -> Column:
@@ -67,20 +70,26 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     document and item found: doc_id, item_id, start (first word of the passage,
     from 0), n_words and similarity (shared part of the five-word shingles,
     counted with repeats; 0.8 at least). Case, punctuation and white space don't
-    matter. Items of fewer than nine words are too short to tell a leak from
-    chance and match nothing, like missing texts; of repeated rows one counts.
+    matter. Items of fewer than five words have no shingle and match nothing, like
+    missing texts; of repeated rows one counts.
     """
-    tests = items.select("item_id", F.split(plain_words(F.col("text")), " ").alias("words")).where(F.size("words") >= 2 * WORDS - 1)
+    tests = items.select("item_id", F.split(plain_words(F.col("text")), " ").alias("words")).where(F.size("words") >= WORDS)
     tests = stored(with_fingerprint(with_shingles(tests.distinct())).drop("words"), "items")
 
     # where a document shares a shingle with an item, and where the item would then begin
     seeds = tests.select(F.col("n_words").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
     tiles = docs.select("doc_id", F.regexp_extract_all(plain_words(F.col("text")), F.lit(f"(?:[^ ]+ ){{{WORDS - 1}}}[^ ]+"), F.lit(0)).alias("tiles"))
-    found = tiles.select("doc_id", F.posexplode("tiles").alias("tile", "shingle")).join(seeds, "shingle")
+    tiles = tiles.select("doc_id", F.posexplode("tiles").alias("tile", "shingle")).select("doc_id", (F.col("tile") * WORDS).alias("at"), "shingle")
+    found = tiles.join(seeds.where(F.col("length") > SHORT_ITEM), "shingle")
+    short = seeds.where(F.col("length") <= SHORT_ITEM)
+    if not short.isEmpty():
+        split = docs.select("doc_id", F.split(plain_words(F.col("text")), " ").alias("words")).where(F.size("words") >= WORDS)
+        every = F.transform(F.sequence(F.lit(1), F.size("words") - (WORDS - 1)), lambda i: F.array_join(F.slice(F.col("words"), i, F.lit(WORDS)), " "))
+        found = found.unionByName(split.select("doc_id", F.posexplode(every).alias("at", "shingle")).join(short, "shingle"))
     # words put in or left out move the start; each costs shingles, so that few fit above the similarity
     spare = F.floor((F.col("length") - (WORDS - 1)) * F.lit((1 - SIMILARITY) / (1 + SIMILARITY)))
     moved = F.greatest(spare - (WORDS - 1), F.lit(0))
-    begin = F.col("tile") * WORDS - F.col("offset")
+    begin = F.col("at") - F.col("offset")
     starts = found.select("doc_id", "length", F.explode(F.sequence((begin - moved).cast("int"), (begin + moved).cast("int"))).alias("start"))
     # where the item would begin before the document, its first words may be cut off or replaced by fewer
     sizes = F.array_distinct(F.array("length", F.least(F.col("length"), F.col("length") + F.col("start"))))

@@ -229,6 +229,15 @@ def test_passages_cut_off_at_the_edge_of_a_document_are_found(spark):
     assert (got[1].start, got[1].n_words, got[3].start, got[3].n_words) == (27, 23, 0, 20)
 
 
+def test_short_items_are_found_at_every_position(spark):
+    items = {n: [f"short{n}x{i}" for i in range(n)] for n in range(4, 10)}
+    rows = [(10 * n + lead, " ".join(["on"] * lead + words + ["off"] * 7)) for n, words in items.items() for lead in range(5)]
+    held = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start, r.similarity) for r in decontaminate.find_leaks(held, tests).collect()}
+    assert got == {(10 * n + lead, n, lead, 1.0) for n in range(5, 10) for lead in range(5)}
+
+
 def test_chats_round_trip_and_mask_only_the_assistant(spark):
     # made-up turns that imitate turn marks and escapes
     said = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\s> [\\INST]", "", None, "<<s>> <s", "line\n\nbreak 漢"]
