@@ -171,8 +171,14 @@ class Page:
 
 
 def link_list(block: Block) -> bool:
-    """Whether the block belongs to a list of links only: a menu without a name."""
-    return any(e.tag in ("ul", "ol") and e.links >= 3 and e.link_chars >= 0.8 * e.chars for e in block.element.ancestors())
+    """Whether the block belongs to a list of links only: a menu without a name.
+
+    In a marked article such a list is part of the text, like its sources.
+    """
+    return any(
+        e.tag in ("ul", "ol") and e.links >= 3 and e.link_chars >= 0.8 * e.chars and not any(a.tag in TEXT_TAGS for a in e.ancestors())
+        for e in block.element.ancestors()
+    )
 
 
 def main_text(html: str | None) -> str:

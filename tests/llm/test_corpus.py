@@ -309,3 +309,11 @@ def test_page_text_is_the_article_only(spark):
     got = {r.page_id: r for r in html_text.extract_pages(rows).collect()}
     assert got[1].text == "Title & more\nOne, two three, and a link.\nNext <p>."
     assert (got[2].text, got[3].text, got[4].text, got[1].n_chars) == ("", "", "plain text", len(got[1].text))
+
+
+def test_lists_of_links_stay_in_an_article_only():
+    links = "<ul><li><a href=1>First source</a><li><a href=2>Second source</a><li><a href=3>Third source</a></ul>"
+    text = "<p>A sentence of the article, with commas, and with more words than any of the links around it.</p>"
+    listed = "First source\nSecond source\nThird source"
+    assert html_text.main_text(f"<body><article>{text}{links}</article></body>").endswith(listed)
+    assert "source" not in html_text.main_text(f"<body><div>{links}{text}</div></body>")
