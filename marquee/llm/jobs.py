@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables: each takes (spark, base_dir) and returns its full result.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id,
-quality, toxic), `benchmark` (item_id, text) and `pages` (page_id, url, html),
-as Parquet.
+quality, toxic), `benchmark` (item_id, text), `pages` (page_id, url, html) and
+`embeddings` (vec_id, embedding, label), as Parquet.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import class_ngrams, decontaminate, host_rules, html_text, raking, simhash_dedup, token_store, toxicity, weighted_tree
+from marquee.llm import class_ngrams, decontaminate, host_rules, html_text, raking, simhash_dedup, token_store, toxicity, vector_codes, weighted_tree
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def token_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code of 16 bytes for every embedding, with the error it leaves."""
+    return vector_codes.compress(table(spark, base_dir, "embeddings"))
