@@ -10,7 +10,9 @@ index row and one block, however large the corpus.
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,55 +30,83 @@ BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 4096
 NO_KEY = -(1 << 63)
 REMEMBERED = 1_000_000
-# Byte-level BPE never joins text across these borders: before a word's space, around
-# white space, and where a stop or comma follows a letter.
-CHUNK = re.compile(r" ?[^\s.,]*[^\W\d_](?=[.,])|[.,]\S*| ?\S+|\s+(?!\S)|\s+")
-# White space to Python but not to the tokenizer.
-ODD_SPACE = re.compile("[\x1c-\x1f]")
+# Byte-level BPE never joins text across a space, unless white space or the end follows. It
+# also cuts where letters end.
+UNSAFE_WORD = re.compile(r"\s|\Z")
+LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])")
+# How byte-level BPE writes bytes that aren't printable characters: as the code points from 256 on, in order.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 BLOCKS = "shard int, block int, documents int, ids_in_block long, width int, keys binary, lengths binary, ids binary"
 INDEX = "bucket long, keys int, level_sizes array<int>, bitmaps binary, fingerprints binary, shards binary, blocks binary, records binary, repeats binary"
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of chunks seen before."""
+    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of words seen before."""
 
     def __init__(self, tokenizer: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.type).tobytes()
-        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        plan = json.loads(tokenizer)
+        self.letters_alone = plan["normalizer"] is None and plan["pre_tokenizer"]["type"] == "ByteLevel"
+        # by the word without the space before it
         self.known: dict[str, bytes] = {}
 
-    def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks together, one per line, which is much faster than one by one."""
-        words = [c for c in chunks if not c[-1].isspace()]
-        self.known.update((c, self.plain(c)) for c in chunks if c[-1].isspace())
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            found = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, self.type)
-            begins = np.array([o[0] for o in found.offsets])[ids != self.newline[0]]
-            ids = ids[ids != self.newline[0]]
-            starts = np.cumsum([0] + [len(c) + 1 for c in part])
-            cuts = np.searchsorted(begins, starts).tolist()
-            self.known.update((c, ids[a:b].tobytes()) for c, a, b in zip(part, cuts, cuts[1:], strict=False))
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.type.char}", *ids)
+
+    def raw(self, texts: list[str]) -> list[bytes]:
+        return [self.packed(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words, each with a space before it, but for those that may join the text before.
+
+        Letters at a word's start need no cutting and go straight to the model.
+        """
+        tokenize = self.tokenizer.model.tokenize
+        heads, tails, others = [], [], []
+        for word in words:
+            found = LETTERS.match(word) if self.letters_alone else None
+            if found:
+                head = found[0]
+                if head not in self.known:
+                    shown = f"Ġ{head}" if head.isascii() else f" {head}".encode().decode("latin-1").translate(HIDDEN_BYTES)
+                    self.known[head] = self.packed([token.id for token in tokenize(shown)])
+                if len(head) < len(word):
+                    heads.append(head)
+                    tails.append(word[len(head) :])
+            elif not UNSAFE_WORD.match(word):
+                others.append(word)
+        self.known.update(zip(others, self.raw([f" {word}" for word in others]), strict=True))
+        endings = list(set(tails))
+        ends = dict(zip(endings, self.raw(endings), strict=True))
+        self.known.update((head + tail, self.known[head] + ends[tail]) for head, tail in zip(heads, tails, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Raw ids of each text with the end id."""
+        """Raw ids of each text with the end id.
+
+        Texts with added tokens, which the tokenizer sets apart before anything
+        else, and those with white space after a space are encoded whole.
+        """
         if len(self.known) > REMEMBERED:
-            # what came first is common, the latest chunks are mostly rare
+            # what came first is common, the latest words are mostly rare
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        chunked = [None if ODD_SPACE.search(t) else CHUNK.findall(t) for t in texts]
-        self.learn(list(set().union(*filter(None, chunked)).difference(self.known)))
+        words = [None if any(a in t for a in self.added) else t.split(" ") for t in texts]
+        starts = self.raw([t if w is None else w.pop(0) for t, w in zip(texts, words, strict=True)])
+        self.learn(set().union(*filter(None, words)).difference(self.known))
         get = self.known.__getitem__
-        return [(self.plain(t) if c is None else b"".join(map(get, c))) + self.end for t, c in zip(texts, chunked, strict=True)]
+        out = []
+        for text, start, rest in zip(texts, starts, words, strict=True):
+            try:
+                ids = start + b"".join(map(get, rest or ()))
+            except KeyError:
+                ids = self.raw([text])[0]
+            out.append(ids + self.end)
+        return out
 
 
 def mixed(keys: np.ndarray, salt: int) -> np.ndarray:

@@ -179,6 +179,20 @@ def test_a_scarce_source_leaves_the_rest_of_the_mix_whole(spark):
     assert half == pytest.approx(10_000, rel=0.1)
 
 
+def test_remembered_words_give_the_plain_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = token_store.Encoder(f.read(), 2)
+    rng = np.random.default_rng(11)
+    pieces = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "Word", " straße", " œuvre", "é", "漢", "😀", ".", ",,", "'s", "1", "<|endoftext|>", "<|end"]
+    made = ["".join(rng.choice(pieces, rng.integers(0, 12))) for _ in range(5000)] + ["a <|endoftext|> b", "x  <|endoftext|>"]
+    for at in range(0, len(made), 500):
+        for text, ids in zip(made[at : at + 500], encoder.encode(made[at : at + 500]), strict=True):
+            assert np.frombuffer(ids, encoder.type).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_tokens_read_back_by_key(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
