@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
-from marquee.operators import analytics, audit, bridges, clean, deliveries, fuzzy, views
+from marquee.operators import analytics, audit, bridges, clean, deliveries, descriptions, fuzzy, linkage, performers, views
 from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
@@ -429,6 +429,35 @@ def director_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuzzy.name_clusters(pairs, 1)
 
 
+def performer_distances(spark: SparkSession, base_dir: str, start: list[str] | None = None) -> DataFrame:
+    """Steps over shared titles from the starting performers, by default the one with most titles, to all others."""
+    ensure_checkpoint_dir(spark)
+    m = _model(spark, base_dir)
+    if start is None:
+        start = [r.cast for r in analytics.top_performer_genres(m.titles, m.cast, m.genres).select("cast").take(1)]
+    return performers.performer_distances(m.cast, start)
+
+
+def performer_trios(spark: SparkSession, base_dir: str, min_titles: int = 2) -> DataFrame:
+    """Trios of performers who keep working together."""
+    ensure_checkpoint_dir(spark)
+    m = _model(spark, base_dir)
+    return performers.performer_trios(m.titles, m.cast, min_titles)
+
+
+def similar_descriptions(spark: SparkSession, base_dir: str, least: float = 0.7) -> DataFrame:
+    """Pairs of titles with much the same description."""
+    ensure_checkpoint_dir(spark)
+    return descriptions.similar_descriptions(_model(spark, base_dir).titles, least)
+
+
+def title_record_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of titles that are probably one film or series, for curators to merge."""
+    ensure_checkpoint_dir(spark)
+    m = _model(spark, base_dir)
+    return linkage.link_titles(m.titles, m.directors, m.cast)
+
+
 # -- jobs that write tables ----------------------------------------------------------
 
 def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
@@ -467,6 +496,11 @@ def title_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return _catalog_store(spark, base_dir, "catalog").put(versions, "title_history", tag=pipeline.inputs_tag(spark, base_dir))
 
 
+def catalog_size_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog ids at the end of every past day by type and rating label."""
+    return deliveries.size_by_day(title_history(spark, base_dir))
+
+
 def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write dimensions with lasting ids and their links to titles; return all links with names."""
     store = _catalog_store(spark, base_dir, "star")

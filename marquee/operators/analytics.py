@@ -449,17 +449,22 @@ def country_genre_type_counts(titles: DataFrame, countries: DataFrame, genres: D
 
 
 def monthly_additions_trend(titles: DataFrame, current: DataFrame) -> DataFrame:
-    """Titles added per month and type, against the previous month present."""
-    dated = titles.select("show_id", "type").join(
+    """Titles added per month and type, against the previous month present.
+
+    Types are told apart by key; each shows the smallest spelling in the catalog.
+    """
+    dated = titles.select("show_id", key("type").alias("_yk")).join(
         current.filter(F.col("show_id").isNotNull()).select("show_id", parse_added_date("date_added").alias("_d")),
         "show_id",
     ).filter(F.col("_d").isNotNull())
-    counts = dated.groupBy(F.trunc("_d", "month").alias("month"), "type").agg(F.count("*").alias("titles_added"))
-    w = Window.partitionBy("type").orderBy("month")
+    counts = dated.groupBy(F.trunc("_d", "month").alias("month"), "_yk").agg(F.count("*").alias("titles_added"))
+    w = Window.partitionBy("_yk").orderBy("month")
     prev = F.lag("titles_added").over(w)
-    return counts.select(
-        "month", "type", "titles_added", prev.alias("previous_month_count"),
-        (F.col("titles_added") - prev).alias("change_from_prev"),
+    trend = counts.withColumn("previous_month_count", prev)
+    shown = titles.groupBy(key("type").alias("_sk")).agg(F.min("type").alias("type"))
+    return trend.join(shown, trend["_yk"].eqNullSafe(shown["_sk"])).select(
+        "month", "type", "titles_added", "previous_month_count",
+        (F.col("titles_added") - F.col("previous_month_count")).alias("change_from_prev"),
     )
 
 

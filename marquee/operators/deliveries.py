@@ -5,7 +5,7 @@ Rows that share `source_file` and `line_no` are copies of one record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import duration_bucket, duration_minutes, key, parse_added_date, recode_rating
@@ -56,6 +56,31 @@ def title_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def size_by_day(versions: DataFrame) -> DataFrame:
+    """Catalog ids at the end of every UTC day by type and rating label, over the versions of `title_versions`.
+
+    A version adds one on the day it starts and takes one away on the day it
+    ends. These changes are summed up per day first; running totals then give the
+    ids of each stretch of days without a change. So no version is ever joined to
+    the days it was valid.
+    """
+
+    def day(moment: str) -> Column:
+        return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+    kind = [key("type").alias("type_key"), recode_rating("rating").alias("rating_cleaned")]
+    change = F.inline(F.array(F.struct(day("valid_from").alias("day"), F.lit(1).alias("ids")), F.struct(day("valid_to").alias("day"), F.lit(-1).alias("ids"))))
+    changes = versions.select(*kind, change).where("day IS NOT NULL").groupBy("type_key", "rating_cleaned", "day").agg(F.sum("ids").alias("ids"))
+    by_day = Window.partitionBy("type_key", "rating_cleaned").orderBy("day")
+    last = versions.select(F.date_add(day("valid_from"), 1).alias("day")).agg(F.max("day").alias("end"))
+    stretches = changes.select("type_key", "rating_cleaned", "day", F.sum("ids").over(by_day).alias("ids"), F.lead("day").over(by_day).alias("next"))
+    counted = stretches.where("ids > 0").crossJoin(F.broadcast(last)).where("day < coalesce(next, end)").select(
+        "type_key", "rating_cleaned", "ids", F.explode(F.sequence("day", F.date_sub(F.coalesce("next", "end"), 1))).alias("day")
+    )
+    shown = versions.groupBy(key("type").alias("shown_key")).agg(F.min("type").alias("type"))
+    return counted.join(shown, counted["type_key"].eqNullSafe(shown["shown_key"])).select("day", "type", "rating_cleaned", "ids")
+
+
 def _with_junk_mark(rows: DataFrame, junk: DataFrame) -> DataFrame:
     deny = junk.select(key("director_value").alias("_deny")).distinct()
     return rows.join(deny, key(rows["director"]) == deny["_deny"], "left").withColumn("is_junk", F.col("_deny").isNotNull())

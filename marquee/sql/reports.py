@@ -431,16 +431,16 @@ WHERE rn = 1
 """
 
 MONTHLY_ADDITIONS_TREND = f"""
-SELECT month, type, titles_added,
+SELECT month, (SELECT min(type) FROM silver_titles s WHERE {_k('s.type')} IS NOT DISTINCT FROM k) AS type, titles_added,
        lag(titles_added) OVER w AS previous_month_count,
        titles_added - lag(titles_added) OVER w AS change_from_prev
 FROM (
-    SELECT CAST(date_trunc('month', d) AS DATE) AS month, type, count(*) AS titles_added
-    FROM (SELECT t.type, CAST({_PARSED_DATE.replace('date_added', 'c.date_added')} AS DATE) AS d
+    SELECT CAST(date_trunc('month', d) AS DATE) AS month, k, count(*) AS titles_added
+    FROM (SELECT {_k('t.type')} AS k, CAST({_PARSED_DATE.replace('date_added', 'c.date_added')} AS DATE) AS d
           FROM silver_titles t JOIN current_rows c USING (show_id))
     WHERE d IS NOT NULL
     GROUP BY 1, 2)
-WINDOW w AS (PARTITION BY type ORDER BY month)
+WINDOW w AS (PARTITION BY k ORDER BY month)
 """
 
 BRONZE_RELOAD_MERGE = "SELECT * FROM current_rows"
@@ -452,9 +452,7 @@ FROM (SELECT show_id, release_year, unnest(string_split(coalesce(listed_in, 'Unk
 GROUP BY 1, 2
 """
 
-STREAM_RATING_BY_TYPE = f"""
-SELECT rating_cleaned, {_k('type')} AS type, count(*) AS ids FROM (
-    SELECT type, CASE
+_RATING_LABEL = f"""CASE
                WHEN rating IS NULL THEN 'Not Rated'
                WHEN {_k('rating')} IN ('all', 'g', 'all_ages', 'tv-y', 'tv-g') THEN 'All Ages'
                WHEN {_k('rating')} IN ('7+', 'tv-y7') THEN 'Kids 7+'
@@ -463,7 +461,11 @@ SELECT rating_cleaned, {_k('type')} AS type, count(*) AS ids FROM (
                WHEN {_k('rating')} IN ('r', 'tv-ma', '18+', 'ages_18_', 'nc-17') THEN 'Adults 18+'
                WHEN {_k('rating')} IN ('pg') THEN 'Parental Guide'
                WHEN {_k('rating')} IN ('nr', 'tv-nr', 'unrated', 'not_rate') THEN 'Not Rated'
-           END AS rating_cleaned
+           END"""
+
+STREAM_RATING_BY_TYPE = f"""
+SELECT rating_cleaned, {_k('type')} AS type, count(*) AS ids FROM (
+    SELECT type, {_RATING_LABEL} AS rating_cleaned
     FROM current_rows WHERE show_id IS NOT NULL)
 GROUP BY 1, 2
 """
@@ -565,7 +567,47 @@ WHERE before IS DISTINCT FROM h
 WINDOW w AS (PARTITION BY show_id ORDER BY ingested_at, source_file, line_no)
 """
 
+CATALOG_SIZE_BY_DAY = f"""
+SELECT CAST(d AS DATE) AS day, (SELECT min(type) FROM h WHERE {_k('type')} IS NOT DISTINCT FROM k) AS type, rating_cleaned, count(*) AS ids
+FROM (SELECT *, {_k('type')} AS k, {_RATING_LABEL} AS rating_cleaned FROM h)
+JOIN (SELECT unnest(generate_series(min(date_trunc('day', valid_from)), max(date_trunc('day', valid_from)), INTERVAL 1 DAY)) AS d FROM h)
+  ON valid_from < d + INTERVAL 1 DAY AND (valid_to IS NULL OR valid_to >= d + INTERVAL 1 DAY)
+GROUP BY 1, k, 3
+"""
+
+PERFORMER_TRIOS = f"""
+SELECT (SELECT min("cast") FROM cast_bridge WHERE {_k('"cast"')} = a) AS cast_a,
+       (SELECT min("cast") FROM cast_bridge WHERE {_k('"cast"')} = b) AS cast_b,
+       (SELECT min("cast") FROM cast_bridge WHERE {_k('"cast"')} = c) AS cast_c, titles_together, first_year, last_year
+FROM (SELECT x.k AS a, y.k AS b, z.k AS c, count(*) AS titles_together, min(release_year) AS first_year, max(release_year) AS last_year
+      FROM members x JOIN members y ON x.show_id = y.show_id AND x.k < y.k JOIN members z ON y.show_id = z.show_id AND y.k < z.k
+      LEFT JOIN silver_titles t ON t.show_id = x.show_id
+      GROUP BY 1, 2, 3 HAVING count(*) >= 2)
+"""
+
+SIMILAR_DESCRIPTIONS = """
+SELECT a.show_id AS show_id_a, b.show_id AS show_id_b, any_value(a.title) AS title_a, any_value(b.title) AS title_b,
+       sum(a.w * b.w) / any_value(a.len * b.len) AS similarity
+FROM weights a JOIN weights b ON a.word = b.word AND a.show_id < b.show_id
+GROUP BY 1, 2 HAVING sum(a.w * b.w) / any_value(a.len * b.len) >= 0.7
+"""
+
+# Common table expressions that single reports need beside the silver model.
+STEPS = {
+    "catalog_size_by_day": f"h AS ({TITLE_HISTORY})",
+    "performer_trios": f"""members AS (SELECT DISTINCT show_id, {_k('"cast"')} AS k FROM cast_bridge WHERE {_k('"cast"')} <> 'unknown')""",
+    "similar_descriptions": r"""
+words AS (SELECT show_id, title, word, count(*) AS n
+          FROM (SELECT show_id, title, unnest(regexp_extract_all(lower(description), '[\p{L}\p{Nd}]+')) AS word FROM silver_titles)
+          GROUP BY ALL),
+weighed AS (SELECT *, n * ln((SELECT count(DISTINCT show_id) FROM words) / count(*) OVER (PARTITION BY word)) AS w FROM words),
+weights AS (SELECT *, sqrt(sum(w * w) OVER (PARTITION BY show_id)) AS len FROM weighed)""",
+}
+
 REPORTS = {
+    "catalog_size_by_day": CATALOG_SIZE_BY_DAY,
+    "performer_trios": PERFORMER_TRIOS,
+    "similar_descriptions": SIMILAR_DESCRIPTIONS,
     "title_history": TITLE_HISTORY,
     "catalog_growth_by_file": CATALOG_GROWTH_BY_FILE,
     "delivery_quality_report": DELIVERY_QUALITY_REPORT,
@@ -634,4 +676,5 @@ REPORTS = {
 
 def statement(name: str) -> str:
     """One runnable DuckDB statement for report `name`."""
-    return SILVER_MODEL + "\n" + REPORTS[name]
+    steps = f",\n{STEPS[name]}" if name in STEPS else ""
+    return f"{SILVER_MODEL}{steps}\n{REPORTS[name]}"
