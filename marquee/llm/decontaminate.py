@@ -56,11 +56,11 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
     return hashed.withColumn("fingerprint", bits).drop("hashes")
 
 
-def with_blocks(df: DataFrame) -> DataFrame:
+def with_blocks(df: DataFrame, fingerprint: str = "fingerprint") -> DataFrame:
     """One row per block of the fingerprint's bits; fingerprints within MOST_BITS agree in at least one block."""
     blocks = df.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
     low, high = f"cast(block * 64 div {BLOCKS} as int)", f"cast((block + 1) * 64 div {BLOCKS} as int)"
-    return blocks.withColumn("bits", F.expr(f"shiftrightunsigned(fingerprint, {low}) & (shiftleft(1L, {high} - {low}) - 1)"))
+    return blocks.withColumn("bits", F.expr(f"shiftrightunsigned({fingerprint}, {low}) & (shiftleft(1L, {high} - {low}) - 1)"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -73,11 +73,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     matter. Items of fewer than five words have no shingle and match nothing, like
     missing texts; of repeated rows one counts.
     """
+    docs = docs.select("doc_id", "text")
     tests = items.select("item_id", F.split(plain_words(F.col("text")), " ").alias("words")).where(F.size("words") >= WORDS)
     tests = stored(with_fingerprint(with_shingles(tests.distinct())).drop("words"), "items")
 
     # where a document shares a shingle with an item, and where the item would then begin
     seeds = tests.select(F.col("n_words").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    seeds = seeds.withColumn("seed", F.xxhash64("shingle"))
     tiles = docs.select("doc_id", F.regexp_extract_all(plain_words(F.col("text")), F.lit(f"(?:[^ ]+ ){{{WORDS - 1}}}[^ ]+"), F.lit(0)).alias("tiles"))
     tiles = tiles.select("doc_id", F.posexplode("tiles").alias("tile", "shingle")).select("doc_id", (F.col("tile") * WORDS).alias("at"), "shingle")
     found = tiles.join(seeds.where(F.col("length") > SHORT_ITEM), "shingle")
@@ -90,11 +92,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     spare = F.floor((F.col("length") - (WORDS - 1)) * F.lit((1 - SIMILARITY) / (1 + SIMILARITY)))
     moved = F.greatest(spare - (WORDS - 1), F.lit(0))
     begin = F.col("at") - F.col("offset")
-    starts = found.select("doc_id", "length", F.explode(F.sequence((begin - moved).cast("int"), (begin + moved).cast("int"))).alias("start"))
+    starts = found.select("doc_id", "length", "seed", F.explode(F.sequence((begin - moved).cast("int"), (begin + moved).cast("int"))).alias("start"))
     # where the item would begin before the document, its first words may be cut off or replaced by fewer
     sizes = F.array_distinct(F.array("length", F.least(F.col("length"), F.col("length") + F.col("start"))))
-    starts = starts.select("doc_id", "length", F.greatest("start", F.lit(0)).alias("start"), F.explode(sizes).alias("size"))
-    places = F.collect_set(F.struct("start", "size", "length"))
+    starts = starts.select("doc_id", "length", "seed", F.greatest("start", F.lit(0)).alias("start"), F.explode(sizes).alias("size"))
+    starts = starts.groupBy("doc_id", "start", "size", "length").agg(F.collect_set("seed").alias("seeds"))
+    places = F.collect_list(F.struct("start", "size", "length", "seeds"))
     places = stored(starts.groupBy(F.col("doc_id").alias("in_doc")).agg(places.alias("places")), "places")
 
     # the windows' own words; `words` is used twice so that it is made once per document
@@ -105,20 +108,21 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             "doc_id",
             F.size("all_words").alias("doc_words"),
             F.explode(
-                F.transform("places", lambda p: F.struct(p.start.alias("start"), p.length.alias("length"), F.slice(F.col("all_words"), p.start + 1, p["size"]).alias("words")))
+                F.transform("places", lambda p: F.struct(p.start.alias("start"), p.length.alias("length"), p.seeds.alias("seeds"), F.slice(F.col("all_words"), p.start + 1, p["size"]).alias("words")))
             ).alias("cut"),
         )
-        .select("doc_id", "cut.start", "cut.length", "cut.words")
+        .select("doc_id", "cut.*")
         .where(F.size("words") >= WORDS)
-        .distinct()
     )
     windows = stored(with_fingerprint(with_shingles(cut)).drop("words", "shingles"), "windows")
 
-    # a window at the edge of a document can be shorter than the item, so they meet by the item's length
-    index = with_blocks(tests.select("item_id", F.col("n_words").alias("length"), "fingerprint"))
-    probes = with_blocks(windows.select("doc_id", "start", "length", "n_words", "fingerprint")).withColumnRenamed("fingerprint", "probe")
+    # a window meets only items that hold a shingle it was cut for; at the edge of a document
+    # it can be shorter than the item, so they meet by the item's length
+    held = F.explode(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s)))).alias("seed")
+    index = with_blocks(tests.select("item_id", F.col("n_words").alias("length"), "fingerprint", held))
+    probes = with_blocks(windows.select("doc_id", "start", "length", "n_words", F.col("fingerprint").alias("probe"), F.explode("seeds").alias("seed")), "probe")
     near = (
-        probes.join(index, ["length", "block", "bits"])
+        probes.join(index, ["length", "seed", "block", "bits"])
         .where(F.bit_count(F.col("probe").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS)
         .select("doc_id", "start", "length", "n_words", "item_id")
         .distinct()

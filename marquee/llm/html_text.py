@@ -9,6 +9,7 @@ kept; elements that are boilerplate by their tag or class are left out first.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -24,8 +25,8 @@ TOKEN = re.compile(
     r"|<[a-zA-Z/!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,6 +48,11 @@ COMMENT_NAMES = frozenset("comment comments respond disqus".split())
 # A page's own frame may be called after what stands beside the text, as in "main with-sidebar".
 TEXT_NAMES = frozenset("main article post entry story".split())
 TEXT_TAGS = ("article", "main")
+# Nor does a name like "no-sidebar" or "sidebar-layout" mean a sidebar.
+LAYOUT_NAMES = frozenset("with without no has layout".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements farther from a paragraph get no points from it.
+REACH = 30
 
 
 @dataclass
@@ -55,16 +61,14 @@ class Element:
     parent: Element | None
     left_out: bool = False
     in_text: bool = False
+    depth: int = 0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-
-    def ancestors(self) -> Iterator[Element]:
-        at: Element | None = self
-        while at:
-            yield at
-            at = at.parent
+    headed: bool = False
+    in_menu: bool = False
+    kept: bool = False
 
     @property
     def score(self) -> float:
@@ -86,9 +90,10 @@ class Page:
 
     blocks: list[Block] = field(default_factory=list)
     stack: list[Element] = field(default_factory=lambda: [Element("", None)])
+    elements: list[Element] = field(default_factory=list)
+    open_tags: Counter[str] = field(default_factory=Counter)
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
-    open_links: int = 0
 
     def read(self, html: str) -> Page:
         at = 0
@@ -109,7 +114,7 @@ class Page:
         if raw and not self.stack[-1].left_out:
             text = unescape(raw)
             self.pieces.append(text)
-            if self.open_links:
+            if self.open_tags["a"]:
                 self.link_chars += len(text)
 
     def flush(self) -> None:
@@ -119,8 +124,7 @@ class Page:
         self.pieces, self.link_chars = [], 0
 
     def pop_to(self, depth: int) -> None:
-        for e in self.stack[depth:]:
-            self.open_links -= e.tag == "a"
+        self.open_tags.subtract(e.tag for e in self.stack[depth:])
         del self.stack[depth:]
 
     def open(self, tag: str, rest: str) -> None:
@@ -139,21 +143,24 @@ class Page:
         if tag in VOID:
             return
         parent = self.stack[-1]
-        in_text = parent.in_text or tag in TEXT_TAGS
-        self.stack.append(Element(tag, parent, parent.left_out or self.boilerplate(tag, rest, parent.in_text), in_text))
-        if tag == "a":
-            self.open_links += 1
-            for e in parent.ancestors():
-                e.links += 1
+        left_out = parent.left_out or self.boilerplate(tag, rest, parent.in_text)
+        element = Element(tag, parent, left_out, parent.in_text or tag in TEXT_TAGS, parent.depth + 1, links=int(tag == "a"))
+        self.stack.append(element)
+        self.elements.append(element)
+        self.open_tags[tag] += 1
 
     def boilerplate(self, tag: str, rest: str, in_text: bool) -> bool:
         if tag in LEFT_OUT or (tag == "header" and not in_text):
             return True
         if not rest or tag in ("html", "body", *TEXT_TAGS):
             return False
-        if HIDDEN.search(rest):
+        given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(rest)}
+        if "hidden" in given or given.get("aria-hidden", "").lower() == "true" or HIDDEN_STYLE.search(given.get("style", "")):
             return True
-        names = {p.lower() for found in NAMES.findall(rest) for p in PART.findall(" ".join(found))}
+        names: set[str] = set()
+        for name in " ".join(given.get(a, "") for a in ("class", "id", "role")).split():
+            parts = {p.lower() for p in PART.findall(name)}
+            names |= set() if parts & LAYOUT_NAMES else parts
         if names & COMMENT_NAMES:
             return True
         return not names & TEXT_NAMES and bool(names & LEFT_OUT_NAMES or (not in_text and names & HEADER_NAMES))
@@ -161,6 +168,8 @@ class Page:
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             name = self.stack[depth].tag
             if name == tag:
@@ -170,42 +179,58 @@ class Page:
                 return  # an inline end tag doesn't close the block around it
 
 
-def link_list(block: Block) -> bool:
-    """Whether the block belongs to a list of links only: a menu without a name.
+def score_elements(page: Page) -> None:
+    """Give every element its points and sums, and mark lists of links only, which are menus without a name.
 
     In a marked article such a list is part of the text, like its sources.
     """
-    return any(
-        e.tag in ("ul", "ol") and e.links >= 3 and e.link_chars >= 0.8 * e.chars and not any(a.tag in TEXT_TAGS for a in e.ancestors())
-        for e in block.element.ancestors()
-    )
+    for b in page.blocks:
+        b.element.chars += len(b.text)
+        b.element.link_chars += b.link_chars
+        b.element.headed |= b.element.tag in HEADINGS
+        points = 1 + b.text.count(",") + min(len(b.text) / 100, 3)
+        e: Element | None = b.element
+        for far in range(REACH):
+            if e is None:
+                break
+            # the paragraph itself gets nothing, its parent all, the next half, others less by distance
+            if far or e.tag not in ("p", "li", "td", "pre", *HEADINGS):
+                e.points += points / (1 if far <= 1 else far if far == 2 else 3 * far)
+            e = e.parent
+    for e in reversed(page.elements):
+        e.parent.chars += e.chars
+        e.parent.link_chars += e.link_chars
+        e.parent.links += e.links
+        e.parent.headed |= e.headed
+    for e in page.elements:
+        menu = e.tag in ("ul", "ol") and e.links >= 3 and e.link_chars >= 0.8 * e.chars and not e.in_text
+        e.in_menu = e.parent.in_menu or menu
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by newlines; empty if there is none."""
-    blocks = Page().read(html or "").blocks
-    for b in blocks:
-        points = 1 + b.text.count(",") + min(len(b.text) / 100, 3)
-        for far, e in enumerate(b.element.ancestors()):
-            e.chars += len(b.text)
-            e.link_chars += b.link_chars
-            # the paragraph itself gets nothing, its parent all, the next half, others less by distance
-            if far or e.tag not in ("p", "li", "td", "pre", "h1", "h2", "h3", "h4", "h5", "h6"):
-                e.points += points / (1 if far <= 1 else far if far == 2 else 3 * far)
-    blocks = [b for b in blocks if not link_list(b)]
-    elements = {id(e): e for b in blocks for e in b.element.ancestors() if e.tag not in ("", "html")}
+    page = Page().read(html or "")
+    score_elements(page)
+    blocks = [b for b in page.blocks if not b.element.in_menu]
+    elements = [e for e in page.elements if e.chars and not e.in_menu and e.tag != "html"]
     if not elements:
         return "\n".join(b.text for b in blocks)
-    best = max(elements.values(), key=lambda e: e.score)
+    best = max(elements, key=lambda e: (e.score, e.depth))
     # an article that the page marks as such is kept whole
-    best = next((e for e in reversed(list(best.ancestors())) if e.tag in TEXT_TAGS), best)
-    kept = {id(best)}
-    for e in elements.values():
+    at: Element | None = best
+    while at:
+        best, at = (at if at.tag in TEXT_TAGS else best), at.parent
+    before = True
+    for e in elements:
+        before &= e is not best
         if e.parent is best.parent and best.tag != "body":
             plain = e.link_chars <= 0.3 * e.chars
-            if e.score >= 0.2 * best.score or (plain and e.tag == "p") or (plain and e.tag == best.tag and e.tag in TEXT_TAGS):
-                kept.add(id(e))
-    return "\n".join(b.text for b in blocks if any(id(e) in kept for e in b.element.ancestors()))
+            # a heading or lead may stand in an element of its own ahead of the text
+            e.kept = e.score >= 0.2 * best.score or (plain and (e.tag == "p" or before and e.headed or e.tag == best.tag and e.tag in TEXT_TAGS))
+    best.kept = True
+    for e in page.elements:
+        e.kept |= e.parent.kept
+    return "\n".join(b.text for b in blocks if b.element.kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -168,9 +168,7 @@ def mix_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int =
 def sampled_documents(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, budget: float | None = None) -> DataFrame:
     """The documents that `mix_documents` samples, with their own columns, each as often as the mix holds it."""
     chances = stored(expected_copies(token_counts(docs), temperature, budget), "chances")
-    chances = chances.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("expected").alias("_expected"))
-    cells = docs.select("*", *[c.alias(f"_of_{n}") for n, c in cell_columns(docs).items()])
-    same = [cells[f"_of_{d}"] == chances[f"_{d}"] for d in DIMENSIONS]
-    copies = drawn_copies(F.col("doc_id"), F.coalesce("_expected", F.lit(1.0)), seed)
-    found = cells.join(chances, same, "left").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
-    return found.select(*docs.columns)
+    cells = docs.select(F.struct("*").alias("document"), "doc_id", *[c.alias(f"of_{n}") for n, c in cell_columns(docs).items()])
+    copies = drawn_copies(F.col("doc_id"), F.coalesce("expected", F.lit(1.0)), seed)
+    found = cells.join(chances, [cells[f"of_{d}"] == chances[d] for d in DIMENSIONS], "left")
+    return found.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")

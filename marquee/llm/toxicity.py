@@ -170,7 +170,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_
     marked = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(*[F.max(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories)])
     chosen = marked.dropna().orderBy(F.xxhash64("labelled_id", F.lit(seed)), "labelled_id").limit(most_labelled)
     names = [f"label_{i}" for i in range(len(categories))]
-    rows = docs.join(chosen, docs.doc_id == chosen.labelled_id).select("doc_id", F.col("text").cast("string").alias("text"), *names)
+    read = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = read.join(chosen, read.doc_id == chosen.labelled_id).select("doc_id", "text", *names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

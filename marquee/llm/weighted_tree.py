@@ -37,7 +37,8 @@ def topology(shards: int, base: int = 24, racks: int = 2, shards_per_rack: int =
     """A tree of equal shards: `base` of them in full regions, each later one in a region of its own.
 
     A later shard changes no weight below an existing region, so it takes
-    documents only into itself.
+    documents only into itself. Below `base` shards a further one joins a region
+    that others are in, and some documents move between these as well.
     """
 
     def leaf(i: int) -> Node:
@@ -97,7 +98,7 @@ def with_slots(df: DataFrame, group: str, order: list[str], slot: str = "slot",
 
 
 def with_shard(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """The documents with their `shard`, placed by doc_id and the number of shards."""
+    """The documents with their `shard`, placed by doc_id and the number of shards; a column of that name is replaced."""
     return docs.withColumn("shard", place(F.col("doc_id").cast("string"), topology(shards)).cast("int"))
 
 
