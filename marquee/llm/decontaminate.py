@@ -96,8 +96,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # where the item would begin before the document, its first words may be cut off or replaced by fewer
     sizes = F.array_distinct(F.array("length", F.least(F.col("length"), F.col("length") + F.col("start"))))
     starts = starts.select("doc_id", "length", "seed", F.greatest("start", F.lit(0)).alias("start"), F.explode(sizes).alias("size"))
-    starts = starts.groupBy("doc_id", "start", "size", "length").agg(F.collect_set("seed").alias("seeds"))
-    places = F.collect_list(F.struct("start", "size", "length", "seeds"))
+    starts = stored(starts.distinct(), "starts")
+    # without the shingles, so that the table stays small beside the texts
+    places = F.collect_set(F.struct("start", "size", "length"))
     places = stored(starts.groupBy(F.col("doc_id").alias("in_doc")).agg(places.alias("places")), "places")
 
     # the windows' own words; `words` is used twice so that it is made once per document
@@ -108,11 +109,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             "doc_id",
             F.size("all_words").alias("doc_words"),
             F.explode(
-                F.transform("places", lambda p: F.struct(p.start.alias("start"), p.length.alias("length"), p.seeds.alias("seeds"), F.slice(F.col("all_words"), p.start + 1, p["size"]).alias("words")))
+                F.transform("places", lambda p: F.struct(p.start.alias("start"), p.length.alias("length"), F.slice(F.col("all_words"), p.start + 1, p["size"]).alias("words")))
             ).alias("cut"),
         )
         .select("doc_id", "cut.*")
         .where(F.size("words") >= WORDS)
+        .distinct()
     )
     windows = stored(with_fingerprint(with_shingles(cut)).drop("words", "shingles"), "windows")
 
@@ -120,7 +122,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # it can be shorter than the item, so they meet by the item's length
     held = F.explode(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s)))).alias("seed")
     index = with_blocks(tests.select("item_id", F.col("n_words").alias("length"), "fingerprint", held))
-    probes = with_blocks(windows.select("doc_id", "start", "length", "n_words", F.col("fingerprint").alias("probe"), F.explode("seeds").alias("seed")), "probe")
+    cut_for = starts.select("doc_id", "start", "length", "seed").distinct()
+    probes = windows.select("doc_id", "start", "length", "n_words", F.col("fingerprint").alias("probe")).join(cut_for, ["doc_id", "start", "length"])
+    probes = with_blocks(probes, "probe")
     near = (
         probes.join(index, ["length", "seed", "block", "bits"])
         .where(F.bit_count(F.col("probe").bitwiseXOR(F.col("fingerprint"))) <= MOST_BITS)
