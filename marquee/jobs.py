@@ -20,8 +20,7 @@ from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
 from marquee.plans import incremental, pipeline, star
-from marquee.plans.bronze_state import DEFAULT_BUCKETS
-from marquee.plans.arrivals import lasting_root
+from marquee.plans.bronze_table import BUCKETS
 from marquee.plans.store import TableStore, input_fingerprint
 from marquee.plans.uploads import load_uploads
 from marquee.session import ensure_checkpoint_dir, work_dir
@@ -373,7 +372,7 @@ def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title counts at every level of country, genre, rating label and year, stored as a table."""
     m = _model(spark, base_dir)
     cube = analytics.title_cube(m.titles, m.countries, m.genres)
-    return _catalog_store(spark, base_dir, "catalog").put(cube, "dashboard_cube", tag=pipeline.inputs_tag(spark, base_dir))
+    return _catalog_store(spark, base_dir, "catalog").put(cube, "dashboard_cube")
 
 
 def top_directors_overall(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,25 +459,27 @@ def title_record_linkage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- jobs that write tables ----------------------------------------------------------
 
-def _catalog_store(spark: SparkSession, base_dir: str, job: str) -> TableStore:
-    return TableStore(spark, work_dir(spark, job, base_dir))
+def _catalog_store(spark: SparkSession, base_dir: str, job: str, *more: str) -> TableStore:
+    """The job's tables for the inputs as they are now; `more` names further tables that it reads."""
+    return TableStore(spark, work_dir(spark, job, base_dir, pipeline.inputs_tag(spark, base_dir, *more)))
 
 
 def _arrivals(spark: SparkSession, base_dir: str, job: str, files_per_batch: int | None,
-              *lookups: str) -> tuple[DataFrame, TableStore, str]:
-    """The delivered files as a stream, with the job's tables and checkpoint, which outlive new deliveries.
+              *lookups: str) -> tuple[DataFrame, str, str]:
+    """The delivered files as a stream, with the folders of the job's tables and checkpoint, which outlive new deliveries.
 
     Another version of the lookup tables gets tables of its own.
     """
     feed = read_table(spark, base_dir, "title_feed")
     rules = [input_fingerprint(spark, [table_path(base_dir, n) for n in lookups])] if lookups else []
-    root = lasting_root(spark, work_dir(spark, job, base_dir, *rules), table_path(base_dir, "title_feed"))
+    first = ingest.first_delivery(spark, table_path(base_dir, "title_feed"))
+    root = work_dir(spark, job, base_dir, first, *rules)
     # the pattern matches a single file as well as a folder of part files
     stream = ingest.delivery_stream(spark, f"{base_dir}/title_feed.parque[t]", feed.schema, files_per_batch)
-    return stream, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    return stream, f"{root}/tables", f"{root}/checkpoint"
 
 
-def bronze_reload_merge(spark: SparkSession, base_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bronze_reload_merge(spark: SparkSession, base_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge delivered files that are new into the stored bronze table; return its current rows."""
     store = TableStore(spark, work_dir(spark, "bronze", base_dir))
     return pipeline.follow_deliveries(read_table(spark, base_dir, "title_feed"), store, buckets)
@@ -493,7 +494,7 @@ def catalog_snapshot_diff(spark: SparkSession, base_dir: str, t1: str = "2024-01
 def title_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each catalog id with its period of validity, stored as a table."""
     versions = deliveries.title_versions(read_table(spark, base_dir, "title_feed"))
-    return _catalog_store(spark, base_dir, "catalog").put(versions, "title_history", tag=pipeline.inputs_tag(spark, base_dir))
+    return _catalog_store(spark, base_dir, "catalog").put(versions, "title_history")
 
 
 def catalog_size_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -503,23 +504,21 @@ def catalog_size_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write dimensions with lasting ids and their links to titles; return all links with names."""
-    store = _catalog_store(spark, base_dir, "star")
-    return star.build_star(_model(spark, base_dir), store, pipeline.inputs_tag(spark, base_dir))
+    lasting = TableStore(spark, work_dir(spark, "star_members", base_dir))
+    return star.build_star(_model(spark, base_dir), lasting, _catalog_store(spark, base_dir, "star"))
 
 
 def upload_catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load uploaded files that are new, rebuild silver with them and publish the summary of all titles."""
-    tag = pipeline.inputs_tag(spark, base_dir, "csv_records")
     uploads = csv_bronze_load(spark, base_dir)
-    store = _catalog_store(spark, base_dir, "catalog_with_uploads")
-    return pipeline.refresh_with_uploads(_current(spark, base_dir), uploads, load_catalog(spark, base_dir), store, tag)
+    store = _catalog_store(spark, base_dir, "catalog_with_uploads", "csv_records")
+    return pipeline.refresh_with_uploads(_current(spark, base_dir), uploads, load_catalog(spark, base_dir), store)
 
 
 def silver_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the six silver tables; return the titles table."""
     store = _catalog_store(spark, base_dir, "catalog")
-    tag = pipeline.inputs_tag(spark, base_dir)
-    pipeline.publish_silver(stored_silver(spark, base_dir), store, tag)
+    pipeline.publish_silver(stored_silver(spark, base_dir), store)
     return store.read("silver_titles")
 
 
@@ -532,39 +531,42 @@ def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def catalog_refresh(spark: SparkSession, base_dir: str, mode: str = "overwrite") -> DataFrame:
     """Bronze, silver, gold and the twelve answers written as tables, with row counts.
 
-    `mode` "append" adds the silver, gold and answer rows to what is stored.
+    `mode` "append" adds the silver, gold and answer rows to those of earlier refreshes in this mode.
     """
-    return pipeline.catalog_refresh(
-        spark, load_catalog(spark, base_dir), _catalog_store(spark, base_dir, "refresh"),
-        mode=mode, tag=f"{pipeline.inputs_tag(spark, base_dir)}{mode}",
-    )
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    store = _catalog_store(spark, base_dir, "refresh")
+    refreshed = pipeline.catalog_refresh(spark, load_catalog(spark, base_dir), store)
+    if mode == "overwrite":
+        return refreshed
+    return pipeline.append_refresh(refreshed, store, TableStore(spark, work_dir(spark, "refresh_history", base_dir)))
 
 
 def incremental_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver titles kept current as files arrive; equal to a build over all files."""
-    stream, store, checkpoint = _arrivals(spark, base_dir, "incremental", None, "junk_directors", "director_aliases")
-    return incremental.refresh(stream, load_catalog(spark, base_dir), store, checkpoint).titles
+    stream, root, checkpoint = _arrivals(spark, base_dir, "incremental", None, "junk_directors", "director_aliases")
+    return incremental.refresh(stream, load_catalog(spark, base_dir), root, checkpoint).titles
 
 
 # -- streaming ------------------------------------------------------------------------------
 
-def _stream_store(spark: SparkSession, base_dir: str, files_per_batch: int = 500) -> TableStore:
-    """Run the delivery stream over the part files of `title_feed` that are new; return its store."""
-    stream, store, checkpoint = _arrivals(spark, base_dir, "stream", files_per_batch)
-    ingest.start_ingest(stream, store, checkpoint).awaitTermination()
-    return store
+def _ingested(spark: SparkSession, base_dir: str, files_per_batch: int = 500) -> str:
+    """Run the delivery stream over the part files of `title_feed` that are new; return the folder of its tables."""
+    stream, root, checkpoint = _arrivals(spark, base_dir, "stream", files_per_batch)
+    ingest.start_ingest(stream, root, checkpoint).awaitTermination()
+    return root
 
 
 def stream_bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bronze rows maintained by the checkpointed delivery stream."""
-    return ingest.current_bronze(_stream_store(spark, base_dir))
+    return ingest.current_bronze(spark, _ingested(spark, base_dir))
 
 
 def stream_genre_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current ids per genre and release year, maintained by the delivery stream."""
-    return _stream_store(spark, base_dir).read(ingest.GENRE_YEAR)
+    return ingest.running_counts(spark, _ingested(spark, base_dir), ingest.GENRE_YEAR)
 
 
 def stream_rating_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current ids per rating label and type, maintained by the delivery stream."""
-    return _stream_store(spark, base_dir).read(ingest.RATING_TYPE)
+    return ingest.running_counts(spark, _ingested(spark, base_dir), ingest.RATING_TYPE)

@@ -2,7 +2,7 @@
 
 For each new batch of records:
 
-1. the batch is merged into the bucketed bronze state (only its buckets);
+1. the batch is merged into the bronze table (only its buckets);
 2. the affected title groups are the (title, type) keys of the batch ids'
    rows before and after the merge;
 3. survivors, id map rows and the four bridges are recomputed for those
@@ -14,26 +14,29 @@ For each new batch of records:
 
 The result equals a build from scratch over all records merged so far, for
 any batching, because each step recomputes exactly the rows whose inputs
-changed. Each table is stored as a new version tagged with the batch, so a
-restart resumes with the first batch not yet committed.
+changed. The model of each batch is a folder of Parquet tables made from the
+one before, so a restart resumes with the first table not yet written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
 from marquee.operators import bridges, clean
-from marquee.plans.bronze_state import BronzeState
+from marquee.plans.bronze_table import BronzeTable
 from marquee.plans.silver import DERIVED_TABLES, LIST_COLUMNS, SilverModel, StoredSilver
-from marquee.plans.store import TableStore
+from marquee.plans.store import TableStore, path_exists
 from marquee.sources.tables import RECORD_COLUMNS, CatalogInputs
 
-BRONZE = "incremental_bronze"
 UNKNOWN_KEY = "unknown"
 
 
+def _silver_as_of(spark: SparkSession, root: str, batch: int) -> TableStore:
+    return TableStore(spark, f"{root}/silver_batch_{batch}")
+
+
 def _group_keys(rows: DataFrame) -> DataFrame:
     return rows.select(key(F.trim("title")).alias(clean.TITLE_KEY), key("type").alias(clean.TYPE_KEY)).distinct()
 
@@ -53,28 +56,29 @@ def _only(table: DataFrame, ids: DataFrame, column: str = "show_id") -> DataFram
     return table.join(ids.select(F.col("show_id").alias(column)), column, "left_semi").select(*table.columns)
 
 
-def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag: str) -> StoredSilver:
-    """Merge one batch of delivered records and update the stored silver model."""
-    state = BronzeState(store, BRONZE)
+def apply_batch(batch: DataFrame, inputs: CatalogInputs, root: str, number: int) -> StoredSilver:
+    """Merge one batch of delivered records and write the silver model as of this batch.
+
+    Batches are numbered from 0 without gaps.
+    """
+    spark = inputs.feed.sparkSession
+    table, store = BronzeTable(spark, root), _silver_as_of(spark, root, number)
     rows = batch.select(*RECORD_COLUMNS)
     ids = rows.filter(F.col("show_id").isNotNull()).select("show_id").distinct()
-    touched = state.touched(rows)
-    before = state.read(touched, before_tag=tag)
-    state.merge(rows, tag)
-    bronze = state.read()
-    if store.has_tag(DERIVED_TABLES[-1], tag):
-        # the last table of this batch is committed: the batch is done
-        return StoredSilver(store)
-    if not all(store.has(n, before_tag=tag) for n in DERIVED_TABLES):
+    # written before the merge and only once, so that a batch which comes again still knows what it replaced
+    held = table.current() if table.exists() else rows.limit(0)
+    replaced = store.put(held.join(ids, "show_id", "left_semi"), "replaced_rows")
+    touched = table.merge(rows)
+    bronze = table.current()
+    if number == 0:
         model = SilverModel(current=bronze, junk=inputs.junk, aliases=inputs.aliases)
         for name in DERIVED_TABLES:
-            model.__dict__[name] = store.put(getattr(model, name), name, "overwrite", tag)
+            model.__dict__[name] = store.put(getattr(model, name), name)
         return StoredSilver(store)
-    old = StoredSilver(store, before_tag=tag)
+    old = StoredSilver(_silver_as_of(spark, root, number - 1))
 
-    after = state.read(touched).join(ids, "show_id", "left_semi")
-    changed = after if before is None else after.unionByName(before.join(ids, "show_id", "left_semi"))
-    groups = _group_keys(changed)
+    after = table.read(touched).select(*RECORD_COLUMNS).join(ids, "show_id", "left_semi")
+    groups = _group_keys(after.unionByName(replaced))
 
     # survivors and id map of the affected groups
     eligible = clean.eligible_rows(bronze, inputs.junk)
@@ -84,7 +88,7 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     survivors = store.put(
         old.survivors.join(groups, _null_safe_on(old.survivors, groups), "left_anti")
         .unionByName(clean.survivors(keyed_g)),
-        "survivors", "overwrite", tag,
+        "survivors",
     )
     survivors_g = survivors.join(groups, _null_safe_on(survivors, groups), "left_semi")
     affected = old_survivors_g.select("show_id").unionByName(survivors_g.select("show_id")).distinct()
@@ -92,29 +96,29 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     mapped = store.put(
         _without(old.mapped, affected, "canonical_show_id")
         .unionByName(clean.crosswalk(eligible_g, survivors_g, LIST_COLUMNS)),
-        "mapped", "overwrite", tag,
+        "mapped",
     )
     mapped_g = _only(mapped, affected, "canonical_show_id")
 
     # bridges of the affected titles, each written and read back
-    rules = old.alias_rules  # the rules do not change between deliveries; kept as stored
+    rules = store.put(old.alias_rules, "alias_rules")  # the rules do not change between deliveries
     directors = store.put(
         _without(old.directors, affected).unionByName(bridges.director_bridge(mapped_g, rules)),
-        "directors", "overwrite", tag,
+        "directors",
     )
     countries_split = store.put(
         _without(old.countries_split, affected).unionByName(bridges.country_bridge(mapped_g)),
-        "countries_split", "overwrite", tag,
+        "countries_split",
     )
     genre_pieces = store.put(
         _without(old.genre_pieces, affected).unionByName(bridges.genre_pieces(mapped_g)),
-        "genre_pieces", "overwrite", tag,
+        "genre_pieces",
     )
     store.put(
         _without(old.genres, affected).unionByName(bridges.repair_broken_genre(_only(genre_pieces, affected))),
-        "genres", "overwrite", tag,
+        "genres",
     )
-    store.put(_without(old.cast, affected).unionByName(bridges.cast_bridge(mapped_g)), "cast", "overwrite", tag)
+    store.put(_without(old.cast, affected).unionByName(bridges.cast_bridge(mapped_g)), "cast")
 
     # imputation: affected titles and titles sharing a director with one of them
     dkey = key("director_cleaned")
@@ -129,21 +133,24 @@ def apply_batch(batch: DataFrame, inputs: CatalogInputs, store: TableStore, tag:
     recipient_directors = _only(named, recipients).select("_dk").filter(F.col("_dk") != UNKNOWN_KEY).distinct()
     scope = named.join(recipient_directors, "_dk", "left_semi").select("show_id").unionByName(recipients).distinct()
     imputed = _only(bridges.impute_countries(_only(countries_split, scope), _only(directors, scope)), recipients)
-    store.put(_without(old.countries, recipients).unionByName(imputed), "countries", "overwrite", tag)
+    store.put(_without(old.countries, recipients).unionByName(imputed), "countries")
     return StoredSilver(store)
 
 
-def refresh(stream: DataFrame, inputs: CatalogInputs, store: TableStore, checkpoint: str) -> StoredSilver:
+def refresh(stream: DataFrame, inputs: CatalogInputs, root: str, checkpoint: str) -> StoredSilver:
     """Apply the delivered files that are new to `stream` and return the model.
 
     The checkpoint records which files went into which batch. After a stop the
-    same batch is applied again under the same tag, and its committed tables
-    are kept.
+    same batch is applied again, and the tables it has written are kept.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, inputs, store, f"batch{batch_id:012d}")
+        apply_batch(batch, inputs, root, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
-    return StoredSilver(store)
+    spark = inputs.feed.sparkSession
+    last = 0
+    while path_exists(spark, _silver_as_of(spark, root, last + 1).root):
+        last += 1
+    return StoredSilver(_silver_as_of(spark, root, last))

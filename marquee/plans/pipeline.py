@@ -1,32 +1,24 @@
 """Batch jobs that write tables: bronze merge, silver build, gold publish, full refresh.
 
-Every job writes through a `TableStore`, so each table is replaced
-atomically, and every write carries a tag derived from the inputs: a rerun,
-or a restart after a stop at any point, skips the tables already committed
-for that tag and writes only the rest. Running twice gives the same tables.
+Each version of the inputs gets a folder of plain Parquet tables of its own. So
+no table that is in use is ever overwritten, and a rerun, or a restart after a
+stop at any point, writes only the tables that are missing.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics, views
 from marquee.operators.bronze import current_rows
-from marquee.plans.bronze_state import DEFAULT_BUCKETS, BronzeState
+from marquee.plans.bronze_table import BUCKETS, BronzeTable
 from marquee.plans.silver import DERIVED_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore, input_fingerprint
 from marquee.sources.tables import CATALOG_COLUMNS, RECORD_COLUMNS, CatalogInputs, table_path
 
 BRONZE = "bronze_reload_merge"
-MERGED_FILES = "merged_file_states"
-
-
-def _digest(*parts: str) -> str:
-    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+MERGED_FILES = "merged_files"
 
 
 def file_states(rows: DataFrame, name: str = "source_file") -> DataFrame:
@@ -35,52 +27,41 @@ def file_states(rows: DataFrame, name: str = "source_file") -> DataFrame:
     return rows.groupBy(name).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
-def content_tag(*frames: DataFrame) -> str:
-    """A tag of what the tables hold."""
-    parts = []
-    for df in frames:
-        total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string")
-        parts += [str(x) for x in df.agg(F.count("*"), total).first()]
-    return _digest(*parts)
-
-
 # -- bronze ------------------------------------------------------------------------------
 
-def merge_deliveries(feed: DataFrame, store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_deliveries(feed: DataFrame, store: TableStore, buckets: int = BUCKETS) -> DataFrame:
     """Upsert delivered records into the bronze table, keyed on show_id.
 
-    Bronze is kept as hash buckets of ids (`BronzeState`): records are merged
-    only into the buckets they fall in. Row count and checksum of each merged
-    file are recorded afterwards, and only a file that holds exactly what was
-    merged before is passed over; one that arrives in parts is merged part by
-    part. Latest-wins merging is order-free and idempotent, so any order or
-    batches give the same table, and what a stop left unrecorded is merged
-    again without harm.
+    Row count and checksum of each merged file are recorded afterwards, and only
+    a file that holds exactly what was merged before is passed over; one that
+    arrives in parts is merged part by part. Latest-wins merging is order-free
+    and idempotent, so any order or batches give the same table, and what a stop
+    left unrecorded is merged again without harm.
     """
-    state = BronzeState(store, BRONZE, buckets)
+    bronze, merged = BronzeTable(store.spark, store.root, buckets), f"{MERGED_FILES}_{buckets}"
     files = file_states(feed.select(*RECORD_COLUMNS))
-    if store.has(MERGED_FILES):
-        files = files.join(store.read(MERGED_FILES), ["source_file", "rows", "checksum"], "left_anti")
+    if store.has(merged):
+        files = files.join(store.read(merged), ["source_file", "rows", "checksum"], "left_anti")
     if not files.isEmpty():
-        state.merge(feed.join(files.select("source_file"), "source_file", "left_semi"), uuid.uuid4().hex)
-        store.write(files, MERGED_FILES, "append")
-    current = state.read()
-    if current is None:
-        raise ValueError("no delivered records to merge")
-    return current
+        bronze.merge(feed.join(files.select("source_file"), "source_file", "left_semi"))
+        store.append(files, merged)
+    return bronze.current()
 
 
-def follow_deliveries(feed: DataFrame, store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def follow_deliveries(feed: DataFrame, store: TableStore, buckets: int = BUCKETS) -> DataFrame:
     """Keep the bronze table equal to all of `feed`, merging only the files that are new.
 
-    Where a file merged earlier has changed or gone, the table is built anew.
+    Where a file merged earlier has changed or gone, the table is built anew. The
+    record of merged files is emptied before and filled after that, so that a
+    build which stopped half-way is done again.
     """
+    merged = f"{MERGED_FILES}_{buckets}"
     files = file_states(feed.select(*RECORD_COLUMNS))
-    if store.has(MERGED_FILES):
-        merged = store.read(MERGED_FILES)
-        if not merged.join(files, ["source_file", "rows", "checksum"], "left_anti").isEmpty():
-            BronzeState(store, BRONZE, buckets).replace(feed, uuid.uuid4().hex)
-            store.write(files, MERGED_FILES, "overwrite")
+    held = store.read(merged) if store.has(merged) else files.limit(0)
+    if held.isEmpty() or not held.join(files, ["source_file", "rows", "checksum"], "left_anti").isEmpty():
+        store.write(files.limit(0), merged)
+        BronzeTable(store.spark, store.root, buckets).replace(feed)
+        store.write(files, merged)
     return merge_deliveries(feed, store, buckets)
 
 
@@ -155,19 +136,19 @@ ANSWERS = {
 }
 
 
-def build_model(current: DataFrame, inputs: CatalogInputs, store: TableStore, tag: str) -> StoredSilver:
-    """Write the silver model's tables from stored current rows, each once per tag."""
+def build_model(current: DataFrame, inputs: CatalogInputs, store: TableStore) -> StoredSilver:
+    """Write the silver model's tables from stored current rows; tables already written are kept."""
     model = SilverModel(current=current, junk=inputs.junk, aliases=inputs.aliases)
     for name in DERIVED_TABLES:
-        model.__dict__[name] = store.put(getattr(model, name), name, "overwrite", tag)
+        model.__dict__[name] = store.put(getattr(model, name), name)
     stored = StoredSilver(store)
     stored.__dict__["current"] = current
     return stored
 
 
-def publish_silver(model: StoredSilver, store: TableStore, tag: str, mode: str = "overwrite") -> list[str]:
+def publish_silver(model: StoredSilver, store: TableStore) -> list[str]:
     for public, attr in SILVER_TABLES.items():
-        store.write(getattr(model, attr), public, mode, tag)
+        store.put(getattr(model, attr), public)
     return list(SILVER_TABLES)
 
 
@@ -193,31 +174,43 @@ def publish_gold(spark: SparkSession, silver: TableStore) -> DataFrame:
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStore,
-                    mode: str = "overwrite", tag: str | None = None) -> DataFrame:
+def catalog_refresh(spark: SparkSession, inputs: CatalogInputs, store: TableStore) -> DataFrame:
     """Deliveries to bronze, the silver model, gold views and the twelve answers.
 
-    Each result is written as a table of `store`; the returned rows give
-    every written table's name and row count. With the same inputs a rerun,
-    or a restart after a stop at any point, writes nothing twice.
+    `store` is a folder of its own for these inputs. Each result is written as a
+    table there; the returned rows give every written table's name and row
+    count. A rerun, or a restart after a stop at any point, writes only what is
+    missing.
     """
-    tag = tag or _digest("refresh", mode, content_tag(inputs.feed, inputs.junk, inputs.aliases))
-    bronze = follow_deliveries(inputs.feed, store)
-    model = build_model(bronze, inputs, store, tag)
+    bronze = store.put(current_rows(inputs.feed), BRONZE)
+    model = build_model(bronze, inputs, store)
     # stop before publishing anything built on a model that breaks an invariant
     gold = gold_views(model)
     views.assert_integrity(views.integrity_checks(
         model.titles, model.directors, model.countries, model.genres, model.cast, gold["summary"]
     ))
-    written = [BRONZE, *publish_silver(model, store, tag, mode)]
-    for name, df in gold.items():
-        store.write(df, f"gold_{name}_view", mode, tag)
-        written.append(f"gold_{name}_view")
-    for name, fn in ANSWERS.items():
-        store.write(fn(model), name, mode, tag)
+    written = [BRONZE, *publish_silver(model, store)]
+    results = {f"gold_{name}_view": df for name, df in gold.items()} | {name: fn(model) for name, fn in ANSWERS.items()}
+    for name, df in results.items():
+        store.put(df, name)
         written.append(name)
-    counts = [(BRONZE, bronze.count())] + [(name, store.read(name).count()) for name in written[1:]]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, store.read(name).count()) for name in written], "table_name string, row_count bigint")
+
+
+def append_refresh(refreshed: DataFrame, store: TableStore, history: TableStore) -> DataFrame:
+    """Add the tables of one refresh to those of earlier ones; return the row counts of all.
+
+    Each table of `history` has one partition per refresh, named for the folder
+    of `store`, so that adding the same refresh again changes nothing. Bronze
+    holds all deliveries anyway and isn't added up.
+    """
+    counts = []
+    for name, rows in sorted(tuple(r) for r in refreshed.collect()):
+        if name != BRONZE:
+            store.read(name).write.mode("overwrite").parquet(f"{history.path(name)}/refresh=of_{store.root.rsplit('/', 1)[-1]}")
+            rows = history.read(name).count()
+        counts.append((name, rows))
+    return history.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def with_uploads(current: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -231,15 +224,15 @@ def with_uploads(current: DataFrame, uploads: DataFrame) -> DataFrame:
     return current.select(*RECORD_COLUMNS).unionByName(latest.join(ids, "show_id", "left_anti").select(*RECORD_COLUMNS))
 
 
-def refresh_with_uploads(current: DataFrame, uploads: DataFrame, inputs: CatalogInputs, store: TableStore, tag: str) -> DataFrame:
+def refresh_with_uploads(current: DataFrame, uploads: DataFrame, inputs: CatalogInputs, store: TableStore) -> DataFrame:
     """Rebuild silver from current and uploaded rows and publish the summary; return it.
 
     Other sessions of the application read the summary as `global_temp.catalog_summary`.
     """
-    bronze = store.put(with_uploads(current, uploads), "bronze_with_uploads", tag=tag)
-    model = build_model(bronze, inputs, store, tag)
-    publish_silver(model, store, tag)
-    summary = store.put(gold_views(model)["summary"], "gold_summary_view", tag=tag)
+    bronze = store.put(with_uploads(current, uploads), "bronze_with_uploads")
+    model = build_model(bronze, inputs, store)
+    publish_silver(model, store)
+    summary = store.put(gold_views(model)["summary"], "gold_summary_view")
     summary.createOrReplaceGlobalTempView("catalog_summary")
     return summary
 

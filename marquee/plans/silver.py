@@ -105,18 +105,16 @@ class StoredSilver:
     """A silver model whose tables are read from a `TableStore` when first used.
 
     `names` maps model table names to other stored names, e.g. to read the
-    published silver tables; with `before_tag` the tables are read as they
-    were before the writes carrying that tag.
+    published silver tables.
     """
 
-    def __init__(self, store: TableStore, names: dict[str, str] | None = None, before_tag: str | None = None):
+    def __init__(self, store: TableStore, names: dict[str, str] | None = None):
         self.store = store
         self.names = names or {}
-        self.before_tag = before_tag
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in MODEL_TABLES:
-            df = self.store.read(self.names.get(name, name), self.before_tag)
+            df = self.store.read(self.names.get(name, name))
             self.__dict__[name] = df
             return df
         raise AttributeError(name)
@@ -143,11 +141,11 @@ def silver_store(spark: SparkSession, base_dir: str) -> TableStore:
 
 
 def build_stored(store: TableStore, inputs: CatalogInputs) -> StoredSilver:
-    """Write the model table by table; tables already committed are kept.
+    """Write the model table by table; tables already written are kept.
 
     Each step reads the stored tables of the steps before it. A build that
     stopped part-way is finished by the next call without redoing its
-    committed tables.
+    complete tables.
     """
     model = SilverModel(current=current_rows(inputs.feed), junk=inputs.junk, aliases=inputs.aliases)
     for name in MODEL_TABLES:

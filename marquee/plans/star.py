@@ -28,27 +28,29 @@ def member_ids(names: DataFrame, store: TableStore) -> DataFrame:
         names = names.join(known, ["dimension", "member_key"], "left_anti")
         last = known.agg(F.max("member_id")).first()[0] or 0
     if not store.has(MEMBER_IDS) or not names.isEmpty():
-        store.write(names.withColumn("member_id", F.monotonically_increasing_id() + F.lit(last + 1)), MEMBER_IDS, "append")
+        store.append(names.withColumn("member_id", F.monotonically_increasing_id() + F.lit(last + 1)), MEMBER_IDS)
     return store.read(MEMBER_IDS)
 
 
-def build_star(model: StoredSilver, store: TableStore, tag: str) -> DataFrame:
+def build_star(model: StoredSilver, lasting: TableStore, store: TableStore) -> DataFrame:
     """Write the star schema of a silver model; return its links with names: (show_id, dimension, member, member_id).
 
+    The tables go to `store`, a folder of this model's own; member ids are kept in `lasting` for all models.
+
     Names that differ only in case or trailing spaces are one member, shown in
     the binary smallest spelling. A member keeps its id in later builds, also
     where its shown spelling changes. Raises if a link lacks its title or member.
     """
     bridges = {d: getattr(model, table).select("show_id", F.col(c).alias("member"), key(c).alias("member_key")) for d, table, c in DIMENSIONS}
     names = [b.select(F.lit(d).alias("dimension"), "member_key") for d, b in bridges.items()]
-    ids = member_ids(reduce(DataFrame.union, names).distinct(), store)
-    titles = store.put(model.titles, "star_titles", tag=tag)
+    ids = member_ids(reduce(DataFrame.union, names).distinct(), lasting)
+    titles = store.put(model.titles, "star_titles")
     out = []
     for name, bridge in bridges.items():
         of = ids.where(F.col("dimension") == name).select("member_key", "member_id")
         spellings = bridge.groupBy("member_key").agg(F.min("member").alias("member"))
-        members = store.put(spellings.join(of, "member_key").select("member_id", "member"), f"dimension_{name}", tag=tag)
-        links = store.put(bridge.join(of, "member_key", "left").select("show_id", "member_id"), f"links_{name}", tag=tag)
+        members = store.put(spellings.join(of, "member_key").select("member_id", "member"), f"dimension_{name}")
+        links = store.put(bridge.join(of, "member_key", "left").select("show_id", "member_id"), f"links_{name}")
         loose = links.join(members, "member_id", "left_anti").union(links.join(titles, "show_id", "left_anti").select("member_id", "show_id"))
         if not loose.isEmpty():
             raise ValueError(f"links_{name} has rows without a title or a member")

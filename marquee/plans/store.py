@@ -1,26 +1,11 @@
-"""Stored Parquet tables below one root folder, replaced atomically.
-
-Each write of a table goes to a new version folder `<root>/<table>/<version>`;
-Spark's job commit drops `_SUCCESS` into it only when every file is in
-place. Readers take the newest committed full version plus any appended
-versions after it, so a stop in the middle of a write leaves the previous
-table readable and never exposes half a table. Older versions are kept.
-"""
+"""Parquet tables below one folder, written with Spark's own overwrite and append."""
 
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-FULL = "full"
-APPEND = "append"
-BUCKETS = "buckets"
-WHOLE = "whole"
-BUCKET = "_bucket"
-
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,11 +18,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just written itself."""
     p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    fs.delete(p, True)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -61,104 +45,35 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 class TableStore:
-    """Named Parquet tables under `root`, each with committed versions."""
+    """Parquet tables `<root>/<name>`.
+
+    A table is there once Spark has marked its write as complete, so a write
+    that stopped half-way counts as none and is done again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table_dir(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def committed_versions(self, name: str, before_tag: str | None = None) -> list[str]:
-        """Committed versions, oldest first; with `before_tag`, only those before that tag's write."""
-        base = self._table_dir(name)
-        versions = [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
-        if before_tag is not None:
-            for i, v in enumerate(versions):
-                if f"-{before_tag}-" in v:
-                    return versions[:i]
-        return versions
-
-    def has(self, name: str, before_tag: str | None = None) -> bool:
-        return any(v.endswith(FULL) or v.endswith(BUCKETS) for v in self.committed_versions(name, before_tag))
-
-    def has_tag(self, name: str, tag: str) -> bool:
-        return any(f"-{tag}-" in v for v in self.committed_versions(name))
-
-    def current_paths(self, name: str, before_tag: str | None = None) -> list[str]:
-        versions = self.committed_versions(name, before_tag)
-        fulls = [i for i, v in enumerate(versions) if v.endswith(FULL)]
-        if not fulls:
-            raise FileNotFoundError(f"no committed version of table {name!r} in {self.root}")
-        return [f"{self._table_dir(name)}/{v}" for v in versions[fulls[-1]:]]
-
-    def read(self, name: str, before_tag: str | None = None) -> DataFrame:
-        """The table as committed now, or as it was before the write tagged `before_tag`.
-
-        A bucketed table (written with `write_buckets`) is read as the newest
-        version of each of its buckets.
-        """
-        versions = self.committed_versions(name, before_tag)
-        if versions and versions[-1].endswith(BUCKETS):
-            return self.spark.read.parquet(*self.bucket_paths(name, None, before_tag))
-        return self.spark.read.parquet(*self.current_paths(name, before_tag))
-
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> str:
-        """Write `df` as a new version: a full replacement, or rows appended to it.
-
-        With a `tag`, the write is done once: nothing is written again where the
-        newest version has the same tag (a rerun after a stop), or where rows
-        with this tag have been appended before.
-        """
-        if mode not in ("overwrite", "append"):
-            raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-        if tag is not None:
-            versions = self.committed_versions(name)
-            done = [v for v in (versions if mode == "append" else versions[-1:]) if f"-{tag}-" in v]
-            if done:
-                return done[-1]
-        kind = FULL if mode == "overwrite" or not self.has(name) else APPEND
-        version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}-{kind}"
-        df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/{version}")
-        return version
-
-    def put(self, df: DataFrame, name: str, mode: str = "overwrite", tag: str | None = None) -> DataFrame:
-        """Write, then return the stored table (its lineage starts at the files)."""
-        self.write(df, name, mode, tag)
-        return self.read(name)
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    # -- bucketed tables: a write replaces only the buckets it holds ------------
-
-    def write_buckets(self, df: DataFrame, name: str, count: int, whole: bool, tag: str) -> None:
-        """Write rows carrying a `_bucket` column as a new version of just those buckets.
-
-        `count` is the number of buckets that ids are dealt to; it is stored
-        with the version. A `whole` write replaces the entire table; any other
-        only the buckets it holds. A tag that is committed isn't written again.
-        """
-        if self.has_tag(name, tag):
-            return
-        version = f"{time.time_ns():020d}-{tag}-{count}{WHOLE if whole else ''}{BUCKETS}"
-        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self._table_dir(name)}/{version}")
-
-    def bucket_count(self, name: str, before_tag: str | None = None) -> int | None:
-        """The number of buckets the stored table is dealt to; None if there is no table."""
-        versions = self.committed_versions(name, before_tag)
-        return int(versions[-1].rsplit("-", 1)[1].removesuffix(BUCKETS).removesuffix(WHOLE)) if versions else None
-
-    def bucket_paths(self, name: str, buckets: set[int] | None = None, before_tag: str | None = None) -> list[str]:
-        """Folder of the newest committed version of each bucket.
-
-        With `before_tag`, versions from the one carrying that tag onwards
-        are ignored: the table as it was before that write.
-        """
-        newest: dict[str, str] = {}
-        base = self._table_dir(name)
-        for v in self.committed_versions(name, before_tag):
-            if v.endswith(WHOLE + BUCKETS):
-                newest.clear()
-            for d in list_dirs(self.spark, f"{base}/{v}"):
-                if d.startswith(f"{BUCKET}=") and (buckets is None or int(d.split("=", 1)[1]) in buckets):
-                    newest[d] = f"{base}/{v}/{d}"
-        return [newest[k] for k in sorted(newest)]
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Put `df` in place of the table; `df` must not read the table itself."""
+        df.write.mode("overwrite").parquet(self.path(name))
+
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to the table, or begin it."""
+        df.write.mode("append" if self.has(name) else "overwrite").parquet(self.path(name))
+
+    def put(self, df: DataFrame, name: str) -> DataFrame:
+        """The stored table; it is written from `df` first where it isn't there yet."""
+        if not self.has(name):
+            self.write(df, name)
+        return self.read(name)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Version of the layout of stored tables below the work folder; a library
 # that changes the layout gets fresh folders instead of misreading old ones.
-STORE_LAYOUT = 4
+STORE_LAYOUT = 5
 
 
 def work_root(spark: SparkSession) -> str:

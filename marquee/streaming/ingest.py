@@ -3,35 +3,39 @@
 Delivered record files land in a folder; a Structured Streaming file source
 picks them up in micro-batches, and `foreachBatch` upserts each batch into
 the bronze table (latest delivery per id wins). The stream's checkpoint
-records which files were taken; every table write of a batch is tagged with
-the batch id, so a batch replayed after a restart finds its writes
-committed and repeats none of them: exactly-once into bronze, with no row
-ever dropped as late, since recency is decided by the load time itself.
-
-Bronze is kept as hash buckets of ids, and a batch rewrites only the
-buckets it falls in. The two running counts (ids per genre and year, ids per
-rating label and type) are updated by the batch's change: the contributions
-of its ids after the merge minus those before, so a corrected record moves
-its id from its old group to its new one.
+records which files were taken. A batch that comes again after a restart
+changes nothing, and no row is ever dropped as late, since recency is decided
+by the load time itself.
+
+The running counts (ids per genre and year, ids per rating label and type) are
+kept per bucket of ids, like bronze: a batch recounts the buckets it falls in, so
+a corrected record moves its id from its old group to its new one.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.functions.text import key, recode_rating
-from marquee.plans.bronze_state import DEFAULT_BUCKETS, BronzeState
-from marquee.plans.store import TableStore
-from marquee.sources.tables import RECORD_COLUMNS
+from marquee.plans.bronze_table import BUCKET, BUCKETS, BronzeTable, overwrite_buckets
+
+# Running counts: folder and group columns.
+GENRE_YEAR = "genre_year_counts"
+RATING_TYPE = "rating_type_counts"
+GROUPS = {GENRE_YEAR: ["genre", "release_year"], RATING_TYPE: ["rating_cleaned", "type"]}
 
-BRONZE = "stream_bronze"
-GENRE_YEAR = "stream_genre_year_counts"
-RATING_TYPE = "stream_rating_by_type"
+
+def first_delivery(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the oldest part file at `path`.
+
+    Deliveries add part files and leave the earlier ones alone, so it stays the
+    same until the whole folder is written anew. Only file metadata is read.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return str(files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0])
 
 
 def delivery_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1,
@@ -46,99 +50,69 @@ def delivery_stream(spark: SparkSession, folder: str, schema: StructType, files_
     return reader.parquet(folder)
 
 
-def genre_year_counts(current: DataFrame) -> DataFrame:
-    """Ids per genre key and release year over current rows with an id and a year."""
+def genre_year_counts(current: DataFrame, *by: str) -> DataFrame:
+    """Ids per genre key and release year over current rows with an id and a year; `by` names further group columns."""
     rows = current.filter(F.col("show_id").isNotNull() & F.col("release_year").isNotNull())
     pieces = rows.select(
-        "show_id", "release_year",
+        *by, "show_id", "release_year",
         F.explode(F.split(F.coalesce("listed_in", F.lit("Unknown")), ",")).alias("_p"),
     )
     return (
-        pieces.select("show_id", "release_year", key(F.trim("_p")).alias("genre"))
-        .groupBy("genre", "release_year")
+        pieces.select(*by, "show_id", "release_year", key(F.trim("_p")).alias("genre"))
+        .groupBy(*by, "genre", "release_year")
         .agg(F.count_distinct("show_id").alias("ids"))
     )
 
 
-def rating_type_counts(current: DataFrame) -> DataFrame:
-    """Ids per rating label and type key over current rows with an id."""
+def rating_type_counts(current: DataFrame, *by: str) -> DataFrame:
+    """Ids per rating label and type key over current rows with an id; `by` names further group columns."""
     return (
         current.filter(F.col("show_id").isNotNull())
-        .groupBy(recode_rating("rating").alias("rating_cleaned"), key("type").alias("type"))
+        .groupBy(*by, recode_rating("rating").alias("rating_cleaned"), key("type").alias("type"))
         .agg(F.count("*").alias("ids"))
     )
 
 
-def _apply_delta(store: TableStore, name: str, keys: list[str], old: DataFrame | None, new: DataFrame,
-                 contributions, tag: str) -> None:
-    """Counts after a batch: stored counts, plus the new rows' contributions, minus the replaced rows'.
-
-    The counts table holds one row per group (genre and year, label and
-    type), so it is small whatever the catalog size; only the batch's ids
-    are recounted.
-    """
-    if store.has_tag(name, tag):
-        return
-    parts = [contributions(new).select(*keys, F.col("ids").alias("_d"))]
-    if old is not None:
-        parts.append(contributions(old).select(*keys, (-F.col("ids")).alias("_d")))
-    if store.has(name):
-        parts.append(store.read(name).select(*keys, F.col("ids").alias("_d")))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total.unionByName(p)
-    counts = total.groupBy(*keys).agg(F.sum("_d").alias("ids")).filter(F.col("ids") > 0)
-    store.write(counts, name, "overwrite", tag)
-
-
-def upsert_batch(store: TableStore, buckets: int = DEFAULT_BUCKETS, stream: str = ""):
-    """The `foreachBatch` function: merge one micro-batch into bronze, update the counts.
-
-    Only the id buckets the batch falls in are read and rewritten. The rows
-    of the batch's ids before and after the merge give the change of the
-    running counts, so a corrected record moves its id between groups.
-    `stream` names the stream, so that batches of two streams into the same
-    store are told apart.
-    """
-    name = hashlib.sha1(stream.encode()).hexdigest()[:8]
-    state = BronzeState(store, BRONZE, buckets)
+def upsert_batch(spark: SparkSession, root: str, buckets: int = BUCKETS):
+    """The `foreachBatch` function: merge one micro-batch into bronze, recount the buckets it falls in."""
+    bronze = BronzeTable(spark, root, buckets)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}batch{batch_id:012d}"
-        rows = batch.select(*RECORD_COLUMNS)
-        ids = rows.filter(F.col("show_id").isNotNull()).select("show_id").distinct()
-        touched = state.touched(rows)
+        touched = bronze.merge(batch)
         if not touched:
             return
-        before = state.read(touched, before_tag=tag)
-        old = before.join(ids, "show_id", "left_semi") if before is not None else None
-        state.merge(rows, tag)
-        new = state.read(touched).join(ids, "show_id", "left_semi")
-        _apply_delta(store, GENRE_YEAR, ["genre", "release_year"], old, new, genre_year_counts, tag)
-        _apply_delta(store, RATING_TYPE, ["rating_cleaned", "type"], old, new, rating_type_counts, tag)
+        rows = bronze.read(touched)
+        # a bucket left without any count still needs a row, to replace its earlier counts
+        emptied = rows.select(BUCKET, F.lit(0).cast("long").alias("ids")).distinct()
+        for name, count in ((GENRE_YEAR, genre_year_counts), (RATING_TYPE, rating_type_counts)):
+            counts = count(rows, BUCKET).unionByName(emptied, allowMissingColumns=True)
+            overwrite_buckets(counts, f"{root}/{name}_{buckets}")
 
     return run
 
 
-def start_ingest(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True,
-                 buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Start the ingest stream; with `available_now` it stops once every landed file is in."""
-    writer = stream.writeStream.foreachBatch(upsert_batch(store, buckets, checkpoint)).option("checkpointLocation", checkpoint)
+def start_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                 buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the ingest stream into the tables below `root`; with `available_now` it stops once every landed file is in."""
+    run = upsert_batch(stream.sparkSession, root, buckets)
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def ingest_available(spark: SparkSession, folder: str, schema: StructType, store: TableStore, checkpoint: str,
-                     files_per_batch: int = 1, pattern: str | None = None) -> TableStore:
+def ingest_available(spark: SparkSession, folder: str, schema: StructType, root: str, checkpoint: str,
+                     files_per_batch: int = 1, pattern: str | None = None) -> None:
     """Take in every file landed so far, then stop; rerunning resumes from the checkpoint."""
-    query = start_ingest(delivery_stream(spark, folder, schema, files_per_batch, pattern), store, checkpoint)
+    query = start_ingest(delivery_stream(spark, folder, schema, files_per_batch, pattern), root, checkpoint)
     query.awaitTermination()
-    return store
 
 
-def current_bronze(store: TableStore, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def current_bronze(spark: SparkSession, root: str, buckets: int = BUCKETS) -> DataFrame:
     """The current rows the stream has built so far."""
-    current = BronzeState(store, BRONZE, buckets).read()
-    if current is None:
-        raise ValueError("the stream has not taken in any records yet")
-    return current
+    return BronzeTable(spark, root, buckets).current()
+
+
+def running_counts(spark: SparkSession, root: str, name: str, buckets: int = BUCKETS) -> DataFrame:
+    """Ids per group over all buckets: `GENRE_YEAR` or `RATING_TYPE`."""
+    counts = spark.read.parquet(f"{root}/{name}_{buckets}")
+    return counts.groupBy(*GROUPS[name]).agg(F.sum("ids").alias("ids")).where("ids > 0")

@@ -11,6 +11,7 @@ from marquee import jobs
 from marquee.operators.bridges import validate_aliases
 from marquee.operators.bronze import current_rows
 from marquee.plans import pipeline, star, uploads
+from marquee.plans.bronze_table import BronzeTable, overwrite_buckets
 from marquee.plans.silver import SilverModel, stored_silver
 from marquee.plans.store import TableStore
 from marquee.sources.csv_records import parse_records
@@ -54,13 +55,26 @@ def _same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_another_bucket_count_keeps_every_row_once(spark, data_dir, scratch):
+def test_a_merge_that_stopped_half_way_is_finished_by_the_next(spark, data_dir, scratch):
     feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
-    store = TableStore(spark, scratch)
-    pipeline.merge_deliveries(feed.where("line_no > 1"), store, buckets=6)
-    for buckets in (4, 8):
-        merged = pipeline.merge_deliveries(feed.where(f"line_no <= {buckets}"), store, buckets=buckets)
-        assert _same(merged, current_rows(feed))
+    table = BronzeTable(spark, scratch, buckets=4)
+    table.merge(feed.where("line_no % 2 = 0"))
+    # as after a stop between the two writes: the merged rows are there, the table has lost its buckets
+    table.merged.write(table.read(), "rows")
+    table.merged.write(table.read().limit(0), "empty")
+    overwrite_buckets(table.merged.read("empty"), table.path, whole=True)
+    assert table.merge(feed.where("line_no % 2 = 1")) and _same(table.current(), current_rows(feed))
+
+
+def test_a_bucket_keeps_no_counts_of_rows_that_left_their_group(spark, data_dir, scratch):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "title_feed")
+    run = ingest.upsert_batch(spark, scratch, buckets=4)
+    later = feed.withColumn("ingested_at", F.lit("2999-01-01").cast("timestamp")).withColumn("release_year", F.lit(None).cast("long"))
+    run(feed, 0)
+    run(feed, 0)
+    assert _same(ingest.running_counts(spark, scratch, ingest.GENRE_YEAR, 4), ingest.genre_year_counts(current_rows(feed)))
+    run(later, 1)
+    assert ingest.running_counts(spark, scratch, ingest.GENRE_YEAR, 4).isEmpty()
 
 
 def test_bronze_follows_new_changed_and_removed_files(spark, data_dir, scratch):
@@ -103,10 +117,10 @@ def test_uploads_add_titles_but_never_replace_delivered_ones(spark, data_dir):
 
 
 def test_star_members_keep_their_ids(spark, data_dir, scratch):
-    model, store = stored_silver(spark, f"{data_dir}/sf0.001"), TableStore(spark, scratch)
+    model, lasting = stored_silver(spark, f"{data_dir}/sf0.001"), TableStore(spark, scratch)
     small = SimpleNamespace(titles=model.titles, **{t: getattr(model, t).where("show_id < 's3'") for _, t, _ in star.DIMENSIONS})
-    first = star.build_star(small, store, "first").select("dimension", F.lower(F.rtrim("member")).alias("m"), "member_id").distinct()
-    links = star.build_star(model, store, "second")
+    first = star.build_star(small, lasting, TableStore(spark, f"{scratch}/first")).select("dimension", F.lower(F.rtrim("member")).alias("m"), "member_id").distinct()
+    links = star.build_star(model, lasting, TableStore(spark, f"{scratch}/second"))
     second = links.select("dimension", F.lower(F.rtrim("member")).alias("m"), "member_id").distinct()
     assert first.exceptAll(second).isEmpty() and first.count() < second.count() == second.select("member_id").distinct().count()
     assert links.count() == sum(getattr(model, t).count() for _, t, _ in star.DIMENSIONS)

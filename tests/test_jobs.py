@@ -105,15 +105,13 @@ def test_components_follow_chains(spark):
                    ("b1", "b1", 2), ("b2", "b1", 2)]
 
 
-def test_store_tagged_writes_happen_once(spark, scratch):
+def test_stored_tables_are_put_once_and_replaced_or_extended_on_request(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    df = spark.range(3)
-    store.write(df, "t", "overwrite", tag="run1")
-    store.write(spark.range(10), "t", "overwrite", tag="run1")
-    assert store.read("t").count() == 3
-    store.write(spark.range(2), "t", "append", tag="run2")
+    assert not store.has("t") and store.put(spark.range(3), "t").count() == 3
+    assert store.put(spark.range(10), "t").count() == 3
+    store.append(spark.range(2), "t")
     assert store.read("t").count() == 5
-    store.write(spark.range(4), "t", "overwrite")
+    store.write(spark.range(4), "t")
     assert store.read("t").count() == 4
 
 
@@ -132,19 +130,19 @@ def test_stream_survives_restart_without_double_counting(spark, sf001, scratch):
     feed = read_table(spark, sf001, "title_feed")
     files = sorted(r[0] for r in feed.select("source_file").distinct().collect())
     landing = os.path.join(scratch, "landing")
-    store = TableStore(spark, os.path.join(scratch, "tables"))
+    root = os.path.join(scratch, "tables")
     ckpt = os.path.join(scratch, "ckpt")
     for i, f in enumerate(files):
         feed.filter(F.col("source_file") == f).write.parquet(os.path.join(landing, f"part{i}"))
-        ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, store, ckpt)
-    ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, store, ckpt)
-    got = ingest.current_bronze(store)
+        ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, root, ckpt)
+    ingest.ingest_available(spark, os.path.join(landing, "*"), feed.schema, root, ckpt)
+    got = ingest.current_bronze(spark, root)
     whole = current_rows(feed)
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
-    counts = store.read(ingest.RATING_TYPE).agg(F.sum("ids")).first()[0]
+    counts = ingest.running_counts(spark, root, ingest.RATING_TYPE).agg(F.sum("ids")).first()[0]
     assert counts == whole.filter(F.col("show_id").isNotNull()).count()
     expected = ingest.genre_year_counts(whole)
-    got_counts = store.read(ingest.GENRE_YEAR)
+    got_counts = ingest.running_counts(spark, root, ingest.GENRE_YEAR)
     assert expected.exceptAll(got_counts).count() == 0 and got_counts.exceptAll(expected).count() == 0
 
 
@@ -175,35 +173,37 @@ def test_incremental_refresh_equals_full_build(spark, sf001, scratch):
 
     inputs = load_catalog(spark, sf001)
     files = sorted(r[0] for r in inputs.feed.select("source_file").distinct().collect())
-    store = TableStore(spark, os.path.join(scratch, "incremental"))
-    for name in reversed(files):
-        got = incremental.apply_batch(inputs.feed.where(F.col("source_file") == name), inputs, store, f"of{files.index(name)}")
+    for number, name in enumerate(reversed(files)):
+        got = incremental.apply_batch(inputs.feed.where(F.col("source_file") == name), inputs, scratch, number)
     full = build_stored(TableStore(spark, os.path.join(scratch, "full")), inputs)
     for name in DERIVED_TABLES:
         assert _same(getattr(got, name), getattr(full, name)), name
 
 
 def test_refresh_twice_writes_nothing_new(spark, data_dir, scratch):
-    from marquee.plans.silver import DERIVED_TABLES
+    from marquee.plans.store import input_fingerprint
     from marquee.sources.tables import load_catalog
 
     inputs = load_catalog(spark, os.path.join(data_dir, "sf0.001"))
     store = TableStore(spark, os.path.join(scratch, "refresh"))
-    first = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
-    versions = {n: store.committed_versions(n) for n in ["silver_titles", "rating_by_type", *DERIVED_TABLES]}
-    second = sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store, tag="run").collect())
-    assert first == second and len(first) == 21
-    assert versions == {n: store.committed_versions(n) for n in versions}
+    refreshed = pipeline.catalog_refresh(spark, inputs, store)
+    first, written = sorted(tuple(r) for r in refreshed.collect()), input_fingerprint(spark, [store.root])
+    assert first == sorted(tuple(r) for r in pipeline.catalog_refresh(spark, inputs, store).collect()) and len(first) == 21
+    assert written == input_fingerprint(spark, [store.root])
     counts = dict(first)
     assert counts["silver_titles"] == counts["gold_summary_view"]
 
+    history = TableStore(spark, os.path.join(scratch, "history"))
+    for _ in range(2):
+        assert first == sorted(tuple(r) for r in pipeline.append_refresh(refreshed, store, history).collect())
+
 
 def test_gold_views_published_by_name(spark, data_dir, scratch):
     from marquee.plans.silver import stored_silver
 
     base = os.path.join(data_dir, "sf0.001")
     store = TableStore(spark, os.path.join(scratch, "gold"))
-    pipeline.publish_silver(stored_silver(spark, base), store, "t")
+    pipeline.publish_silver(stored_silver(spark, base), store)
     counts = dict(tuple(r) for r in pipeline.publish_gold(spark, store).collect())
     assert counts["summary"] == store.read("silver_titles").count()
     assert spark.table("wide").count() == counts["wide"]
