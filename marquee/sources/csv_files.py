@@ -13,28 +13,35 @@ CATALOG_SCHEMA = StructType(
 )
 
 
+MALFORMED = "malformed_record"
+
+
 def read_catalog_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = (),
                      multi_line: bool = True) -> DataFrame:
-    """Catalog rows from headed CSV files, with the fixed twelve-column schema.
+    """Catalog rows from headed CSV files, with the fixed twelve-column schema and `malformed_record`.
 
     Cells may be quoted with `"` (a quote inside is doubled) and may hold
     newlines; empty cells are NULL and text is kept untrimmed. `null_tokens`
-    adds words that also mean NULL (e.g. "NA"). Records that do not fit the
-    schema are dropped (use `sources.csv_records` to keep and explain them).
+    adds words that also mean NULL (e.g. "NA"). The text of a record that does
+    not fit the schema stands in `malformed_record`, which is NULL for all
+    others; what could be read of it is in the other columns.
     `multi_line` is needed for cells with newlines but reads each file in
     one task; turn it off for very large files without such cells.
     """
     df = (
-        spark.read.schema(CATALOG_SCHEMA)
+        spark.read.schema(StructType([*CATALOG_SCHEMA, StructField(MALFORMED, StringType(), True)]))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("mode", "DROPMALFORMED")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    # Spark checks only the columns it reads; this makes it read the year with the record, which it never equals
+    df = df.withColumn(MALFORMED, F.nullif(MALFORMED, F.col("release_year").cast("string")))
     if not null_tokens:
         return df
     tokens = list(null_tokens)
@@ -42,4 +49,4 @@ def read_catalog_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...
         F.when(F.col(c).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
         if c != "release_year" else F.col(c)
         for c in CATALOG_COLUMNS
-    ])
+    ], MALFORMED)

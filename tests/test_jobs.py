@@ -256,10 +256,30 @@ def test_csv_files_read_like_parsed_records(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "upload.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(records) + "\n")
-    got = sorted(tuple(r) for r in read_catalog_csv(spark, folder).collect())
+    got = sorted(tuple(r)[:-1] for r in read_catalog_csv(spark, folder).collect())
     df = spark.createDataFrame([("f", i + 1, r) for i, r in enumerate(records)],
                                "file_name string, record_no bigint, record string")
     want = sorted(tuple(r)[2:] for r in parse_records(df).valid.collect())
     assert got == want
     with_nulls = read_catalog_csv(spark, folder, null_tokens=("NA", "null")).filter("show_id = 's2'").first()
     assert with_nulls["cast"] is None and with_nulls["country"] is None
+
+    # made-up faults: too few fields, a year that is none
+    faulty = ["s4,too,few", "s5,Movie,T,,,,,20x0,,,,"]
+    with open(os.path.join(folder, "faulty.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join([HEADER, *faulty]) + "\n")
+    read = read_catalog_csv(spark, folder).select("malformed_record").collect()
+    assert sorted(r.malformed_record for r in read if r.malformed_record) == faulty and len(read) == 5
+
+
+def test_types_apart_in_the_model_are_no_duplicates(spark):
+    from marquee.operators.views import integrity_checks
+
+    # made-up titles: a leading space sets a type apart, a trailing one doesn't
+    def violations(*types):
+        titles = spark.createDataFrame([(f"s{i}", "T", t) for i, t in enumerate(types)], "show_id string, title string, type string")
+        bridge = titles.select("show_id", "title", titles.title.alias("cast"))
+        checks = integrity_checks(titles, bridge, bridge, bridge, bridge, titles)
+        return {r.check_name: r.violations for r in checks.collect()}["duplicate_title_keys"]
+
+    assert violations("MOVIE", " MOVIE") == 0 and violations("MOVIE", "Movie ") == 1
