@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key
-from marquee.operators import analytics, audit, bridges, clean, deliveries, descriptions, fuzzy, linkage, performers, views
+from marquee.operators import analytics, audit, bridges, clean, deliveries, descriptions, fuzzy, item_sets, linkage, performers, views
 from marquee.plans.silver import StoredSilver, stored_silver
 from marquee.sources.csv_records import ParsedRecords
 from marquee.streaming import ingest
@@ -444,6 +444,13 @@ def performer_trios(spark: SparkSession, base_dir: str, min_titles: int = 2) ->
     return performers.performer_trios(m.titles, m.cast, min_titles)
 
 
+def frequent_item_sets(spark: SparkSession, base_dir: str, min_titles: int = 5) -> DataFrame:
+    """Genres and performers that often occur together, to plan recommendations and shelves."""
+    ensure_checkpoint_dir(spark)
+    m = _model(spark, base_dir)
+    return item_sets.frequent_sets(m.genres, m.cast, min_titles)
+
+
 def similar_descriptions(spark: SparkSession, base_dir: str, least: float = 0.7) -> DataFrame:
     """Pairs of titles with much the same description."""
     ensure_checkpoint_dir(spark)

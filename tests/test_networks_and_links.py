@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import random
+from collections import Counter
 
-from marquee.operators import analytics, deliveries, descriptions, linkage, performers
+from marquee.operators import analytics, deliveries, descriptions, item_sets, linkage, performers
 
 CAST = [
     ("s1", "Ann"), ("s1", "Bob"), ("s1", "Cy"), ("s2", "ann "), ("s2", "Bob"), ("s2", "Cy"), ("s2", "Di"),
@@ -95,3 +97,27 @@ def test_types_that_differ_in_trailing_spaces_share_months(spark):
     )
     got = {(r.month.month, r.type): tuple(r)[2:] for r in analytics.monthly_additions_trend(titles, current).collect()}
     assert got == {(3, "MOVIE"): (2, None, None), (5, "MOVIE"): (1, 2, -1), (5, None): (1, None, None)}
+
+
+def test_item_sets_equal_a_count_of_all_subsets(spark):
+    # made-up titles with up to four genres and performers each
+    dice = random.Random(3)
+    genres = {(f"s{i}", dice.choice(["Drama", "drama ", "Kids", "Unknown"])) for i in range(60) for _ in range(2)}
+    cast = {(f"s{i}", dice.choice(["Ann", "Bob", "Cy", "genre"])) for i in range(60) for _ in range(2)}
+    by_title = {}
+    for kind, rows in (("g", genres), ("p", cast)):
+        for title, name in rows:
+            if name != "Unknown":
+                by_title.setdefault(title, set()).add((kind, "Drama" if name == "drama " else name))
+    counts = Counter(s for items in by_title.values() for n in range(2, 5) for s in itertools.combinations(sorted(items), n))
+    for least in (1, 7):
+        want = {tuple(tuple(n for k, n in s if k == kind) for kind in "gp") + (n,) for s, n in counts.items() if n >= least}
+        found = item_sets.frequent_sets(
+            spark.createDataFrame(sorted(genres), "show_id string, genre string"), spark.createDataFrame(sorted(cast), "show_id string, cast string"), least
+        ).collect()
+        assert {(tuple(r.genres), tuple(r.performers), r.titles) for r in found} == want and len(found) == len(want)
+
+
+def test_no_titles_have_no_item_sets(spark):
+    none = spark.createDataFrame([], "show_id string, genre string, cast string")
+    assert item_sets.frequent_sets(none, none, 2).isEmpty()
