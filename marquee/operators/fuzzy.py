@@ -35,8 +35,11 @@ def near_pairs(names: DataFrame, max_distance: int = 2) -> DataFrame:
     """Every unordered pair of names within `max_distance` edits (1 or 2), exactly.
 
     Candidates come from an equi-join on 64-bit hashes of shared deletion
-    variants, never from comparing all pairs; each candidate is then checked
-    with Spark's bounded `levenshtein`, which also removes hash collisions.
+    variants, never from comparing all pairs; each candidate is checked with
+    Spark's bounded `levenshtein` as it is met, which also removes hash
+    collisions, so only true pairs travel on. A name has hundreds of variants,
+    which the planner's size estimate leaves out; the hint keeps it from
+    broadcasting them.
     """
     if max_distance not in (1, 2):
         raise ValueError("deletion variants cover edit distances 1 and 2")
@@ -44,11 +47,9 @@ def near_pairs(names: DataFrame, max_distance: int = 2) -> DataFrame:
     keyed = names.select("name", F.explode(hashes).alias("variant"))
     a = keyed.select(F.col("name").alias("name_a"), "variant")
     b = keyed.select(F.col("name").alias("name_b"), "variant")
-    pairs = a.join(b, "variant").filter(F.col("name_a") < F.col("name_b")).select("name_a", "name_b").distinct()
+    met = a.hint("merge").join(b, "variant").filter(F.col("name_a") < F.col("name_b"))
     dist = F.levenshtein("name_a", "name_b", max_distance)
-    return pairs.select("name_a", "name_b", dist.alias("distance")).filter(
-        (F.col("distance") >= 0) & (F.col("distance") <= max_distance)
-    )
+    return met.select("name_a", "name_b", dist.alias("distance")).filter(F.col("distance") >= 0).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
