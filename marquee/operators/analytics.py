@@ -472,12 +472,11 @@ def fill_missing_durations(titles: DataFrame, genres: DataFrame) -> DataFrame:
     """Estimate missing movie lengths from movies that share a genre.
 
     For a movie without minutes, the donors are all movies with minutes that
-    share at least one genre key with it, each counted once. Rather than
-    pairing movies (which grows with the square of a genre's size), movies
-    are grouped by their exact set of genre keys: donor sets carry a (sum,
-    count), and recipient sets are paired with the donor sets they intersect
-    through a join on genre. Both sides are distinct sets, whose number is
-    bounded by the genre vocabulary, not by the catalog.
+    share at least one genre key with it, each counted once: at the first genre,
+    in order of keys, that both have. There the rest of a set no longer matters,
+    only the genres before it, which must differ. So movies are summed up per
+    genre and genres before it, and these groups meet by genre; neither movies
+    nor whole sets are ever paired.
     """
     movies = _movies(titles).select("show_id", "duration_minutes")
     gk = genres.select("show_id", key("genre").alias("_gk"))
@@ -486,20 +485,25 @@ def fill_missing_durations(titles: DataFrame, genres: DataFrame) -> DataFrame:
         .groupBy("show_id", "duration_minutes")
         .agg(F.array_sort(F.collect_set("_gk")).alias("_set"))
     )
-    donor_sets = (
-        sets.filter(F.col("duration_minutes").isNotNull())
-        .groupBy("_set")
+
+    def by_genre(rows: DataFrame, *columns: str) -> DataFrame:
+        placed = rows.select("*", F.posexplode("_set").alias("_at", "_g"))
+        return placed.select("_g", F.slice("_set", F.lit(1), F.col("_at")).alias("_before"), *columns)
+
+    donors = (
+        by_genre(sets.filter(F.col("duration_minutes").isNotNull()), "duration_minutes")
+        .groupBy("_g", "_before")
         .agg(F.sum("duration_minutes").alias("_sum"), F.count("*").alias("_cnt"))
+        .withColumnRenamed("_before", "_others")
     )
-    wanted = sets.filter(F.col("duration_minutes").isNull()).select("_set").distinct()
-    donor_by_genre = donor_sets.select(F.col("_set").alias("_dset"), F.explode("_set").alias("_g"), "_sum", "_cnt")
-    wanted_by_genre = wanted.select("_set", F.explode("_set").alias("_g"))
-    totals = (
-        wanted_by_genre.join(donor_by_genre, "_g")
-        .select("_set", "_dset", "_sum", "_cnt").distinct()
-        .groupBy("_set")
+    wanted = by_genre(sets.filter(F.col("duration_minutes").isNull()).select("_set").distinct(), "_set")
+    met = (
+        wanted.select("_g", "_before").distinct()
+        .join(donors, "_g").filter(~F.arrays_overlap("_before", "_others"))
+        .groupBy("_g", "_before")
         .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
     )
+    totals = wanted.join(met, ["_g", "_before"]).groupBy("_set").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
     recipients = movies.filter(F.col("duration_minutes").isNull()).select("show_id")
     with_sets = recipients.join(sets.select("show_id", "_set"), "show_id", "left")
     return with_sets.join(totals, "_set", "left").select(
