@@ -35,6 +35,19 @@ MODEL_TABLES = [
     "cast",
     "countries",
 ]
+# The stored tables that each one is made from.
+MADE_FROM = {
+    "alias_rules": [],
+    "current": [],
+    "survivors": ["current"],
+    "mapped": ["current", "survivors"],
+    "directors": ["mapped", "alias_rules"],
+    "countries_split": ["mapped"],
+    "genre_pieces": ["mapped"],
+    "genres": ["genre_pieces"],
+    "cast": ["mapped"],
+    "countries": ["countries_split", "directors"],
+}
 # Those made from the current rows.
 DERIVED_TABLES = [name for name in MODEL_TABLES if name != "current"]
 
@@ -105,15 +118,21 @@ class StoredSilver:
     """A silver model whose tables are read from a `TableStore` when first used.
 
     `names` maps model table names to other stored names, e.g. to read the
-    published silver tables.
+    published silver tables. With `source`, a table that isn't stored yet is
+    written from it when first used, after those that it is made from.
     """
 
-    def __init__(self, store: TableStore, names: dict[str, str] | None = None):
+    def __init__(self, store: TableStore, names: dict[str, str] | None = None, source: SilverModel | None = None):
         self.store = store
         self.names = names or {}
+        self.source = source
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in MODEL_TABLES:
+            if self.source and not self.store.has(name):
+                for part in MADE_FROM[name]:
+                    self.source.__dict__[part] = getattr(self, part)
+                self.store.write(getattr(self.source, name), name)
             df = self.store.read(self.names.get(name, name))
             self.__dict__[name] = df
             return df
@@ -154,8 +173,10 @@ def build_stored(store: TableStore, inputs: CatalogInputs) -> StoredSilver:
 
 
 def stored_silver(spark: SparkSession, base_dir: str) -> StoredSilver:
-    """The silver model of the catalog in `base_dir`, built once and then reused."""
-    store = silver_store(spark, base_dir)
-    if all(store.has(n) for n in MODEL_TABLES):
-        return StoredSilver(store)
-    return build_stored(store, load_catalog(spark, base_dir))
+    """The silver model of the catalog in `base_dir`; each table is built when first used and then kept."""
+    inputs = load_catalog(spark, base_dir)
+    source = SilverModel(current=current_rows(inputs.feed), junk=inputs.junk, aliases=inputs.aliases)
+    model = StoredSilver(silver_store(spark, base_dir), source=source)
+    # faulty rules stop every job, before anything else is written
+    model.alias_rules
+    return model

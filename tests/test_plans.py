@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import pytest
+from plans import joined_rows, plan_text
 
 from marquee import jobs
+from marquee.operators import analytics, fuzzy, performers
+from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
+from marquee.plans.store import TableStore
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -26,3 +31,46 @@ def test_plan_has_no_python_and_no_unkeyed_join(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan], plan
+
+
+def test_name_variants_are_never_broadcast(spark):
+    names = spark.sql("SELECT * FROM VALUES ('marta lopez'), ('marta lópez') AS t(name)")
+    pairs = fuzzy.near_pairs(names)
+    assert "Broadcast" not in plan_text(pairs) and pairs.count() == 1
+
+
+def test_gap_filling_pairs_no_genre_sets(spark):
+    # a movie with and one without minutes for each set of eight genres
+    sets = [set(c) for n in range(1, 9) for c in itertools.combinations("abcdefgh", n)]
+    titles = spark.createDataFrame(
+        [(f"{kind}{i}", "Movie", 60 + i if kind == "k" else None) for i in range(len(sets)) for kind in "km"],
+        "show_id string, type string, duration_minutes int",
+    )
+    genres = spark.createDataFrame([(f"{kind}{i}", g) for i, s in enumerate(sets) for g in s for kind in "km"], "show_id string, genre string")
+    filled = analytics.fill_missing_durations(titles, genres)
+    donors = {f"m{i}": [60 + j for j, t in enumerate(sets) if s & t] for i, s in enumerate(sets)}
+    assert dict(tuple(r) for r in filled.collect()) == {m: (2 * sum(d) + len(d)) // (2 * len(d)) for m, d in donors.items()}
+    assert joined_rows(filled) < 30_000
+
+
+def test_trios_shuffle_casts_not_pairs(spark):
+    # two titles with the same twenty performers, and many with casts that never meet again
+    cast = [(f"s{t}", f"p{p}") for t in range(2) for p in range(20)] + [(f"s{t}", f"p{t}-{p}") for t in range(2, 12) for p in range(60)]
+    made = spark.createDataFrame(cast, "show_id string, cast string")
+    titles = spark.createDataFrame([("s0", 1999), ("s1", 2004)], "show_id string, release_year long")
+    rows = []
+    kind = type(made)
+    checkpoint = kind.checkpoint
+    try:
+        kind.checkpoint = lambda self, *a, **k: rows.append(self.count()) or checkpoint(self, *a, **k)
+        trios = performers.performer_trios(titles, made)
+    finally:
+        kind.checkpoint = checkpoint
+    assert trios.count() == 20 * 19 * 18 // 6 and sum(rows) <= 20
+
+
+def test_jobs_build_only_the_tables_they_need(spark, scratch):
+    source = SilverModel(current=spark.createDataFrame([], "show_id string"), junk=None, aliases=None)
+    store = TableStore(spark, scratch)
+    assert StoredSilver(store, source=source).current.isEmpty()
+    assert [name for name in MODEL_TABLES if store.has(name)] == ["current"]
