@@ -516,13 +516,16 @@ def fill_missing_durations(titles: DataFrame, genres: DataFrame) -> DataFrame:
 def rating_mix_by_country(titles: DataFrame, countries: DataFrame) -> DataFrame:
     """Titles per known country and rating label, and the label's share of the country.
 
-    Two aggregates over the (country, title) rows: one per (country, label),
-    one per country; the second is joined back as the denominator.
+    The (country, title) rows are counted once, per exact spelling and label, in
+    a hash table and without sorting them. Both the cells and the countries'
+    totals, joined back as the denominator, are sums of these few counts.
     """
-    c = countries.select("show_id", "country", key("country").alias("_ck")).filter(F.col("_ck") != UNKNOWN_KEY)
-    joined = c.join(titles.select("show_id", "rating_cleaned"), "show_id")
-    cells = joined.groupBy("_ck", "rating_cleaned").agg(F.count("*").alias("titles"))
-    totals = joined.groupBy("_ck").agg(F.min("country").alias("country"), F.count("*").alias("_total"))
+    c = countries.select("show_id", "country").filter(key("country") != UNKNOWN_KEY)
+    # titles grow with the catalog; two columns of a compressed table look small enough to broadcast
+    joined = c.join(titles.select("show_id", "rating_cleaned").hint("merge"), "show_id")
+    spelt = joined.groupBy("country", "rating_cleaned").agg(F.count("*").alias("n")).withColumn("_ck", key("country"))
+    cells = spelt.groupBy("_ck", "rating_cleaned").agg(F.sum("n").alias("titles"))
+    totals = spelt.groupBy("_ck").agg(F.min("country").alias("country"), F.sum("n").alias("_total"))
     return cells.join(totals, "_ck").select(
         "country", "rating_cleaned", "titles", (F.col("titles") / F.col("_total")).alias("share")
     )
