@@ -431,18 +431,21 @@ def genre_rating_by_year(titles: DataFrame, genres: DataFrame) -> DataFrame:
 
 def country_genre_type_counts(titles: DataFrame, countries: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct titles per country, genre and type, and how many have an imputed country."""
-    t = titles.select("show_id", "type")
+    # all three grow with the catalog; few columns of a compressed table look small enough to broadcast
+    t = titles.select("show_id", "type").hint("merge")
     joined = t.join(countries.select("show_id", "country", "is_imputed"), "show_id").join(
-        genres.select("show_id", "genre"), "show_id"
+        genres.select("show_id", "genre").hint("merge"), "show_id"
     )
+    # exact spellings first: counts alone are kept in a hash table, without sorting the rows
+    spelt = joined.groupBy("country", "genre", "type").agg(F.count("*").alias("titles"), F.count_if("is_imputed").alias("imputed"))
     return (
-        joined.groupBy(key("country").alias("_ck"), key("genre").alias("_gk"), key("type").alias("_yk"))
+        spelt.groupBy(key("country").alias("_ck"), key("genre").alias("_gk"), key("type").alias("_yk"))
         .agg(
             F.min("country").alias("country"),
             F.min("genre").alias("genre"),
             F.min("type").alias("type"),
-            F.count("*").alias("titles"),
-            F.count_if("is_imputed").alias("imputed_titles"),
+            F.sum("titles").alias("titles"),
+            F.sum("imputed").alias("imputed_titles"),
         )
         .select("country", "genre", "type", "titles", "imputed_titles")
     )

@@ -74,3 +74,24 @@ def test_jobs_build_only_the_tables_they_need(spark, scratch):
     store = TableStore(spark, scratch)
     assert StoredSilver(store, source=source).current.isEmpty()
     assert [name for name in MODEL_TABLES if store.has(name)] == ["current"]
+
+
+def _first_aggregate(df):
+    return [line for line in plan_text(df).splitlines() if "Aggregate" in line][-1]
+
+
+def test_titles_per_country_and_genre_are_counted_without_sorting(spark):
+    titles = spark.createDataFrame([("s1", "Movie"), ("s2", "movie ")], "show_id string, type string")
+    countries = spark.createDataFrame([("s1", "Peru", True), ("s2", "peru", False)], "show_id string, country string, is_imputed boolean")
+    genres = spark.createDataFrame([("s1", "Drama"), ("s2", "DRAMA")], "show_id string, genre string")
+    counts = analytics.country_genre_type_counts(titles, countries, genres)
+    assert "HashAggregate" in _first_aggregate(counts)
+    assert [tuple(r) for r in counts.collect()] == [("Peru", "DRAMA", "Movie", 2, 1)]
+
+
+def test_ratings_per_country_are_counted_without_sorting(spark):
+    titles = spark.createDataFrame([("s1", "Kids"), ("s2", "Teens"), ("s3", "Kids")], "show_id string, rating_cleaned string")
+    countries = spark.createDataFrame([("s1", "Peru"), ("s2", "peru"), ("s3", "peru "), ("s3", "Unknown")], "show_id string, country string")
+    mix = analytics.rating_mix_by_country(titles, countries)
+    assert "HashAggregate" in _first_aggregate(mix)
+    assert sorted(tuple(r) for r in mix.collect()) == [("Peru", "Kids", 2, 2 / 3), ("Peru", "Teens", 1, 1 / 3)]
