@@ -102,7 +102,8 @@ def alias_suggestions(directors: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Of equally frequent names the smaller is the target. There is one rule per
     lower-cased spelling of the alias; the target is given in its commonest
-    exact spelling.
+    exact spelling. Names are stored in few bytes and take many in memory, which
+    the planner's size estimate leaves out; the hints keep it from broadcasting them.
     """
     named = directors.select("show_id", collapse_spaces_lower("director_cleaned").alias("name"), "director_cleaned")
     spellings = named.groupBy("name", "director_cleaned").agg(F.count_distinct("show_id").alias("n"))
@@ -110,9 +111,9 @@ def alias_suggestions(directors: DataFrame, pairs: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("n"), "director_cleaned")).getField("director_cleaned").alias("shown"),
         F.collect_set(F.lower("director_cleaned")).alias("spellings"),
     )
-    names = named.groupBy("name").agg(F.count_distinct("show_id").alias("titles")).join(shown, "name")
+    names = named.groupBy("name").agg(F.count_distinct("show_id").alias("titles")).join(shown.hint("merge"), "name")
     a, b = (names.select(F.col("name").alias(f"name_{s}"), F.struct("titles", "shown", "spellings").alias(s)) for s in "ab")
-    both = pairs.join(a, "name_a").join(b, "name_b")
+    both = pairs.join(a.hint("merge"), "name_a").join(b.hint("merge"), "name_b")
     # name_a is the smaller name of a pair
     a_is_target = F.col("a.titles") >= F.col("b.titles")
     ruled = both.select(

@@ -39,6 +39,14 @@ def test_name_variants_are_never_broadcast(spark):
     assert "Broadcast" not in plan_text(pairs) and pairs.count() == 1
 
 
+def test_suggested_aliases_never_broadcast_names(spark):
+    directors = spark.sql("SELECT * FROM VALUES ('s1', 'Marta Lopez'), ('s2', 'Marta Lopez'), ('s3', 'Marta López') AS t(show_id, director_cleaned)")
+    pairs = fuzzy.near_pairs(fuzzy.name_forms(directors))
+    rules = fuzzy.alias_suggestions(directors, pairs)
+    assert "Broadcast" not in plan_text(rules)
+    assert [tuple(r) for r in rules.collect()] == [("marta lópez", "Marta Lopez", 1, 2, 1)]
+
+
 def test_gap_filling_pairs_no_genre_sets(spark):
     # a movie with and one without minutes for each set of eight genres
     sets = [set(c) for n in range(1, 9) for c in itertools.combinations("abcdefgh", n)]
