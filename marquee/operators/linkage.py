@@ -100,17 +100,27 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
 
 def random_pairs(records: DataFrame) -> DataFrame:
-    """Pairs of ids that meet by chance, a few for each title."""
+    """Pairs of titles that meet by chance, a few for each title, with their records.
+
+    The records travel once to their group, not once more for every pair.
+    """
     groups = max(1, records.count() // RANDOM_PARTNERS)
-    held = records.select("show_id", F.pmod(F.xxhash64("show_id"), F.lit(groups)).alias("group"))
-    a, b = (held.withColumnRenamed("show_id", x) for x in "ab")
-    return a.join(b, "group").where("a < b").select("a", "b")
+    group = F.pmod(F.xxhash64("show_id"), F.lit(groups)).alias("group")
+    a, b = (_side(records, side, group) for side in "ab")
+    return a.join(b, "group").where("a < b").drop("group")
 
 
-def compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs with a level for each field."""
-    for side in "ab":
-        pairs = pairs.join(records.select(F.col("show_id").alias(side), F.struct(*records.columns).alias(f"of_{side}")), side)
+def _side(records: DataFrame, side: str, *more: Column) -> DataFrame:
+    return records.select(F.col("show_id").alias(side), F.struct(*records.columns).alias(f"of_{side}"), *more)
+
+
+def with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids with the records of both."""
+    return pairs.join(_side(records, "a"), "a").join(_side(records, "b"), "b")
+
+
+def compared(pairs: DataFrame) -> DataFrame:
+    """Pairs with records, as a level for each field."""
 
     def of(field: str) -> tuple[Column, Column]:
         return F.col(f"of_a.{field}"), F.col(f"of_b.{field}")
@@ -146,8 +156,8 @@ def link_titles(titles: DataFrame, directors: DataFrame, cast: DataFrame, least:
     without a name are in no pair.
     """
     records = title_records(titles, directors, cast).checkpoint()
-    levels = compared(candidate_pairs(records), records).checkpoint()
-    model = learn_weights(patterns(levels), patterns(compared(random_pairs(records), records)))
+    levels = compared(with_records(candidate_pairs(records), records)).checkpoint()
+    model = learn_weights(patterns(levels), patterns(compared(random_pairs(records))))
     weight = F.lit(0.0)
     for field in FIELDS:
         steps = [math.log2(s / d) for s, d in zip(model.same[field], model.different[field], strict=True)]

@@ -9,7 +9,7 @@ import pytest
 from plans import joined_rows, plan_text
 
 from marquee import jobs
-from marquee.operators import analytics, fuzzy, performers
+from marquee.operators import analytics, fuzzy, linkage, performers
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore
 
@@ -77,6 +77,17 @@ def test_trios_shuffle_casts_not_pairs(spark):
     assert trios.count() == 20 * 19 * 18 // 6 and sum(rows) <= 20
 
 
+def test_records_of_random_pairs_travel_once(spark):
+    records = spark.range(64).selectExpr(
+        "concat('s', id) AS show_id", "'A' AS shown", "array('a') AS words", "'movie' AS type", "2000L AS year", "90 AS minutes",
+        "'a' AS title", "array('x') AS directors", "array('y') AS performers",
+    )
+    levels = linkage.compared(linkage.random_pairs(records))
+    assert plan_text(levels).count("Join") == 1
+    groups = records.selectExpr("pmod(xxhash64(show_id), 4L) AS g").groupBy("g").count().collect()
+    assert levels.count() == sum(r["count"] * (r["count"] - 1) // 2 for r in groups)
+
+
 def test_jobs_build_only_the_tables_they_need(spark, scratch):
     source = SilverModel(current=spark.createDataFrame([], "show_id string"), junk=None, aliases=None)
     store = TableStore(spark, scratch)
