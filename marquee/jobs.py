@@ -263,9 +263,11 @@ def suspicious_cast_trace(spark: SparkSession, base_dir: str,
 
 def model_integrity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per invariant of the silver and gold model, all 0; fails if one is violated."""
+    ensure_checkpoint_dir(spark)
     m = _model(spark, base_dir)
     summary = views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
-    checks = views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary)
+    # kept, so that the report doesn't count again what was just looked at
+    checks = views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary).checkpoint()
     views.assert_integrity(checks)
     return checks
 

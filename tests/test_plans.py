@@ -9,7 +9,7 @@ import pytest
 from plans import joined_rows, plan_text
 
 from marquee import jobs
-from marquee.operators import analytics, fuzzy, linkage, performers
+from marquee.operators import analytics, fuzzy, linkage, performers, views
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore
 
@@ -88,6 +88,15 @@ def test_records_of_random_pairs_travel_once(spark):
     assert levels.count() == sum(r["count"] * (r["count"] - 1) // 2 for r in groups)
 
 
+def test_integrity_is_counted_once(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    assert "Join" not in plan_text(jobs.model_integrity_checks(spark, base))
+    m = jobs._model(spark, base)
+    summary = views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
+    plan = plan_text(views.integrity_checks(m.titles, m.directors, m.countries, m.genres, m.cast, summary))
+    assert "Join" in plan and not [op for op in FORBIDDEN if op in plan]
+
+
 def test_jobs_build_only_the_tables_they_need(spark, scratch):
     source = SilverModel(current=spark.createDataFrame([], "show_id string"), junk=None, aliases=None)
     store = TableStore(spark, scratch)
