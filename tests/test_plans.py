@@ -88,8 +88,16 @@ def test_records_of_random_pairs_travel_once(spark):
     assert levels.count() == sum(r["count"] * (r["count"] - 1) // 2 for r in groups)
 
 
-def test_integrity_is_counted_once(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
+def test_integrity_is_counted_once(spark, scratch):
+    base = scratch
+    tables = {
+        "title_feed": "'s1' show_id, 'Movie' type, 'A' title, 'Ann Lee' director, 'Cy Orr, Di Poe' cast, 'Peru' country, '2020-01-02' date_added, 2019L release_year, "
+        "'PG' rating, '90 min' duration, 'Drama' listed_in, 'a' description, 'f.csv' source_file, 1L line_no, timestamp'2020-01-03' ingested_at",
+        "junk_directors": "'test' director_value, '' note",
+        "director_aliases": "1 mapping_id, 'a. lee' alias_raw, 'Ann Lee' director_cleaned, false is_compound_name, CAST(NULL AS INT) canonical_position",
+    }
+    for name, row in tables.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{base}/{name}.parquet")
     assert "Join" not in plan_text(jobs.model_integrity_checks(spark, base))
     m = jobs._model(spark, base)
     summary = views.summary_view(m.titles, m.directors, m.cast, m.countries, m.genres)
