@@ -10,8 +10,10 @@ from plans import joined_rows, plan_text
 
 from marquee import jobs
 from marquee.operators import analytics, fuzzy, linkage, performers, views
+from marquee.operators.bronze import current_rows
 from marquee.plans.silver import MODEL_TABLES, SilverModel, StoredSilver
 from marquee.plans.store import TableStore
+from marquee.sources.tables import read_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -47,6 +49,20 @@ def test_suggested_aliases_never_broadcast_names(spark):
     assert [tuple(r) for r in rules.collect()] == [("marta lópez", "Marta Lopez", 1, 2, 1)]
 
 
+def test_long_texts_are_not_sorted_before_they_are_dealt_out(spark, data_dir):
+    feed = read_table(spark, os.path.join(data_dir, "sf0.001"), "title_feed")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # as for a feed of any size
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = current_rows(feed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # below the first exchange above each scan
+    inputs = [part.split("Exchange")[-1] for part in plan.split("FileScan")[:-1]]
+    assert len(inputs) == 2 and not [x for x in inputs if "description" in x and ("Aggregate" in x or "Sort" in x)], plan
+
+
 def test_gap_filling_pairs_no_genre_sets(spark):
     # a movie with and one without minutes for each set of eight genres
     sets = [set(c) for n in range(1, 9) for c in itertools.combinations("abcdefgh", n)]
