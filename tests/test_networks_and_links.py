@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import math
 import random
 from collections import Counter
 
+import pytest
+
 from marquee.operators import analytics, deliveries, descriptions, item_sets, linkage, performers
 
 CAST = [
@@ -45,6 +48,35 @@ def test_short_and_long_descriptions_meet(spark):
     assert all("s65" not in p and "s66" not in p and "n" not in p for p in pairs)
 
 
+def test_similar_descriptions_are_those_of_all_pairs(spark, monkeypatch):
+    # some words in the matrix, some looked up, and several blocks
+    monkeypatch.setattr(descriptions, "COMMON_WORDS", 12)
+    monkeypatch.setattr(descriptions, "ROWS_A_BLOCK", 100)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    bags = [rng.choices(words, [1 / (i + 1) for i in range(60)], k=rng.randint(1, 9)) for _ in range(320)]
+    total, titles = len(bags), Counter(w for bag in bags for w in set(bag))
+    weights = [{w: n * math.log(total / titles[w]) for w, n in Counter(bag).items()} for bag in bags]
+    lengths = [math.sqrt(sum(x * x for x in v.values())) for v in weights]
+    expected = {}
+    for a, b in itertools.combinations(range(total), 2):
+        cosine = sum(x * weights[b].get(w, 0) for w, x in weights[a].items()) / (lengths[a] * lengths[b])
+        if cosine >= 0.7:
+            expected[tuple(sorted((f"s{a}", f"s{b}")))] = cosine
+    made = spark.createDataFrame([(f"s{i}", "t", " ".join(bag)) for i, bag in enumerate(bags)], "show_id string, title string, description string")
+    got = {(r.show_id_a, r.show_id_b): r.similarity for r in descriptions.similar_descriptions(made).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_common_words_make_no_pairs_below_the_limit(spark):
+    rng = random.Random(3)
+    rows = [(i, f"w{w}", w, 0.25, (k + 1) / 16) for i in range(200) for k, w in enumerate(rng.sample(range(40), 16))]
+    weighed = spark.createDataFrame(rows, "id long, word string, common int, weight double, rest double")
+    sets = [{w for j, _, w, _, _ in rows if j == i} for i in range(200)]
+    near = {(a, b) for a, b in itertools.combinations(range(200), 2) if len(sets[a] & sets[b]) / 16 >= 0.7}
+    assert {tuple(r) for r in descriptions.candidates(weighed, 0.7).collect()} == near
+
+
 def test_misspelt_titles_are_linked(spark):
     rng = random.Random(9)
     names = ["".join(rng.choices("abcdefghiklmnoprstu", k=7)) for _ in range(400)]
