@@ -150,6 +150,27 @@ def test_item_sets_equal_a_count_of_all_subsets(spark):
         assert {(tuple(r.genres), tuple(r.performers), r.titles) for r in found} == want and len(found) == len(want)
 
 
+def test_item_sets_of_hot_items_and_over_several_batches_are_whole(spark, monkeypatch):
+    genres = spark.range(90).selectExpr("concat('s', id) AS show_id", "explode(array('Drama', concat('G', id % 2), concat('H', id % 3))) AS genre")
+    cast = spark.range(90).selectExpr("concat('s', id) AS show_id", "concat('P', id % 5) AS cast")
+    whole = sorted(map(tuple, item_sets.frequent_sets(genres, cast, 3).collect()))
+    # Drama with G, H and P: 2 + 3 + 5 pairs, 6 + 10 + 15 threes and 30 fours; without it 31 pairs and 30 threes
+    assert len(whole) == 2 + 3 + 5 + 6 + 10 + 15 + 30 + 31 + 30 and (["Drama", "G0", "H0"], ["P0"], 3) in whole
+    monkeypatch.setattr(item_sets, "HOT", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(map(tuple, item_sets.frequent_sets(genres, cast, 3).collect())) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_sets_in_fewer_titles_than_asked_for_are_left_out_of_a_small_catalog(spark):
+    genres = spark.createDataFrame([("s1", "Drama"), ("s2", "Drama")], "show_id string, genre string")
+    cast = spark.createDataFrame([("s1", "Ann"), ("s2", "Ann")], "show_id string, cast string")
+    assert item_sets.frequent_sets(genres, cast, 3).isEmpty()
+    assert [tuple(r) for r in item_sets.frequent_sets(genres, cast, 2).collect()] == [(["Drama"], ["Ann"], 2)]
+
+
 def test_no_titles_have_no_item_sets(spark):
     none = spark.createDataFrame([], "show_id string, genre string, cast string")
     assert item_sets.frequent_sets(none, none, 2).isEmpty()
